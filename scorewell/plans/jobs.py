@@ -231,10 +231,10 @@ def latest_close(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def market_incremental_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Build the long market table by applying the feed month by month, as fetches arrived."""
+    """Bring a new long market table up to date with every fetch in the feed."""
     store = TableStore(spark, root=fresh_folder(spark, "market_incremental"))
     table = market.IncrementalMarketTable(store)
-    table.apply_feed(_feed(spark, tables_dir), period="month")
+    table.apply_feed(_feed(spark, tables_dir))
     return table.read()
 
 

@@ -181,14 +181,21 @@ class IncrementalMarketTable:
         note = applied_through.isoformat() if applied_through is not None else None
         return self.store.replace(self.table, kept, note=note)
 
-    def apply_feed(self, feed: DataFrame, period: str = "month") -> int | None:
-        """Apply the not yet applied part of a feed in ``fetched_at`` order, one period per batch.
+    def apply_feed(self, feed: DataFrame, period: str | None = None) -> int | None:
+        """Apply the not yet applied part of a feed, in ``fetched_at`` order.
 
-        Only the list of periods is brought to the driver (one value per month or day); the rows
-        of each batch stay on the executors.
+        With no ``period`` the pending rows form one batch (the latest fetch per bar wins inside
+        it, which is the same as applying them one by one in order). With ``period`` ("day" or
+        "month") they are applied one period at a time, bounding the size of each batch; only the
+        list of periods is brought to the driver, the rows stay on the executors.
         """
         done = self.applied_through()
         pending = feed if done is None else feed.where(F.col("fetched_at") > F.lit(done))
+        if period is None:
+            high = pending.agg(F.max("fetched_at")).first()[0]
+            if high is None:
+                return None
+            return self.apply(pending, applied_through=high.astimezone(_dt.timezone.utc))
         starts = [
             r[0]
             for r in pending.select(F.date_trunc(period, "fetched_at").alias("p"))

@@ -90,6 +90,10 @@ class TableStore:
         self.database = database
         self.catalog = catalog
         self.fmt = fmt
+        # What this store wrote or registered in this process, so repeated refreshes of the same
+        # table skip re-reading the commit log and re-describing the catalog entry.
+        self._commits: dict[str, Commit] = {}
+        self._registered: dict[str, str] = {}
         create_schema(spark, database, catalog)
 
     # -- names and places ---------------------------------------------------------------------
@@ -102,6 +106,8 @@ class TableStore:
     # -- commits ----------------------------------------------------------------------------------
     def latest_commit(self, name: str) -> Commit | None:
         """The newest committed version of a table, or None if it was never written here."""
+        if name in self._commits:
+            return self._commits[name]
         try:
             log = self.spark.read.schema(
                 T.StructType(_COMMIT_SCHEMA.fields + [T.StructField("seq", T.IntegerType())])
@@ -112,7 +118,8 @@ class TableStore:
         if not row:
             return None
         r = row[0]
-        return Commit(r["seq"], r["version_path"], r["row_count"], r["note"])
+        self._commits[name] = Commit(r["seq"], r["version_path"], r["row_count"], r["note"])
+        return self._commits[name]
 
     def _write_commit(self, name: str, seq: int, path: str, rows: int, note: str | None) -> None:
         record = self.spark.createDataFrame(
@@ -131,6 +138,10 @@ class TableStore:
         return loc[0][0] if loc else ""
 
     def _register(self, name: str, path: str) -> None:
+        if self._registered.get(name) == path and self.spark.catalog.tableExists(
+            f"{self.database}.{name}"
+        ):
+            return
         current = self._catalog_location(name)
         if current is None:
             self.spark.catalog.createTable(
@@ -139,6 +150,7 @@ class TableStore:
         elif current.rstrip("/") != path.rstrip("/"):
             self.spark.sql(f"ALTER TABLE {self.qualified(name)} SET LOCATION '{path}'")
             self.spark.sql(f"REFRESH TABLE {self.qualified(name)}")
+        self._registered[name] = path
 
     def register_external(self, name: str, path: str) -> DataFrame:
         """Register existing files (for example a landed Parquet file) as a stored table."""
@@ -176,7 +188,7 @@ class TableStore:
         """
         previous = self.latest_commit(name) if self.fmt != "delta" else None
         if previous is not None and not allow_schema_change:
-            old = self.read(name).schema
+            old = self.spark.read.format(self.fmt).load(previous.version_path).schema
             if _shape(old) != _shape(df.schema):
                 raise SchemaChangeError(
                     f"{name}: stored columns {_shape(old)} differ from new {_shape(df.schema)}"
@@ -192,6 +204,7 @@ class TableStore:
         if require_rows and rows == 0:
             raise EmptyRefreshError(f"{name}: refresh produced no rows; previous version kept")
         self._write_commit(name, seq, path, rows, note)
+        self._commits[name] = Commit(seq, path, rows, note)
         self._register(name, path)
         return rows
 

@@ -14,7 +14,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from scorewell.operators.dedup import merge_latest
 from scorewell.plans.market import IncrementalMarketTable
 from scorewell.plans.reports import LEVEL
 from scorewell.sources.catalog import TableStore
@@ -90,18 +89,18 @@ def category_counts_stream(
 
 def exam_day_counts_stream(
     student_stream: DataFrame,
-    store: TableStore,
+    output_path: str,
     checkpoint: str,
-    table: str = "exam_day_counts",
     *,
     delay: str = "14 days",
     once: bool = True,
 ) -> StreamingQuery:
-    """Results per exam day, each day emitted once when the watermark passes it.
+    """Results per exam day, each day written once when the watermark passes it.
 
     The watermark trails the latest exam date seen by ``delay``; rows for a day that is already
-    closed are dropped by Spark. Closed days are upserted by day, so a replayed batch rewrites
-    the same rows.
+    closed are dropped by Spark. Closed days are appended to Parquet files at ``output_path`` by
+    Spark's file sink, whose metadata log makes the output exactly-once across restarts; read it
+    back with ``spark.read.parquet(output_path)``.
     """
     timed = student_stream.withColumn("exam_ts", F.col("exam_date").cast("timestamp"))
     per_day = (
@@ -110,11 +109,5 @@ def exam_day_counts_stream(
         .agg(F.count("*").alias("n_results"))
         .select(F.to_date("exam_ts").alias("exam_date"), "n_results")
     )
-
-    def publish(batch: DataFrame, batch_id: int) -> None:
-        closed = batch.withColumn("batch_id", F.lit(batch_id))
-        if store.exists(table):
-            closed = merge_latest(store.read(table), closed, ["exam_date"], "batch_id")
-        store.replace(table, closed, note=str(batch_id))
-
-    return _run(per_day.writeStream.outputMode("append").foreachBatch(publish), checkpoint, once)
+    writer = per_day.writeStream.outputMode("append").format("parquet").option("path", output_path)
+    return _run(writer, checkpoint, once)
