@@ -161,29 +161,58 @@ def distinct_students_approx(students: DataFrame, rsd: float = APPROX_DISTINCT_R
 
 
 #: Accuracy of ``percentile_approx``: the rank error is at most ``n / QUANTILE_ACCURACY``.
-QUANTILE_ACCURACY = 1000
+QUANTILE_ACCURACY = 10_000
 
+#: Groups with fewer values than this are answered exactly. ``percentile_approx`` returns the
+#: value at rank ``ceil(p * n)``, up to one rank away from ``p * n``; that is within 1 % of ``n``
+#: only from about 100 values on, so smaller groups take the value at the nearest rank instead.
+EXACT_QUANTILE_BELOW = 128
 
-def score_quantiles_approx(students: DataFrame, accuracy: int = QUANTILE_ACCURACY) -> DataFrame:
+QUANTILES = (("q25", 0.25), ("q50", 0.5), ("q75", 0.75))
+
+
+def score_quantiles_approx(
+    students: DataFrame,
+    accuracy: int = QUANTILE_ACCURACY,
+    exact_below: int = EXACT_QUANTILE_BELOW,
+) -> DataFrame:
     """Approximate quartiles and median of math score per education level.
 
-    Each returned value is one of the group's scores whose rank is within ``n / accuracy`` of the
-    requested rank; the sketches merge map-side, so no group is ever sorted in one task.
+    Every returned value is one of the group's scores. Large groups use ``percentile_approx``,
+    whose fixed-size sketches merge map-side, so no group is ever sorted in one task. Groups with
+    fewer than ``exact_below`` scores are ranked exactly with a window; their rows are picked out
+    with a semi-join against the (small) list of such groups, so only they are shuffled.
     """
     m = F.col("math_score")
-    q = F.percentile_approx(m, [0.25, 0.5, 0.75], accuracy)
-    per_level = (
-        students.where(m.isNotNull())
-        .groupBy(LEVEL)
-        .agg(F.count(m).alias("n_math"), q.alias("_q"))
+    scored = students.where(m.isNotNull())
+    sketches = scored.groupBy(LEVEL).agg(
+        F.count(m).alias("n_math"),
+        F.percentile_approx(m, [p for _, p in QUANTILES], accuracy).alias("_q"),
+    ).cache()
+    large = sketches.where(F.col("n_math") >= exact_below).select(
+        LEVEL, "n_math", *[F.col("_q")[i].alias(name) for i, (name, _) in enumerate(QUANTILES)]
     )
-    return per_level.select(
-        LEVEL,
-        "n_math",
-        F.col("_q")[0].alias("q25"),
-        F.col("_q")[1].alias("q50"),
-        F.col("_q")[2].alias("q75"),
+    small_groups = broadcast_if_small(
+        sketches.where(F.col("n_math") < exact_below).select(
+            F.col(LEVEL).alias("_level"), "n_math"
+        )
+    )
+    ranked = (
+        scored.join(small_groups, scored[LEVEL].eqNullSafe(small_groups["_level"]))
+        .select(LEVEL, "n_math", m)
+        .withColumn(
+            "_pos", F.row_number().over(Window.partitionBy(LEVEL).orderBy("math_score"))
+        )
+    )
+
+    def nearest(p: float):
+        target = F.least(F.greatest(F.floor(F.col("n_math") * p + 0.5), F.lit(1)), F.col("n_math"))
+        return F.max(F.when(F.col("_pos") == target, m))
+
+    small = ranked.groupBy(LEVEL, "n_math").agg(
+        *[nearest(p).alias(name) for name, p in QUANTILES]
     )
+    return large.unionByName(small)
 
 
 MATH_SCORE_LINEAR_FIT_SQL = """
