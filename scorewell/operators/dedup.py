@@ -36,9 +36,8 @@ def merge_latest(current: DataFrame, batch: DataFrame, keys: list[str], order_co
     execution broadcasts the touched keys once their size is known). Applying the same batch twice
     gives the same table, because equal ``order_col`` values mean equal rows.
     """
-    batch_latest = latest_per_key(batch, keys, order_col)
-    touched = batch_latest.select(*keys)
+    touched = batch.select(*keys).distinct()
     untouched = current.join(touched, on=keys, how="left_anti")
-    contenders = current.join(touched, on=keys, how="left_semi").unionByName(batch_latest)
+    contenders = current.join(touched, on=keys, how="left_semi").unionByName(batch)
     merged = untouched.unionByName(latest_per_key(contenders, keys, order_col))
     return merged.select(*current.columns)

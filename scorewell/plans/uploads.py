@@ -104,12 +104,13 @@ def duplicate_uploads(uploads: DataFrame) -> DataFrame:
     original (a join on ``(original_file_id, line_no)``), so the result is exact, not probabilistic.
     """
     lines = uploads.select("file_id", "line_no", "line", "uploaded_at")
+    # One row per upload, read by two consumers: cached so the scan and its shuffle run once.
     per_file = lines.groupBy("file_id").agg(
         F.max("uploaded_at").alias("uploaded_at"),
         F.count("*").alias("n_lines"),
         F.bit_xor(F.xxhash64("line_no", "line")).alias("h1"),
         F.bit_xor(F.xxhash64(F.lit("content"), "line", "line_no")).alias("h2"),
-    )
+    ).cache()
     content = ["n_lines", "h1", "h2"]
     earliest = per_file.groupBy(*content).agg(
         F.min(F.struct("uploaded_at", "file_id")).getField("file_id").alias("original_file_id")
