@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-#: Largest lookup, in rows, that is shipped to every executor. Beyond it the join shuffles both
-#: sides on the key and adaptive execution splits skewed keys.
-BROADCAST_ROW_LIMIT = 1_000_000
+#: Largest lookup, in rows, that is shipped to every executor. The lookups joined here are narrow
+#: (a key and a few short columns), so this bounds the broadcast to tens of megabytes. Beyond it the
+#: join shuffles both sides on the key and adaptive execution splits skewed keys.
+BROADCAST_ROW_LIMIT = 500_000
 
 
 def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:

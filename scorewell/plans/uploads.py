@@ -12,6 +12,7 @@ from scorewell.operators.validation import (
     typed_scores,
 )
 from scorewell.sources.catalog import TableStore
+from scorewell.sources.files import csv_scan
 
 FILE_ATTRIBUTES = ["file_id", "file_name", "school_code", "uploaded_at"]
 
@@ -73,6 +74,18 @@ def validate_uploads(
     return loaded, quarantined
 
 
+def csv_to_table(
+    store: TableStore, path: str, table: str, *, schema=None, escape: str | None = None
+) -> int:
+    """Load CSV files (header row, types inferred unless ``schema`` is given) into a stored table.
+
+    Column names are cleaned (spaces become underscores) and the table is replaced through a new
+    version, so the load can be re-run in the same or a new session. Returns the stored row count.
+    """
+    df = csv_scan(store.spark, path, schema=schema, escape=escape)
+    return store.replace(table, df, allow_schema_change=True)
+
+
 def upload_file_summary(uploads: DataFrame) -> DataFrame:
     """Per upload: data, blank, valid and invalid line counts (header excluded), in one aggregation."""
     body = F.col("line_no") > 1
