@@ -8,6 +8,7 @@ checkpoints) write below the session's warehouse folder or its shared checkpoint
 from __future__ import annotations
 
 import datetime as _dt
+import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,6 +24,8 @@ from scorewell.streaming.jobs import (
     read_stream,
 )
 
+log = logging.getLogger(__name__)
+
 #: The as-of date of the year-to-date market jobs.
 MARKET_AS_OF = _dt.date(2025, 6, 1)
 
@@ -197,6 +200,11 @@ def market_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
     result = market.refresh_market_table(
         TableStore(spark), _watchlist(spark, tables_dir), _feed(spark, tables_dir), MARKET_AS_OF
     )
+    log.info(
+        "market table refreshed: %d rows; watched symbols without data: %d",
+        result.row_count,
+        result.missing.count(),
+    )
     return result.table
 
 
