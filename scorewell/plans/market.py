@@ -143,14 +143,17 @@ MARKET_BARS_SQL = (
 class IncrementalMarketTable:
     """A stored long market table kept current by upserting batches of feed rows.
 
-    The stored table carries each bar's ``fetched_at`` so that a later fetch replaces an earlier one
-    and an exact repeat changes nothing. Each applied batch is committed as a new table version
-    whose commit record holds the latest ``fetched_at`` applied; ``apply_feed`` resumes after that
-    point, so a restart neither loses nor doubles a bar. Batches must arrive in ``fetched_at``
-    order, as a provider delivers them; a bar whose latest fetch is all missing is removed.
+    The table is partitioned by calendar month of ``Date``. A batch re-ranks only the bars of the
+    months it touches (read with partition pruning) and rewrites only those months, so the cost of
+    a batch follows the batch, not the table. Each bar keeps its ``fetched_at``, so a later fetch
+    replaces an earlier one and an exact repeat changes nothing; a bar whose latest fetch is all
+    missing is removed. Every batch is committed with the latest ``fetched_at`` applied;
+    ``apply_feed`` resumes after that point, so a restart neither loses nor doubles a bar. Batches
+    must arrive in ``fetched_at`` order, as a provider delivers them.
     """
 
     KEYS = ["Ticker", "Date"]
+    PARTITION = "month"
 
     def __init__(self, store: TableStore, table: str = "market_bars") -> None:
         self.store = store
@@ -164,22 +167,30 @@ class IncrementalMarketTable:
         return _dt.datetime.fromisoformat(commit.note)
 
     def read(self) -> DataFrame:
-        """The current market table, without the bookkeeping column."""
+        """The current market table, without the bookkeeping columns."""
         return self.store.read(self.table).select(*MARKET_COLUMNS)
 
     def apply(self, batch: DataFrame, applied_through: _dt.datetime | None = None) -> int:
-        """Upsert one batch of feed rows; returns the stored row count."""
+        """Upsert one batch of feed rows; returns the number of rows in the rewritten months."""
         latest = latest_per_key(batch, ["ticker", "trade_date"], "fetched_at")
-        incoming = feed_to_bars(latest, extra=("fetched_at",)).withColumn(
-            "Date", iso_date_text("Date")
+        incoming = (
+            feed_to_bars(latest, extra=("fetched_at",))
+            .withColumn("Date", iso_date_text("Date"))
+            .withColumn(self.PARTITION, F.substring("Date", 1, 7))
         )
+        touched = [
+            r[0] for r in incoming.select(self.PARTITION).distinct().orderBy(self.PARTITION).collect()
+        ]
+        if not touched:
+            return 0
         if self.store.exists(self.table):
-            merged = merge_latest(self.store.read(self.table), incoming, self.KEYS, "fetched_at")
+            current = self.store.read(self.table).where(F.col(self.PARTITION).isin(touched))
+            merged = merge_latest(current, incoming.select(*current.columns), self.KEYS, "fetched_at")
         else:
             merged = incoming
         kept = drop_empty_rows(merged, MARKET_MEASURES)
         note = applied_through.isoformat() if applied_through is not None else None
-        return self.store.replace(self.table, kept, note=note)
+        return self.store.replace_partitions(self.table, kept, self.PARTITION, touched, note=note)
 
     def apply_feed(self, feed: DataFrame, period: str | None = None) -> int | None:
         """Apply the not yet applied part of a feed, in ``fetched_at`` order.

@@ -14,8 +14,14 @@ finds the latest committed version through the commit records and registers it a
 started before a swap keep reading the old folder, which is never deleted by this module; old versions
 therefore accumulate and can be removed by an operator once no reader needs them.
 
-When the session has Delta Lake installed, ``fmt="delta"`` sends refreshes through Delta's own
-``saveAsTable`` overwrite instead, which is transactional by itself.
+Large tables that change in a few places at a time (a market table where new fetches touch recent
+months) can instead be **partitioned**: ``replace_partitions`` rewrites only the partitions a batch
+touches, into a new version folder, and points just those catalog partitions at it
+(``ALTER TABLE ... PARTITION (...) SET LOCATION``). Each commit records which partitions it wrote or
+dropped; a new session folds the commit records to find every partition's current folder.
+
+When the session has Delta Lake installed, ``fmt="delta"`` sends whole-table refreshes through
+Delta's own ``saveAsTable`` overwrite instead, which is transactional by itself.
 """
 
 from __future__ import annotations
@@ -37,8 +43,12 @@ _COMMIT_SCHEMA = T.StructType(
         T.StructField("committed_at", T.TimestampType(), False),
         T.StructField("row_count", T.LongType(), False),
         T.StructField("note", T.StringType(), True),
+        T.StructField("partition_col", T.StringType(), True),
+        T.StructField("written", T.ArrayType(T.StringType()), True),
+        T.StructField("dropped", T.ArrayType(T.StringType()), True),
     ]
 )
+_COMMIT_LOG_SCHEMA = T.StructType(_COMMIT_SCHEMA.fields + [T.StructField("seq", T.IntegerType())])
 
 
 class SchemaChangeError(ValueError):
@@ -55,12 +65,19 @@ class EmptyRefreshError(RuntimeError):
 
 @dataclass(frozen=True)
 class Commit:
-    """One committed version of a stored table."""
+    """One committed version of a stored table.
+
+    For a partitioned table, ``written`` lists the partition values stored under ``version_path``
+    by this commit and ``dropped`` the values it removed; other partitions are unchanged.
+    """
 
     seq: int
     version_path: str
     row_count: int
     note: str | None
+    partition_col: str | None = None
+    written: tuple[str, ...] = ()
+    dropped: tuple[str, ...] = ()
 
 
 def create_schema(spark: SparkSession, database: str, catalog: str = "spark_catalog") -> None:
@@ -94,6 +111,7 @@ class TableStore:
         # table skip re-reading the commit log and re-describing the catalog entry.
         self._commits: dict[str, Commit] = {}
         self._registered: dict[str, str] = {}
+        self._partitions: dict[str, dict[str, str]] = {}
         create_schema(spark, database, catalog)
 
     # -- names and places ---------------------------------------------------------------------
@@ -104,30 +122,56 @@ class TableStore:
         return f"{self.root}/{self.database}.db/{name}"
 
     # -- commits ----------------------------------------------------------------------------------
+    def _commit_log(self, name: str) -> DataFrame | None:
+        try:
+            return self.spark.read.schema(_COMMIT_LOG_SCHEMA).json(f"{self.location(name)}/_commits")
+        except AnalysisException:
+            return None
+
+    @staticmethod
+    def _as_commit(r) -> Commit:
+        return Commit(
+            r["seq"],
+            r["version_path"],
+            r["row_count"],
+            r["note"],
+            r["partition_col"],
+            tuple(r["written"] or ()),
+            tuple(r["dropped"] or ()),
+        )
+
     def latest_commit(self, name: str) -> Commit | None:
         """The newest committed version of a table, or None if it was never written here."""
         if name in self._commits:
             return self._commits[name]
-        try:
-            log = self.spark.read.schema(
-                T.StructType(_COMMIT_SCHEMA.fields + [T.StructField("seq", T.IntegerType())])
-            ).json(f"{self.location(name)}/_commits")
-        except AnalysisException:
+        log = self._commit_log(name)
+        if log is None:
             return None
         row = log.orderBy(F.desc("seq")).limit(1).collect()
         if not row:
             return None
-        r = row[0]
-        self._commits[name] = Commit(r["seq"], r["version_path"], r["row_count"], r["note"])
+        self._commits[name] = self._as_commit(row[0])
         return self._commits[name]
 
-    def _write_commit(self, name: str, seq: int, path: str, rows: int, note: str | None) -> None:
+    def _write_commit(self, name: str, commit: Commit) -> None:
         record = self.spark.createDataFrame(
-            [(path, _dt.datetime.now(_dt.timezone.utc), rows, note)], _COMMIT_SCHEMA
+            [
+                (
+                    commit.version_path,
+                    _dt.datetime.now(_dt.timezone.utc),
+                    commit.row_count,
+                    commit.note,
+                    commit.partition_col,
+                    list(commit.written),
+                    list(commit.dropped),
+                )
+            ],
+            _COMMIT_SCHEMA,
         )
         record.coalesce(1).write.mode("errorifexists").json(
-            f"{self.location(name)}/_commits/seq={seq}"
+            f"{self.location(name)}/_commits/seq={commit.seq}"
         )
+        self._commits[name] = commit
 
     # -- catalog registration -------------------------------------------------------------------
     def _catalog_location(self, name: str) -> str | None:
@@ -169,7 +213,10 @@ class TableStore:
             commit = self.latest_commit(name)
             if commit is None:
                 raise TableNotFoundError(f"table {name} has no committed version in {self.root}")
-            self._register(name, commit.version_path)
+            if commit.partition_col is None:
+                self._register(name, commit.version_path)
+            else:
+                self._register_partitions(name, commit)
         return self.spark.table(self.qualified(name))
 
     def replace(
@@ -187,6 +234,8 @@ class TableStore:
         ``df`` is empty, or if the schema changed without ``allow_schema_change``.
         """
         previous = self.latest_commit(name) if self.fmt != "delta" else None
+        if previous is not None and previous.partition_col is not None:
+            raise ValueError(f"{name} is partitioned; use replace_partitions")
         if previous is not None and not allow_schema_change:
             old = self.spark.read.format(self.fmt).load(previous.version_path).schema
             if _shape(old) != _shape(df.schema):
@@ -199,12 +248,10 @@ class TableStore:
         seq = (previous.seq + 1) if previous is not None else 1
         path = f"{self.location(name)}/v{seq:06d}-{uuid.uuid4().hex[:12]}"
         df.write.mode("errorifexists").format(self.fmt).save(path)
-        written = self.spark.read.format(self.fmt).load(path)
-        rows = written.count()
+        rows = self.spark.read.format(self.fmt).load(path).count()
         if require_rows and rows == 0:
             raise EmptyRefreshError(f"{name}: refresh produced no rows; previous version kept")
-        self._write_commit(name, seq, path, rows, note)
-        self._commits[name] = Commit(seq, path, rows, note)
+        self._write_commit(name, Commit(seq, path, rows, note))
         self._register(name, path)
         return rows
 
@@ -214,6 +261,118 @@ class TableStore:
         df.write.format("delta").mode("overwrite").saveAsTable(self.qualified(name))
         return self.spark.table(self.qualified(name)).count()
 
+    # -- partitioned tables -------------------------------------------------------------------------
+    def replace_partitions(
+        self,
+        name: str,
+        df: DataFrame,
+        partition_col: str,
+        touched: list[str],
+        *,
+        note: str | None = None,
+    ) -> int:
+        """Replace the partitions listed in ``touched`` with the rows of ``df``; keep all others.
+
+        ``df`` holds the complete new content of the touched partitions (its ``partition_col`` is a
+        string). A touched partition without rows in ``df`` is dropped. Only the touched partitions
+        are written, so the cost follows the size of the change, not of the table. Returns the
+        number of rows written.
+        """
+        previous = self.latest_commit(name)
+        if previous is not None and previous.partition_col != partition_col:
+            raise ValueError(f"{name} is not partitioned by {partition_col}")
+        if previous is not None:
+            self.read(name)
+        seq = (previous.seq + 1) if previous is not None else 1
+        path = f"{self.location(name)}/v{seq:06d}-{uuid.uuid4().hex[:12]}"
+        df.write.mode("errorifexists").partitionBy(partition_col).format(self.fmt).save(path)
+        written_df = self.spark.read.schema(df.schema).format(self.fmt).load(path)
+        counts = {str(r[0]): r[1] for r in written_df.groupBy(partition_col).count().collect()}
+        written = tuple(sorted(v for v in touched if v in counts))
+        dropped = tuple(sorted(v for v in touched if v not in counts))
+        commit = Commit(seq, path, sum(counts.values()), note, partition_col, written, dropped)
+        if previous is None:
+            self._create_partitioned(name, df, partition_col)
+        self._write_commit(name, commit)
+        self._apply_partitions(name, commit)
+        return commit.row_count
+
+    def _create_partitioned(self, name: str, like: DataFrame, partition_col: str) -> None:
+        if self.spark.catalog.tableExists(f"{self.database}.{name}"):
+            self._partitions[name] = self._catalog_partitions(name)
+            return
+        (
+            like.limit(0)
+            .write.format(self.fmt)
+            .partitionBy(partition_col)
+            .option("path", f"{self.location(name)}/_base-{uuid.uuid4().hex[:12]}")
+            .mode("errorifexists")
+            .saveAsTable(self.qualified(name))
+        )
+        self._partitions[name] = {}
+
+    def _apply_partitions(self, name: str, commit: Commit) -> None:
+        """Point the touched catalog partitions at this commit's folder, dropping removed ones."""
+        table = self.qualified(name)
+        current = self._partitions.get(name)
+        if current is None:
+            current = self._catalog_partitions(name)
+        col = commit.partition_col
+        for value in commit.written:
+            spec = f"PARTITION ({_quote(col)} = '{_literal(value)}')"
+            where = f"{commit.version_path}/{col}={_path_value(value)}"
+            if value in current:
+                self.spark.sql(f"ALTER TABLE {table} {spec} SET LOCATION '{where}'")
+            else:
+                self.spark.sql(f"ALTER TABLE {table} ADD {spec} LOCATION '{where}'")
+            current[value] = where
+        for value in commit.dropped:
+            if value in current:
+                spec = f"PARTITION ({_quote(col)} = '{_literal(value)}')"
+                self.spark.sql(f"ALTER TABLE {table} DROP IF EXISTS {spec}")
+                del current[value]
+        self.spark.sql(f"REFRESH TABLE {table}")
+        self._partitions[name] = current
+        self._registered[name] = commit.version_path
+
+    def _catalog_partitions(self, name: str) -> dict[str, str]:
+        if not self.spark.catalog.tableExists(f"{self.database}.{name}"):
+            return {}
+        rows = self.spark.sql(f"SHOW PARTITIONS {self.qualified(name)}").collect()
+        return {r[0].split("=", 1)[1]: "" for r in rows}
+
+    def _register_partitions(self, name: str, latest: Commit) -> None:
+        """Make the catalog show every partition at its latest committed folder."""
+        if self._registered.get(name) == latest.version_path and self.spark.catalog.tableExists(
+            f"{self.database}.{name}"
+        ):
+            return
+        state: dict[str, str] = {}
+        for r in self._commit_log(name).orderBy("seq").collect():
+            c = self._as_commit(r)
+            for v in c.written:
+                state[v] = c.version_path
+            for v in c.dropped:
+                state.pop(v, None)
+        like = self.spark.read.format(self.fmt).load(latest.version_path)
+        self._create_partitioned(name, like, latest.partition_col)
+        current = self._partitions[name]
+        stale = tuple(v for v in current if v not in state)
+        by_folder: dict[str, list[str]] = {}
+        for v, folder in state.items():
+            by_folder.setdefault(folder, []).append(v)
+        for folder, values in by_folder.items():
+            moved = tuple(v for v in values if current.get(v) != f"{folder}/{latest.partition_col}={_path_value(v)}")
+            if moved:
+                self._apply_partitions(
+                    name, Commit(0, folder, 0, None, latest.partition_col, moved, ())
+                )
+        if stale:
+            self._apply_partitions(
+                name, Commit(0, latest.version_path, 0, None, latest.partition_col, (), stale)
+            )
+        self._registered[name] = latest.version_path
+
 
 def _shape(schema: T.StructType) -> list[tuple[str, str]]:
     return [(f.name, f.dataType.simpleString()) for f in schema.fields]
@@ -221,3 +380,13 @@ def _shape(schema: T.StructType) -> list[tuple[str, str]]:
 
 def _quote(identifier: str) -> str:
     return "`" + identifier.replace("`", "``") + "`"
+
+
+def _literal(value: str) -> str:
+    return value.replace("\\", "\\\\").replace("'", "\\'")
+
+
+def _path_value(value: str) -> str:
+    """A partition value as Spark writes it in a folder name (``%XX`` for special characters)."""
+    special = set("\"#%'*/:=?\\\x7f{[]^") | {chr(c) for c in range(0x20)}
+    return "".join(f"%{ord(ch):02X}" if ch in special else ch for ch in value)

@@ -71,3 +71,35 @@ def test_commit_records_keep_a_note(spark, scratch_dir):
     store.replace("t", _rows(spark, 1), note="2025-01-01T00:00:00+00:00")
     fresh = TableStore(spark, root=scratch_dir, database="cat_g")
     assert fresh.latest_commit("t").note == "2025-01-01T00:00:00+00:00"
+
+
+def _monthly(spark, rows):
+    return spark.createDataFrame(rows, "id long, v string, month string")
+
+
+def test_partitioned_refresh_rewrites_only_touched_partitions(spark, scratch_dir):
+    store = TableStore(spark, root=scratch_dir, database="cat_p")
+    store.replace_partitions(
+        "t", _monthly(spark, [(1, "a", "2025-01"), (2, "b", "2025-02")]), "month", ["2025-01", "2025-02"]
+    )
+    first = store.latest_commit("t").version_path
+    store.replace_partitions("t", _monthly(spark, [(3, "c", "2025-02")]), "month", ["2025-02", "2025-03"])
+    rows = sorted(tuple(r) for r in store.read("t").collect())
+    assert rows == [(1, "a", "2025-01"), (3, "c", "2025-02")]
+    plan = store.read("t").where("month = '2025-01'")._jdf.queryExecution().executedPlan().toString()
+    assert first in plan
+    # Emptying a touched partition drops it.
+    store.replace_partitions("t", _monthly(spark, []), "month", ["2025-01"])
+    assert sorted(tuple(r) for r in store.read("t").collect()) == [(3, "c", "2025-02")]
+
+
+def test_partitioned_table_is_rebuilt_in_a_new_session(spark, scratch_dir):
+    store = TableStore(spark, root=scratch_dir, database="cat_q")
+    store.replace_partitions("t", _monthly(spark, [(1, "a", "2025-01")]), "month", ["2025-01"])
+    store.replace_partitions("t", _monthly(spark, [(2, "b", "2025-02")]), "month", ["2025-02"])
+    store.replace_partitions("t", _monthly(spark, [(3, "c", "2025-01")]), "month", ["2025-01"])
+    spark.sql("DROP TABLE cat_q.t")  # what a new session's empty catalog looks like
+    later = TableStore(spark, root=scratch_dir, database="cat_q")
+    assert sorted(tuple(r) for r in later.read("t").collect()) == [(2, "b", "2025-02"), (3, "c", "2025-01")]
+    later.replace_partitions("t", _monthly(spark, [(4, "d", "2025-03")]), "month", ["2025-03"])
+    assert later.read("t").count() == 3
