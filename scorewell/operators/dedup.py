@@ -6,15 +6,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def distinct_rows(df: DataFrame, identity: list[str] | None = None) -> DataFrame:
-    """One copy of each distinct row.
-
-    When rows that agree on the ``identity`` columns are known to agree everywhere, deduplicating on
-    those columns gives the same rows while hashing and comparing far less data.
-    """
-    return df.dropDuplicates(identity) if identity else df.distinct()
-
-
 def latest_per_key(df: DataFrame, keys: list[str], order_col: str) -> DataFrame:
     """For each key, the row with the greatest ``order_col``.
 

@@ -18,7 +18,12 @@ DASHBOARD_REPORTS = ["category_counts", "score_totals", "salary_vs_scores", "reg
 
 
 def refresh_dashboard(
-    spark: SparkSession, store: TableStore, students: DataFrame, lookup: DataFrame
+    spark: SparkSession,
+    store: TableStore,
+    students: DataFrame,
+    lookup: DataFrame,
+    *,
+    allow_schema_change: bool = False,
 ) -> DataFrame:
     """Write each dashboard report as its own stored table and return ``report, n_rows``.
 
@@ -34,7 +39,10 @@ def refresh_dashboard(
             "salary_vs_scores": salary_vs_scores_from_totals(joined),
             "regional_report": regional_report_from_totals(joined),
         }
-        counts = [(name, store.replace(name, df)) for name, df in reports.items()]
+        counts = [
+            (name, store.replace(name, df, allow_schema_change=allow_schema_change))
+            for name, df in reports.items()
+        ]
     finally:
         joined.unpersist()
     return spark.createDataFrame(counts, "report string, n_rows bigint")

@@ -2,7 +2,9 @@
 
 The folder holds one ``<name>.parquet`` per table (``student_scores``, ``parent_regions``,
 ``score_uploads``, ``watchlist``, ``quote_feed``). Jobs that keep state (stored tables, streaming
-checkpoints) write below the session's warehouse folder or its shared checkpoint folder.
+checkpoints) write below the session's warehouse folder or its shared checkpoint folder. The
+jobs define the tables they write, so a new release that changes a table's columns replaces it
+(``allow_schema_change``) instead of failing on the older version.
 """
 
 from __future__ import annotations
@@ -122,7 +124,11 @@ def table_preview(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def dashboard_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
     return refresh_dashboard(
-        spark, TableStore(spark), _students(spark, tables_dir), _lookup(spark, tables_dir)
+        spark,
+        TableStore(spark),
+        _students(spark, tables_dir),
+        _lookup(spark, tables_dir),
+        allow_schema_change=True,
     )
 
 
@@ -180,7 +186,7 @@ def late_score_loads(spark: SparkSession, tables_dir: str) -> DataFrame:
 def upload_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Load the valid upload lines, quarantine the rest, and return the stored quarantine."""
     store = TableStore(spark)
-    uploads.validate_uploads(store, _uploads(spark, tables_dir))
+    uploads.validate_uploads(store, _uploads(spark, tables_dir), allow_schema_change=True)
     return store.read("upload_quarantine")
 
 
@@ -198,7 +204,11 @@ def duplicate_uploads(spark: SparkSession, tables_dir: str) -> DataFrame:
 def market_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Replace the stored year-to-date market table and return its rows."""
     result = market.refresh_market_table(
-        TableStore(spark), _watchlist(spark, tables_dir), _feed(spark, tables_dir), MARKET_AS_OF
+        TableStore(spark),
+        _watchlist(spark, tables_dir),
+        _feed(spark, tables_dir),
+        MARKET_AS_OF,
+        allow_schema_change=True,
     )
     log.info(
         "market table refreshed: %d rows; watched symbols without data: %d",
@@ -217,7 +227,9 @@ def missing_series(spark: SparkSession, tables_dir: str) -> DataFrame:
 def feed_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Quarantine contradictory provider bars and return the stored quarantine."""
     store = TableStore(spark)
-    store.replace("feed_quarantine", market.feed_validation(_feed(spark, tables_dir)))
+    store.replace(
+        "feed_quarantine", market.feed_validation(_feed(spark, tables_dir)), allow_schema_change=True
+    )
     return store.read("feed_quarantine")
 
 

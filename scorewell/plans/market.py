@@ -111,6 +111,8 @@ def refresh_market_table(
     feed: DataFrame,
     as_of: _dt.date,
     table: str = "global_market_data",
+    *,
+    allow_schema_change: bool = False,
 ) -> MarketRefresh:
     """Replace the stored market table with year-to-date bars and report what happened.
 
@@ -118,7 +120,12 @@ def refresh_market_table(
     is not committed and the previous table stays (``EmptyRefreshError``). The row count is that of
     the stored table after the write, and ``missing`` lists watched symbols without data.
     """
-    rows = store.replace(table, ytd_bars(watchlist, feed, as_of), require_rows=True)
+    rows = store.replace(
+        table,
+        ytd_bars(watchlist, feed, as_of),
+        require_rows=True,
+        allow_schema_change=allow_schema_change,
+    )
     stored = store.read(table)
     return MarketRefresh(stored, rows, missing_symbols(watchlist, stored))
 
@@ -256,9 +263,7 @@ def feed_validation(feed: DataFrame) -> DataFrame:
     flagged = feed.where(present).select(
         "ticker", "trade_date", "fetched_at", reason.alias("reason")
     )
-    return flagged.where(F.col("reason").isNotNull()).dropDuplicates(
-        ["ticker", "trade_date", "fetched_at"]
-    )
+    return flagged.where(F.col("reason").isNotNull()).distinct()
 
 
 FEED_VALIDATION_SQL = """

@@ -1,9 +1,10 @@
 """Keeping the stored student table clean and current.
 
 Loads append rows: a load appended twice leaves exact repeats, and a corrected result arrives as a
-new row for the same student with a later ``loaded_at``. Rows that agree on
-``(student_id, loaded_at)`` agree everywhere, so that pair identifies a row and is what the jobs
-deduplicate on; hashing two columns instead of eleven keeps the shuffle cheap.
+new row for the same student with a later ``loaded_at``. Exact repeats are removed with
+``distinct()``, which Spark runs as a hash aggregation keyed by the whole row with partial
+aggregation before the shuffle (deduplicating on a subset of columns would need ``first()`` of the
+other columns, which forces a slower sort-based aggregation).
 """
 
 from __future__ import annotations
@@ -14,15 +15,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from scorewell.functions import utc_date
-from scorewell.operators.dedup import distinct_rows, latest_per_key, merge_latest
+from scorewell.operators.dedup import latest_per_key, merge_latest
 from scorewell.sources.catalog import TableStore
 
-ROW_IDENTITY = ["student_id", "loaded_at"]
-
-
 def student_exact_dedup(students: DataFrame) -> DataFrame:
     """One copy of each distinct row; different loads of a student all stay."""
-    return distinct_rows(students, ROW_IDENTITY)
+    return students.distinct()
 
 
 STUDENT_EXACT_DEDUP_SQL = "SELECT DISTINCT * FROM student_scores"
@@ -49,7 +47,7 @@ def late_score_loads(students: DataFrame, max_days: int = 30) -> DataFrame:
     late = students.select(
         "student_id", "school_code", "exam_date", "loaded_at", days_late.alias("days_late")
     ).where(F.col("days_late") > max_days)
-    return late.dropDuplicates(ROW_IDENTITY)
+    return late.distinct()
 
 
 LATE_SCORE_LOADS_SQL = """

@@ -59,6 +59,7 @@ def validate_uploads(
     *,
     scores_table: str = "uploaded_scores",
     quarantine_table: str = "upload_quarantine",
+    allow_schema_change: bool = False,
 ) -> tuple[int, int]:
     """Load passing lines into the score table and failing lines, with reasons, into quarantine.
 
@@ -66,11 +67,15 @@ def validate_uploads(
     history in memory. Returns the stored row counts (loaded, quarantined).
     """
     checked = check_lines(uploads)
-    loaded = store.replace(scores_table, typed_scores(checked))
+    loaded = store.replace(
+        scores_table, typed_scores(checked), allow_schema_change=allow_schema_change
+    )
     failures = checked.where(F.col("reason").isNotNull()).select(
         "file_id", "line_no", "reason", "line"
     )
-    quarantined = store.replace(quarantine_table, failures)
+    quarantined = store.replace(
+        quarantine_table, failures, allow_schema_change=allow_schema_change
+    )
     return loaded, quarantined
 
 
