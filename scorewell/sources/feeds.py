@@ -78,6 +78,11 @@ def feed_to_bars(feed: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
     return feed.select(*cols, F.col("ticker").alias("Ticker"), *extra)
 
 
+def _clean_label(label) -> str:
+    text = "_".join(map(str, label)) if isinstance(label, tuple) else str(label)
+    return text.replace(" ", "_").strip()
+
+
 def fetch_bars(
     requests: DataFrame,
     fetcher: Fetcher,
@@ -90,6 +95,8 @@ def fetch_bars(
     The fetcher returns a frame indexed (or with a column) ``Date`` holding the measures; symbols it
     knows nothing about return an empty frame. Each answer is tagged with its symbol and converted to
     Arrow batches in the task, so nothing is collected on the driver. Missing values become null.
+    Column labels are cleaned like table columns (tuple labels joined with ``_``, spaces replaced
+    by ``_``, outer whitespace stripped), so a provider's ``Adj Close`` fills ``Adj_Close``.
     """
     names = schema.fieldNames()
 
@@ -100,9 +107,7 @@ def fetch_bars(
                 if answer is None or len(answer) == 0:
                     continue
                 frame = answer.reset_index() if "Date" not in answer.columns else answer.copy()
-                frame.columns = [
-                    "_".join(map(str, c)) if isinstance(c, tuple) else str(c) for c in frame.columns
-                ]
+                frame.columns = [_clean_label(c) for c in frame.columns]
                 frame["Ticker"] = req.Ticker
                 frame["Date"] = pd.to_datetime(frame["Date"]).dt.date
                 for col in names:

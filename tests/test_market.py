@@ -127,3 +127,19 @@ def test_ytd_summary_return_and_month_rollup(spark):
     assert months[2].open == 3.0 and months[2].n_days == 1
     latest = market.latest_close(bars).first()
     assert latest.close_date == _dt.date(2025, 2, 3) and latest.close == 0.0
+
+
+def test_fetcher_labels_are_cleaned(spark):
+    # An invented provider answer with a space in a label and an unknown extra column.
+    def fetch(symbol, start, end):
+        return pd.DataFrame(
+            {"Open": [1.0], "Adj Close": [float("nan")], "Volume": [5], "Dividends": [0.0]},
+            index=pd.Index([pd.Timestamp("2025-01-02")], name="Date"),
+        )
+
+    requests = spark.createDataFrame(
+        [("AAA", _dt.date(2025, 1, 1), AS_OF)], "Ticker string, start date, `end` date"
+    )
+    row = fetch_bars(requests, fetch, max_parallel_requests=1).first()
+    assert row.Open == 1.0 and row.Adj_Close is None and row.Volume == 5 and row.Ticker == "AAA"
+    assert row.High is None and row.Date == _dt.date(2025, 1, 2)
