@@ -1,4 +1,4 @@
-"""Removing repeated rows and keeping the latest version of each key."""
+"""Keeping the latest version of each key, and upserting batches by key."""
 
 from __future__ import annotations
 

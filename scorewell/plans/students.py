@@ -18,6 +18,7 @@ from scorewell.functions import utc_date
 from scorewell.operators.dedup import latest_per_key, merge_latest
 from scorewell.sources.catalog import TableStore
 
+
 def student_exact_dedup(students: DataFrame) -> DataFrame:
     """One copy of each distinct row; different loads of a student all stay."""
     return students.distinct()

@@ -1,9 +1,10 @@
 """Structured Streaming versions of the refresh and counting jobs.
 
-Each stream reads landed Parquet files as they arrive, keeps its progress (and any aggregation
-state) in a checkpoint folder, and writes through ``foreachBatch`` into a versioned stored table.
-Writes are idempotent per micro-batch, so when Spark replays a batch after a failure the table ends
-up the same: a restart neither loses nor doubles input.
+Each stream reads landed Parquet files as they arrive and keeps its progress (and any aggregation
+state) in a checkpoint folder. Upserts and running counts are written through ``foreachBatch`` into
+versioned stored tables, with writes that are idempotent per micro-batch, so when Spark replays a
+batch after a failure the table ends up the same; append-only results go through Spark's file sink,
+which is exactly-once by its own metadata log. A restart neither loses nor doubles input.
 """
 
 from __future__ import annotations
