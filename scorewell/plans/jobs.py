@@ -115,6 +115,10 @@ def high_performer_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.high_performer_counts(_students(spark, tables_dir))
 
 
+def school_month_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.school_month_trend(_students(spark, tables_dir))
+
+
 def table_preview(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Register the student table in the catalog and preview ten of its rows through SQL."""
     store = TableStore(spark)
@@ -250,6 +254,10 @@ def latest_close(spark: SparkSession, tables_dir: str) -> DataFrame:
     return market.latest_close(market.market_bars(_feed(spark, tables_dir)))
 
 
+def ticker_daily_returns(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return market.ticker_daily_returns(market.market_bars(_feed(spark, tables_dir)))
+
+
 def market_incremental_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Bring a new long market table up to date with every fetch in the feed."""
     store = TableStore(spark, root=fresh_folder(spark, "market_incremental"))

@@ -14,7 +14,7 @@ from __future__ import annotations
 import datetime as _dt
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from scorewell.functions import iso_date_text, nan_to_null, year_start
@@ -383,3 +383,32 @@ WITH b AS ({bars})
 SELECT Ticker, max(CAST(Date AS DATE)) AS close_date, arg_max(Close, CAST(Date AS DATE)) AS close
 FROM b WHERE Close IS NOT NULL GROUP BY Ticker
 """.format(bars=MARKET_BARS_SQL)
+
+
+def ticker_daily_returns(bars: DataFrame) -> DataFrame:
+    """Each bar with a close, and its return against the symbol's previous bar with a close.
+
+    The window is partitioned by symbol and ordered by day, so each task holds one symbol's daily
+    history at a time (bounded by the number of trading days, not by the table).
+    """
+    d = F.to_date("Date")
+    closed = bars.where(F.col("Close").isNotNull()).select("Ticker", d.alias("Date"), "Close")
+    previous = F.lag("Close").over(Window.partitionBy("Ticker").orderBy("Date"))
+    with_prev = closed.withColumn("prev_close", previous)
+    daily_return = F.when(
+        F.col("prev_close") != 0, F.col("Close") / F.col("prev_close") - 1
+    )
+    return with_prev.withColumn("daily_return", daily_return)
+
+
+TICKER_DAILY_RETURNS_SQL = """
+WITH b AS ({bars}),
+c AS (
+  SELECT Ticker, CAST(Date AS DATE) AS Date, Close,
+         lag(Close) OVER (PARTITION BY Ticker ORDER BY CAST(Date AS DATE)) AS prev_close
+  FROM b WHERE Close IS NOT NULL
+)
+SELECT Ticker, Date, Close, prev_close,
+       CASE WHEN prev_close <> 0 THEN Close / prev_close - 1 END AS daily_return
+FROM c
+""".format(bars=MARKET_BARS_SQL)

@@ -359,3 +359,21 @@ FROM student_scores s JOIN parent_regions p
 WHERE s.gender IN ('female', 'male')
 GROUP BY p.voivodeship
 """
+
+
+def school_month_trend(students: DataFrame) -> DataFrame:
+    """Per school and exam month: rows and mean scores rounded to one place, to follow schools."""
+    month = F.trunc("exam_date", "month").alias("exam_month")
+    return students.groupBy("school_code", month).agg(
+        F.count("*").alias("n_rows"), *_rounded_means(_SCORE_MEANS)
+    )
+
+
+SCHOOL_MONTH_TREND_SQL = """
+SELECT school_code, CAST(date_trunc('month', exam_date) AS DATE) AS exam_month,
+       CAST(count(*) AS BIGINT) AS n_rows,
+       round(avg(math_score), 1) AS Avg_Math_Score,
+       round(avg(reading_score), 1) AS Avg_Reading_Score,
+       round(avg(writing_score), 1) AS Avg_Writing_Score
+FROM student_scores GROUP BY school_code, exam_month
+"""

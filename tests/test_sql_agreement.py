@@ -44,6 +44,8 @@ CASES = [
     (jobs.streaming_feed_upsert, market.MARKET_BARS_SQL, False),
     (jobs.streaming_category_counts, reports.CATEGORY_COUNTS_SQL, True),
     (jobs.dashboard_refresh, DASHBOARD_REFRESH_SQL, False),
+    (jobs.school_month_trend, reports.SCHOOL_MONTH_TREND_SQL, False),
+    (jobs.ticker_daily_returns, market.TICKER_DAILY_RETURNS_SQL, False),
 ]
 
 
