@@ -134,3 +134,24 @@ def test_late_loads_use_utc_calendar_days(spark):
     finally:
         spark.conf.set("spark.sql.session.timeZone", previous)
     assert got == [(2, 31)]
+
+
+def test_dashboard_tables_equal_the_standalone_reports(spark, sf001, scratch_dir):
+    from scorewell.plans.dashboard import refresh_dashboard
+    from scorewell.sources.catalog import TableStore
+
+    students = spark.read.parquet(f"{sf001}/student_scores.parquet")
+    lookup = spark.read.parquet(f"{sf001}/parent_regions.parquet")
+    store = TableStore(spark, root=scratch_dir, database="dash")
+    counts = {r.report: r.n_rows for r in refresh_dashboard(spark, store, students, lookup).collect()}
+    standalone = {
+        "category_counts": reports.category_counts(students),
+        "score_totals": reports.score_totals(students),
+        "salary_vs_scores": reports.salary_vs_scores(students, lookup),
+        "regional_report": reports.regional_report(students, lookup),
+    }
+    for name, df in standalone.items():
+        stored = store.read(name)
+        assert stored.dtypes == df.dtypes
+        assert sorted(map(tuple, stored.collect()), key=str) == sorted(map(tuple, df.collect()), key=str)
+        assert counts[name] == df.count()
