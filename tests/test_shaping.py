@@ -71,3 +71,22 @@ def test_union_by_name_fills_gaps_and_keeps_duplicates(spark):
     b = spark.createDataFrame([(2, 2.5)], "k int, d double")
     rows = a.unionByName(b, allowMissingColumns=True).orderBy("k").collect()
     assert len(rows) == 3 and rows[2].s is None and math.isclose(rows[2].d, 2.5)
+
+
+def test_pivoted_market_bars_unpivot_back_exactly(spark, sf001):
+    from pyspark.sql import functions as F
+
+    from scorewell.plans.market import MARKET_COLUMNS, market_bars
+
+    bars = market_bars(spark.read.parquet(f"{sf001}/quote_feed.parquet"))
+    measures = MARKET_COLUMNS[1:-1]
+    symbols = sorted(r.Ticker for r in bars.select("Ticker").distinct().collect())
+    wide = (
+        bars.groupBy("Date")
+        .pivot("Ticker", symbols)
+        .agg(F.first(F.struct(*measures)))
+    )
+    back = wide_to_long(wide, symbols=symbols)
+    by_key = {(r.Ticker, r.Date): tuple(r) for r in bars.collect()}
+    got = {(r.Ticker, r.Date): tuple(r) for r in back.collect()}
+    assert got == by_key and back.count() == bars.count()
