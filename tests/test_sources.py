@@ -49,3 +49,15 @@ def test_sql_scan_reads_all_columns_and_limits(spark):
     assert df.columns == ["a", "b"] and df.count() == 10
     schema = T.StructType([T.StructField("a", T.IntegerType()), T.StructField("b", T.StringType())])
     assert sql_scan(spark, "scan_source").schema == schema
+
+
+def test_table_preview_returns_ten_rows_of_the_table(spark, data_root):
+    from scorewell.plans import jobs
+
+    for folder in ("sf0.01", "odd"):
+        tables = f"{data_root}/{folder}"
+        preview = jobs.table_preview(spark, tables)
+        students = spark.read.parquet(f"{tables}/student_scores.parquet")
+        assert preview.dtypes == students.dtypes
+        assert preview.count() == 10
+        assert preview.exceptAll(students).count() == 0
