@@ -185,9 +185,8 @@ class IncrementalMarketTable:
             .withColumn("Date", iso_date_text("Date"))
             .withColumn(self.PARTITION, F.substring("Date", 1, 7))
         )
-        touched = [
-            r[0] for r in incoming.select(self.PARTITION).distinct().orderBy(self.PARTITION).collect()
-        ]
+        month_of = F.date_format("trade_date", "yyyy-MM")
+        touched = [r[0] for r in batch.select(month_of.alias("m")).distinct().orderBy("m").collect()]
         if not touched:
             return 0
         if self.store.exists(self.table):

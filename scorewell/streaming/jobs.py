@@ -56,14 +56,19 @@ def feed_upsert_stream(
 ) -> StreamingQuery:
     """Upsert every micro-batch of feed rows into the long market table by (Ticker, Date).
 
-    The batch's latest ``fetched_at`` is recorded with the table version it produced.
+    The batch's latest ``fetched_at`` is recorded with the table version it produced. The
+    micro-batch is persisted while it is read (it is read several times); bound its size with
+    ``files_per_batch`` on the source.
     """
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        high = batch.agg(F.max("fetched_at")).first()[0]
-        if high is None:
-            return
-        market.apply(batch, applied_through=high.astimezone(_dt.timezone.utc))
+        batch.persist()
+        try:
+            high = batch.agg(F.max("fetched_at")).first()[0]
+            if high is not None:
+                market.apply(batch, applied_through=high.astimezone(_dt.timezone.utc))
+        finally:
+            batch.unpersist()
 
     return _run(feed_stream.writeStream.foreachBatch(upsert), checkpoint, once)
 
