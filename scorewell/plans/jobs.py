@@ -56,66 +56,82 @@ def _uploads(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def category_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Student rows per parental education level, largest first (dashboard tile)."""
     return reports.category_counts(_students(spark, tables_dir))
 
 
 def score_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Total math score per education level and gender."""
     return reports.score_totals(_students(spark, tables_dir))
 
 
 def degree_cohort(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Students whose parents hold a bachelor's or master's degree."""
     return reports.degree_cohort(_students(spark, tables_dir))
 
 
 def high_performers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Female students without a preparation course who scored above 80 in math."""
     return reports.high_performers(_students(spark, tables_dir), "female")
 
 
 def high_performers_male(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Male students without a preparation course who scored above 80 in math."""
     return reports.high_performers(_students(spark, tables_dir), "male")
 
 
 def enriched_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each student row with its parental-education town and salary."""
     return reports.enriched_scores(_students(spark, tables_dir), _lookup(spark, tables_dir))
 
 
 def salary_vs_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean math and reading score per town and salary, lowest salary first."""
     return reports.salary_vs_scores(_students(spark, tables_dir), _lookup(spark, tables_dir))
 
 
 def regional_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per province and town: mean math, student-weighted salary, math-score count."""
     return reports.regional_report(_students(spark, tables_dir), _lookup(spark, tables_dir))
 
 
 def category_values_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every value of the categorical columns with its row count (data quality)."""
     return reports.category_values_profile(_students(spark, tables_dir))
 
 
 def unmatched_lookup_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Education levels the lookup join drops, with their row counts."""
     return reports.unmatched_lookup_keys(_students(spark, tables_dir), _lookup(spark, tables_dir))
 
 
 def school_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per school: rows, distinct students and mean scores."""
     return reports.school_report(_students(spark, tables_dir))
 
 
 def top_schools_by_math(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten schools with the best mean math score (at least 30 scores)."""
     return reports.top_schools_by_math(_students(spark, tables_dir))
 
 
 def gender_gap_by_region(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per province: female and male mean math score and the gap."""
     return reports.gender_gap_by_region(_students(spark, tables_dir), _lookup(spark, tables_dir))
 
 
 def prep_course_effect(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean scores per preparation course and lunch type."""
     return reports.prep_course_effect(_students(spark, tables_dir))
 
 
 def high_performer_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """High performers per school and gender."""
     return reports.high_performer_counts(_students(spark, tables_dir))
 
 
 def school_month_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows and mean scores per school and exam month."""
     return reports.school_month_trend(_students(spark, tables_dir))
 
 
@@ -127,6 +143,7 @@ def table_preview(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def dashboard_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the dashboard's report tables and return how many rows each got."""
     return refresh_dashboard(
         spark,
         TableStore(spark),
@@ -140,32 +157,39 @@ def dashboard_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def score_summary_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Count, min, max, mean and standard deviation of math per level."""
     return statistics.score_summary_stats(_students(spark, tables_dir))
 
 
 def score_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Math scores in ten-point bands per gender."""
     return statistics.score_histogram(_students(spark, tables_dir))
 
 
 def salary_score_correlation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pearson correlation of lookup salary and math score."""
     return statistics.salary_score_correlation(
         _students(spark, tables_dir), _lookup(spark, tables_dir)
     )
 
 
 def math_score_linear_fit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Least-squares fit of math on reading and writing scores, with R squared."""
     return statistics.math_score_linear_fit(_students(spark, tables_dir))
 
 
 def distinct_students_exact(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Exact distinct students per school and exam date."""
     return statistics.distinct_students_exact(_students(spark, tables_dir))
 
 
 def distinct_students_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate distinct students per school (fixed-size sketches)."""
     return statistics.distinct_students_approx(_students(spark, tables_dir))
 
 
 def score_quantiles_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate quartiles and median of math per level."""
     return statistics.score_quantiles_approx(_students(spark, tables_dir))
 
 
@@ -173,14 +197,17 @@ def score_quantiles_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def student_exact_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The student table without rows a repeated load appended twice."""
     return students.student_exact_dedup(_students(spark, tables_dir))
 
 
 def student_current(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each student's row from the latest load."""
     return students.student_current(_students(spark, tables_dir))
 
 
 def late_score_loads(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows loaded more than 30 days after the exam, for follow-up."""
     return students.late_score_loads(_students(spark, tables_dir))
 
 
@@ -195,10 +222,12 @@ def upload_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def upload_file_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per upload: data, blank, valid and invalid line counts."""
     return uploads.upload_file_summary(_uploads(spark, tables_dir))
 
 
 def duplicate_uploads(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Uploads that repeat an earlier upload exactly, so reloads can skip them."""
     return uploads.duplicate_uploads(_uploads(spark, tables_dir))
 
 
@@ -223,6 +252,7 @@ def market_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def missing_series(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Watched symbols for which the provider returned no year-to-date data."""
     watchlist = _watchlist(spark, tables_dir)
     bars = market.ytd_bars(watchlist, _feed(spark, tables_dir), MARKET_AS_OF)
     return market.missing_symbols(watchlist, bars)
@@ -238,23 +268,28 @@ def feed_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def feed_revisions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bars the provider revised: versions, first and last fetch, adjusted-close change."""
     return market.feed_revisions(_feed(spark, tables_dir))
 
 
 def ticker_ytd_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per symbol: year-to-date first and last day, range and return."""
     bars = market.ytd_bars(_watchlist(spark, tables_dir), _feed(spark, tables_dir), MARKET_AS_OF)
     return market.ticker_ytd_summary(bars)
 
 
 def monthly_bars(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily bars rolled up per symbol and month."""
     return market.monthly_bars(market.market_bars(_feed(spark, tables_dir)))
 
 
 def latest_close(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each symbol's latest close and its date."""
     return market.latest_close(market.market_bars(_feed(spark, tables_dir)))
 
 
 def ticker_daily_returns(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each bar's close and its return against the previous close."""
     return market.ticker_daily_returns(market.market_bars(_feed(spark, tables_dir)))
 
 
