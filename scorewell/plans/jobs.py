@@ -135,11 +135,49 @@ def school_month_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.school_month_trend(_students(spark, tables_dir))
 
 
-def table_preview(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Register the student table in the catalog and preview ten of its rows through SQL."""
+#: The score columns of the student table, as the score reports read them.
+SCORE_COLUMNS = [
+    "gender",
+    "lunch",
+    "parental_level_of_education",
+    "test_preparation_course",
+    "math_score",
+    "reading_score",
+    "writing_score",
+]
+
+
+def _registered_students(spark: SparkSession, tables_dir: str) -> str:
     store = TableStore(spark)
     store.register_external("student_scores", f"{tables_dir.rstrip('/')}/student_scores.parquet")
-    return sql_scan(spark, store.qualified("student_scores"), limit=10)
+    return store.qualified("student_scores")
+
+
+def table_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The student table read from the catalog by its qualified name."""
+    return spark.table(_registered_students(spark, tables_dir))
+
+
+def sql_scan_all(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All columns and rows of the stored student table through SQL."""
+    return sql_scan(spark, _registered_students(spark, tables_dir))
+
+
+def score_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The score columns of every student row, in report order."""
+    return _students(spark, tables_dir).select(*SCORE_COLUMNS)
+
+
+def load_student_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Copy the landed student rows into the stored ``students_performance`` table, replacing it."""
+    store = TableStore(spark)
+    store.replace("students_performance", _students(spark, tables_dir), allow_schema_change=True)
+    return store.read("students_performance")
+
+
+def table_preview(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Register the student table in the catalog and preview ten of its rows through SQL."""
+    return sql_scan(spark, _registered_students(spark, tables_dir), limit=10)
 
 
 def dashboard_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -251,6 +289,22 @@ def market_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
     return result.table
 
 
+def ytd_market_bars(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Year-to-date bars of the watched symbols as the refresh would store them (nothing written)."""
+    return market.ytd_bars(_watchlist(spark, tables_dir), _feed(spark, tables_dir), MARKET_AS_OF)
+
+
+def market_bars(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The long market table implied by the whole feed: latest fetch per bar, empty bars dropped."""
+    return market.market_bars(_feed(spark, tables_dir))
+
+
+def market_row_count(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Refresh the stored market table and count its rows as stored."""
+    table = market_refresh(spark, tables_dir)
+    return table.agg(F.count("*").alias("row_count"))
+
+
 def missing_series(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Watched symbols for which the provider returned no year-to-date data."""
     watchlist = _watchlist(spark, tables_dir)

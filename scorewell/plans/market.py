@@ -411,3 +411,8 @@ SELECT Ticker, Date, Close, prev_close,
        CASE WHEN prev_close <> 0 THEN Close / prev_close - 1 END AS daily_return
 FROM c
 """.format(bars=MARKET_BARS_SQL)
+
+
+MARKET_ROW_COUNT_SQL = """
+SELECT CAST(count(*) AS BIGINT) AS row_count FROM ({refresh})
+""".format(refresh=MARKET_REFRESH_SQL)

@@ -377,3 +377,12 @@ SELECT school_code, CAST(date_trunc('month', exam_date) AS DATE) AS exam_month,
        round(avg(writing_score), 1) AS Avg_Writing_Score
 FROM student_scores GROUP BY school_code, exam_month
 """
+
+
+STUDENT_TABLE_SQL = "SELECT * FROM student_scores"
+
+SCORE_COLUMNS_SQL = """
+SELECT gender, lunch, parental_level_of_education, test_preparation_course,
+       math_score, reading_score, writing_score
+FROM student_scores
+"""

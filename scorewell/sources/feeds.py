@@ -78,11 +78,6 @@ def feed_to_bars(feed: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
     return feed.select(*cols, F.col("ticker").alias("Ticker"), *extra)
 
 
-def _clean_label(label) -> str:
-    text = "_".join(map(str, label)) if isinstance(label, tuple) else str(label)
-    return text.replace(" ", "_").strip()
-
-
 def fetch_bars(
     requests: DataFrame,
     fetcher: Fetcher,
@@ -100,6 +95,12 @@ def fetch_bars(
     """
     names = schema.fieldNames()
 
+    # Everything the task needs is defined here, so it is shipped with the task and executors do
+    # not need this package installed.
+    def clean_label(label) -> str:
+        text = "_".join(map(str, label)) if isinstance(label, tuple) else str(label)
+        return text.replace(" ", "_").strip()
+
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for req in batch.itertuples(index=False):
@@ -107,7 +108,7 @@ def fetch_bars(
                 if answer is None or len(answer) == 0:
                     continue
                 frame = answer.reset_index() if "Date" not in answer.columns else answer.copy()
-                frame.columns = [_clean_label(c) for c in frame.columns]
+                frame.columns = [clean_label(c) for c in frame.columns]
                 frame["Ticker"] = req.Ticker
                 frame["Date"] = pd.to_datetime(frame["Date"]).dt.date
                 for col in names:

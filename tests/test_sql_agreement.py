@@ -46,6 +46,13 @@ CASES = [
     (jobs.dashboard_refresh, DASHBOARD_REFRESH_SQL, False),
     (jobs.school_month_trend, reports.SCHOOL_MONTH_TREND_SQL, False),
     (jobs.ticker_daily_returns, market.TICKER_DAILY_RETURNS_SQL, False),
+    (jobs.table_scan, reports.STUDENT_TABLE_SQL, False),
+    (jobs.sql_scan_all, reports.STUDENT_TABLE_SQL, False),
+    (jobs.score_columns, reports.SCORE_COLUMNS_SQL, False),
+    (jobs.load_student_table, reports.STUDENT_TABLE_SQL, False),
+    (jobs.ytd_market_bars, market.MARKET_REFRESH_SQL, False),
+    (jobs.market_bars, market.MARKET_BARS_SQL, False),
+    (jobs.market_row_count, market.MARKET_ROW_COUNT_SQL, False),
 ]
 
 
