@@ -169,10 +169,10 @@ def score_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def load_student_table(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Copy the landed student rows into the stored ``students_performance`` table, replacing it."""
+    """Copy the landed student rows into the stored ``student_scores_loaded`` table, replacing it."""
     store = TableStore(spark)
-    store.replace("students_performance", _students(spark, tables_dir), allow_schema_change=True)
-    return store.read("students_performance")
+    store.replace("student_scores_loaded", _students(spark, tables_dir), allow_schema_change=True)
+    return store.read("student_scores_loaded")
 
 
 def table_preview(spark: SparkSession, tables_dir: str) -> DataFrame:

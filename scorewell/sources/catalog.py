@@ -187,6 +187,11 @@ class TableStore:
         ):
             return
         current = self._catalog_location(name)
+        if current is not None and current.rstrip("/") != path.rstrip("/"):
+            version = self.spark.read.format(self.fmt).load(path)
+            if not self._catalog_matches(name, version.schema, None):
+                self._drop_catalog_entry(name)
+                current = None
         if current is None:
             self.spark.catalog.createTable(
                 f"{self.database}.{name}", path=path, source=self.fmt
@@ -196,6 +201,23 @@ class TableStore:
             self.spark.sql(f"REFRESH TABLE {self.qualified(name)}")
         self._registered[name] = path
 
+    def _catalog_matches(self, name: str, schema: T.StructType, partition_col: str | None) -> bool:
+        """Whether the catalog entry has these columns, types and partition column."""
+        entry = self.spark.table(self.qualified(name))
+        partitions = [
+            c.name
+            for c in self.spark.catalog.listColumns(f"{self.database}.{name}")
+            if c.isPartition
+        ]
+        expected = [partition_col] if partition_col else []
+        return _shape(entry.schema) == _shape(schema) and partitions == expected
+
+    def _drop_catalog_entry(self, name: str) -> None:
+        """Forget a catalog entry; its tables are external, so no file is removed."""
+        self.spark.sql(f"DROP TABLE IF EXISTS {self.qualified(name)}")
+        self._registered.pop(name, None)
+        self._partitions.pop(name, None)
+
     def register_external(self, name: str, path: str) -> DataFrame:
         """Register existing files (for example a landed Parquet file) as a stored table."""
         self._register(name, path)
@@ -299,8 +321,10 @@ class TableStore:
 
     def _create_partitioned(self, name: str, like: DataFrame, partition_col: str) -> None:
         if self.spark.catalog.tableExists(f"{self.database}.{name}"):
-            self._partitions[name] = self._catalog_partitions(name)
-            return
+            if self._catalog_matches(name, like.schema, partition_col):
+                self._partitions[name] = self._catalog_partitions(name)
+                return
+            self._drop_catalog_entry(name)
         (
             like.limit(0)
             .write.format(self.fmt)

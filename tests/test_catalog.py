@@ -103,3 +103,14 @@ def test_partitioned_table_is_rebuilt_in_a_new_session(spark, scratch_dir):
     assert sorted(tuple(r) for r in later.read("t").collect()) == [(2, "b", "2025-02"), (3, "c", "2025-01")]
     later.replace_partitions("t", _monthly(spark, [(4, "d", "2025-03")]), "month", ["2025-03"])
     assert later.read("t").count() == 3
+
+
+def test_a_catalog_entry_with_other_columns_is_replaced(spark, scratch_dir):
+    first = TableStore(spark, root=f"{scratch_dir}/a", database="cat_r")
+    first.replace("t", spark.createDataFrame([("x",)], "v string"))
+    second = TableStore(spark, root=f"{scratch_dir}/b", database="cat_r")
+    second.replace("t", spark.range(3))
+    assert second.read("t").dtypes == [("id", "bigint")] and second.read("t").count() == 3
+    third = TableStore(spark, root=f"{scratch_dir}/c", database="cat_r")
+    third.replace_partitions("t", _monthly(spark, [(1, "a", "2025-01")]), "month", ["2025-01"])
+    assert third.read("t").count() == 1
