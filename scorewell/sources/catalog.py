@@ -92,7 +92,12 @@ def list_tables(spark: SparkSession, database: str, catalog: str = "spark_catalo
 
 
 class TableStore:
-    """Versioned Parquet tables under one root folder, registered in one catalog namespace."""
+    """Versioned Parquet tables under one root folder, registered in one catalog namespace.
+
+    A store remembers the commits it has read or written. Another writer's newer version is seen
+    after ``refresh(name)`` (or by a new store); a writer working from a stale view fails when it
+    tries to commit the same sequence number, instead of replacing the other writer's version.
+    """
 
     def __init__(
         self,
@@ -114,6 +119,12 @@ class TableStore:
         self._partitions: dict[str, dict[str, str]] = {}
         create_schema(spark, database, catalog)
 
+    def refresh(self, name: str) -> None:
+        """Forget what this store remembers about ``name``, to see versions written elsewhere."""
+        self._commits.pop(name, None)
+        self._registered.pop(name, None)
+        self._partitions.pop(name, None)
+
     # -- names and places ---------------------------------------------------------------------
     def qualified(self, name: str) -> str:
         return f"{_quote(self.catalog)}.{_quote(self.database)}.{_quote(name)}"

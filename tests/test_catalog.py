@@ -114,3 +114,16 @@ def test_a_catalog_entry_with_other_columns_is_replaced(spark, scratch_dir):
     third = TableStore(spark, root=f"{scratch_dir}/c", database="cat_r")
     third.replace_partitions("t", _monthly(spark, [(1, "a", "2025-01")]), "month", ["2025-01"])
     assert third.read("t").count() == 1
+
+
+def test_a_writer_with_a_stale_view_cannot_commit(spark, scratch_dir):
+    first = TableStore(spark, root=scratch_dir, database="cat_s")
+    first.replace("t", _rows(spark, 1))
+    second = TableStore(spark, root=scratch_dir, database="cat_s")
+    assert second.latest_commit("t").seq == 1
+    first.replace("t", _rows(spark, 2))
+    with pytest.raises(Exception):
+        second.replace("t", _rows(spark, 3))
+    second.refresh("t")
+    assert second.read("t").count() == 2
+    assert second.replace("t", _rows(spark, 4)) == 4
