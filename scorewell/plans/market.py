@@ -24,7 +24,9 @@ from scorewell.operators.shaping import drop_empty_rows
 from scorewell.sources.catalog import TableStore
 from scorewell.sources.feeds import (
     MARKET_MEASURES,
+    Fetcher,
     feed_to_bars,
+    fetch_bars,
     latest_answers,
     normalise_symbol,
     requested_symbols,
@@ -130,6 +132,33 @@ def refresh_market_table(
     return MarketRefresh(stored, rows, missing_symbols(watchlist, stored))
 
 
+def refresh_market_from_fetcher(
+    store: TableStore,
+    watchlist: DataFrame,
+    fetcher: Fetcher,
+    as_of: _dt.date,
+    table: str = "global_market_data",
+    *,
+    max_parallel_requests: int = 16,
+    allow_schema_change: bool = False,
+) -> MarketRefresh:
+    """Replace the stored market table with year-to-date bars fetched from an external provider.
+
+    One request per watched symbol (trimmed, upper-cased, deduplicated) covering 1 January of
+    ``as_of``'s year up to ``as_of`` (excluded) is sent through ``fetcher`` on executors; empty bars
+    are dropped, dates become text, and the table is replaced only if some symbol returned data.
+    """
+    requests = requested_symbols(watchlist).select(
+        "Ticker", F.lit(year_start(as_of)).alias("start"), F.lit(as_of).alias("end")
+    )
+    fetched = fetch_bars(requests, fetcher, max_parallel_requests=max_parallel_requests)
+    rows = store.replace(
+        table, _as_market_rows(fetched), require_rows=True, allow_schema_change=allow_schema_change
+    )
+    stored = store.read(table)
+    return MarketRefresh(stored, rows, missing_symbols(watchlist, stored))
+
+
 # -- incremental upsert ------------------------------------------------------------------------
 
 

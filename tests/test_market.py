@@ -109,6 +109,13 @@ def test_fetcher_on_executors_matches_the_landed_feed(spark, sf001, scratch_dir)
     got = _sorted(fetched.select(F.date_format("Date", "yyyy-MM-dd").alias("Date"), *market.MARKET_COLUMNS[1:]))
     assert got == _sorted(answers)
 
+    store = TableStore(spark, root=scratch_dir, database="fetch_refresh")
+    result = market.refresh_market_from_fetcher(store, watchlist, fetch, AS_OF)
+    assert result.row_count == answers.count()
+    assert _sorted(result.table) == _sorted(answers)
+    expected_missing = market.missing_symbols(watchlist, answers)
+    assert _sorted(result.missing) == _sorted(expected_missing)
+
 
 def test_ytd_summary_return_and_month_rollup(spark):
     # Invented bars: the first day has no open, the last close is a glitch of 0.
