@@ -18,7 +18,7 @@ Large tables that change in a few places at a time (a market table where new fet
 months) can instead be **partitioned**: ``replace_partitions`` rewrites only the partitions a batch
 touches, into a new version folder, and points just those catalog partitions at it
 (``ALTER TABLE ... PARTITION (...) SET LOCATION``). Each commit records which partitions it wrote or
-dropped; a new session folds the commit records to find every partition's current folder.
+dropped, and the folder of every current partition; a new session reads the latest record only.
 
 When the session has Delta Lake installed, ``fmt="delta"`` sends whole-table refreshes through
 Delta's own ``saveAsTable`` overwrite instead, which is transactional by itself.
@@ -27,6 +27,7 @@ Delta's own ``saveAsTable`` overwrite instead, which is transactional by itself.
 from __future__ import annotations
 
 import datetime as _dt
+import json as _json
 import uuid
 from dataclasses import dataclass
 
@@ -46,6 +47,8 @@ _COMMIT_SCHEMA = T.StructType(
         T.StructField("partition_col", T.StringType(), True),
         T.StructField("written", T.ArrayType(T.StringType()), True),
         T.StructField("dropped", T.ArrayType(T.StringType()), True),
+        T.StructField("folders", T.MapType(T.StringType(), T.StringType()), True),
+        T.StructField("schema_json", T.StringType(), True),
     ]
 )
 _COMMIT_LOG_SCHEMA = T.StructType(_COMMIT_SCHEMA.fields + [T.StructField("seq", T.IntegerType())])
@@ -68,7 +71,8 @@ class Commit:
     """One committed version of a stored table.
 
     For a partitioned table, ``written`` lists the partition values stored under ``version_path``
-    by this commit and ``dropped`` the values it removed; other partitions are unchanged.
+    by this commit and ``dropped`` the values it removed; ``folders`` maps every current partition
+    value to the version folder holding it, so the latest commit alone describes the table.
     """
 
     seq: int
@@ -78,6 +82,8 @@ class Commit:
     partition_col: str | None = None
     written: tuple[str, ...] = ()
     dropped: tuple[str, ...] = ()
+    folders: tuple[tuple[str, str], ...] = ()
+    schema_json: str | None = None
 
 
 def create_schema(spark: SparkSession, database: str, catalog: str = "spark_catalog") -> None:
@@ -149,6 +155,8 @@ class TableStore:
             r["partition_col"],
             tuple(r["written"] or ()),
             tuple(r["dropped"] or ()),
+            tuple(sorted((r["folders"] or {}).items())),
+            r["schema_json"],
         )
 
     def latest_commit(self, name: str) -> Commit | None:
@@ -175,6 +183,8 @@ class TableStore:
                     commit.partition_col,
                     list(commit.written),
                     list(commit.dropped),
+                    dict(commit.folders),
+                    commit.schema_json,
                 )
             ],
             _COMMIT_SCHEMA,
@@ -323,7 +333,21 @@ class TableStore:
         counts = {str(r[0]): r[1] for r in written_df.groupBy(partition_col).count().collect()}
         written = tuple(sorted(v for v in touched if v in counts))
         dropped = tuple(sorted(v for v in touched if v not in counts))
-        commit = Commit(seq, path, sum(counts.values()), note, partition_col, written, dropped)
+        folders = dict(previous.folders) if previous is not None else {}
+        folders.update({v: path for v in written})
+        for v in dropped:
+            folders.pop(v, None)
+        commit = Commit(
+            seq,
+            path,
+            sum(counts.values()),
+            note,
+            partition_col,
+            written,
+            dropped,
+            tuple(sorted(folders.items())),
+            df.schema.json(),
+        )
         if previous is None:
             self._create_partitioned(name, df, partition_col)
         self._write_commit(name, commit)
@@ -382,14 +406,8 @@ class TableStore:
             f"{self.database}.{name}"
         ):
             return
-        state: dict[str, str] = {}
-        for r in self._commit_log(name).orderBy("seq").collect():
-            c = self._as_commit(r)
-            for v in c.written:
-                state[v] = c.version_path
-            for v in c.dropped:
-                state.pop(v, None)
-        like = self.spark.read.format(self.fmt).load(latest.version_path)
+        state = dict(latest.folders)
+        like = self.spark.createDataFrame([], T.StructType.fromJson(_json.loads(latest.schema_json)))
         self._create_partitioned(name, like, latest.partition_col)
         current = self._partitions[name]
         stale = tuple(v for v in current if v not in state)

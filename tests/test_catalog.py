@@ -127,3 +127,13 @@ def test_a_writer_with_a_stale_view_cannot_commit(spark, scratch_dir):
     second.refresh("t")
     assert second.read("t").count() == 2
     assert second.replace("t", _rows(spark, 4)) == 4
+
+
+def test_a_partitioned_table_emptied_by_its_last_commit_reads_empty_in_a_new_session(spark, scratch_dir):
+    store = TableStore(spark, root=scratch_dir, database="cat_t")
+    store.replace_partitions("t", _monthly(spark, [(1, "a", "2025-01")]), "month", ["2025-01"])
+    store.replace_partitions("t", _monthly(spark, []), "month", ["2025-01"])
+    spark.sql("DROP TABLE cat_t.t")  # what a new session's empty catalog looks like
+    later = TableStore(spark, root=scratch_dir, database="cat_t")
+    table = later.read("t")
+    assert table.count() == 0 and table.columns == ["id", "v", "month"]
