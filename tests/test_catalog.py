@@ -137,3 +137,15 @@ def test_a_partitioned_table_emptied_by_its_last_commit_reads_empty_in_a_new_ses
     later = TableStore(spark, root=scratch_dir, database="cat_t")
     table = later.read("t")
     assert table.count() == 0 and table.columns == ["id", "v", "month"]
+
+
+def test_partition_values_with_special_characters(spark, scratch_dir):
+    store = TableStore(spark, root=scratch_dir, database="cat_u")
+    values = ["a/b", "c=d", "e'f", "g h"]
+    rows = [(i, "x", v) for i, v in enumerate(values)]
+    store.replace_partitions("t", _monthly(spark, rows), "month", values)
+    got = sorted(r.month for r in store.read("t").collect())
+    assert got == sorted(values)
+    store.replace_partitions("t", _monthly(spark, [(9, "y", "a/b")]), "month", ["a/b", "c=d"])
+    got = sorted((r.month, r.id) for r in store.read("t").collect())
+    assert got == [("a/b", 9), ("e'f", 2), ("g h", 3)]
