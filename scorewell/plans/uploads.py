@@ -80,14 +80,20 @@ def validate_uploads(
 
 
 def csv_to_table(
-    store: TableStore, path: str, table: str, *, schema=None, escape: str | None = None
+    store: TableStore,
+    path: str,
+    table: str,
+    *,
+    schema=None,
+    escape: str | None = None,
+    recursive: bool = False,
 ) -> int:
     """Load CSV files (header row, types inferred unless ``schema`` is given) into a stored table.
 
     Column names are cleaned (spaces become underscores) and the table is replaced through a new
     version, so the load can be re-run in the same or a new session. Returns the stored row count.
     """
-    df = csv_scan(store.spark, path, schema=schema, escape=escape)
+    df = csv_scan(store.spark, path, schema=schema, escape=escape, recursive=recursive)
     return store.replace(table, df, allow_schema_change=True)
 
 

@@ -21,14 +21,18 @@ def csv_scan(
     *,
     schema: T.StructType | str | None = None,
     escape: str | None = None,
+    recursive: bool = False,
 ) -> DataFrame:
     """Read CSV files with a header row, inferring types unless a schema is given.
 
     Column names are cleaned (spaces become underscores). Inference costs one extra pass over the
     files, so production loads should pass the schema. Spark leaves doubled quotes (``"y ""q"" z"``)
-    unparsed by default; pass ``escape='"'`` for files that use them.
+    unparsed by default; pass ``escape='"'`` for files that use them. With ``recursive`` every file
+    below ``path`` is read and folder names are not turned into partition columns.
     """
     reader = spark.read.option("header", True)
+    if recursive:
+        reader = reader.option("recursiveFileLookup", True)
     if escape is not None:
         reader = reader.option("escape", escape)
     reader = reader.schema(schema) if schema is not None else reader.option("inferSchema", True)

@@ -61,3 +61,10 @@ def test_table_preview_returns_ten_rows_of_the_table(spark, data_root):
         assert preview.dtypes == students.dtypes
         assert preview.count() == 10
         assert preview.exceptAll(students).count() == 0
+
+
+def test_recursive_reads_nested_folders_without_partition_columns(spark, scratch_dir):
+    os.makedirs(os.path.join(scratch_dir, "part=1"))
+    _write(os.path.join(scratch_dir, "part=1"), "a.csv", "math score\n5\n")
+    assert csv_scan(spark, scratch_dir).columns == ["math_score", "part"]
+    assert csv_scan(spark, scratch_dir, recursive=True).columns == ["math_score"]
