@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from scorewell.operators.joins import broadcast_if_small
+from scorewell.operators.joins import broadcast_if_small, lookup_join
 
 LEVEL = "parental_level_of_education"
 
@@ -240,7 +240,7 @@ def _mean(sum_col: str, n_col: str):
 
 def enriched_scores(students: DataFrame, lookup: DataFrame) -> DataFrame:
     """Each student row with its level's city and salary (exact-match inner join)."""
-    joined = students.join(broadcast_if_small(lookup), on=LEVEL, how="inner")
+    joined = lookup_join(students, lookup, LEVEL)
     return joined.select(LEVEL, "city", "avg_salary_pln", "math_score", "reading_score")
 
 
