@@ -1,6 +1,7 @@
 """Report edge cases and the physical plans Spark chooses for them."""
 
 import datetime as _dt
+import re
 
 import pytest
 
@@ -155,3 +156,10 @@ def test_dashboard_tables_equal_the_standalone_reports(spark, sf001, scratch_dir
         assert stored.dtypes == df.dtypes
         assert sorted(map(tuple, stored.collect()), key=str) == sorted(map(tuple, df.collect()), key=str)
         assert counts[name] == df.count()
+
+
+def test_skewed_groups_are_spread_before_their_final_aggregation(spark, sf001):
+    school = _plan(jobs.school_report(spark, sf001))
+    assert re.search(r"hashpartitioning\(school_code#\d+, student_id#\d+L?, ", school)
+    current = _plan(jobs.student_current(spark, sf001))
+    assert "WindowGroupLimit" in current and "Partial" in current
