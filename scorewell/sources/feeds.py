@@ -103,6 +103,7 @@ def fetch_bars(
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
+            frames = []
             for req in batch.itertuples(index=False):
                 answer = fetcher(req.Ticker, req.start, req.end)
                 if answer is None or len(answer) == 0:
@@ -114,6 +115,9 @@ def fetch_bars(
                 for col in names:
                     if col not in frame.columns:
                         frame[col] = None
-                yield frame[names]
+                frames.append(frame[names])
+            if frames:
+                # One Arrow batch per input batch of requests rather than one per symbol.
+                yield pd.concat(frames, ignore_index=True)
 
     return requests.repartition(max_parallel_requests).mapInPandas(run, schema)
