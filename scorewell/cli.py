@@ -13,6 +13,7 @@ import inspect
 from pyspark.sql import SparkSession
 
 from scorewell.plans import jobs
+from scorewell.storage import unsuitable_settings
 
 
 def available_jobs() -> dict:
@@ -34,6 +35,7 @@ def main(argv: list[str] | None = None) -> None:
     args = parser.parse_args(argv)
 
     spark = SparkSession.builder.appName(f"scorewell-{args.job}").getOrCreate()
+    unsuitable_settings(spark)
     result = registry[args.job](spark, args.tables_dir)
     if args.output:
         result.write.mode("errorifexists").parquet(args.output)

@@ -9,10 +9,21 @@ machine-local temporary directory.
 
 from __future__ import annotations
 
+import logging
 import uuid
 
 from pyspark.sql import SparkSession
 
+log = logging.getLogger(__name__)
+
+# Settings the jobs rely on: adaptive execution re-plans joins with measured sizes (runtime
+# broadcasts in upserts and upload checks) and splits skewed partitions of large joins.
+RELIED_ON_SETTINGS = {
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.coalescePartitions.enabled": "true",
+}
+
 
 def warehouse_root(spark: SparkSession) -> str:
     """The session's warehouse folder, without a trailing slash."""
@@ -33,3 +44,15 @@ def checkpoint_root(spark: SparkSession) -> str:
 def fresh_folder(spark: SparkSession, purpose: str) -> str:
     """A new, unused folder below the checkpoint root for one run of a job."""
     return f"{checkpoint_root(spark)}/scorewell/{purpose}/{uuid.uuid4().hex}"
+
+
+def unsuitable_settings(spark: SparkSession) -> dict[str, str]:
+    """Settings of the session that differ from what the jobs rely on, with their current values."""
+    found = {}
+    for key, wanted in RELIED_ON_SETTINGS.items():
+        value = spark.conf.get(key, wanted)
+        if str(value).lower() != wanted:
+            found[key] = value
+    for key, value in found.items():
+        log.warning("%s is %s; the jobs expect %s", key, value, RELIED_ON_SETTINGS[key])
+    return found

@@ -38,3 +38,14 @@ def test_list_tables_leaves_out_temporary_views(spark, scratch_dir):
     store.replace("kept", spark.range(1))
     spark.range(1).createOrReplaceTempView("just_a_view")
     assert [r.tableName for r in list_tables(spark, "fn_list").collect()] == ["kept"]
+
+
+def test_unsuitable_settings_are_reported(spark):
+    from scorewell.storage import unsuitable_settings
+
+    assert unsuitable_settings(spark) == {}
+    spark.conf.set("spark.sql.adaptive.skewJoin.enabled", "false")
+    try:
+        assert unsuitable_settings(spark) == {"spark.sql.adaptive.skewJoin.enabled": "false"}
+    finally:
+        spark.conf.set("spark.sql.adaptive.skewJoin.enabled", "true")
