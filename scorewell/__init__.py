@@ -8,6 +8,8 @@ The package is organised by role:
   deduplication, lookup joins, upload-line validation).
 * ``plans``     -- the reports and refresh jobs, each a function of a session and a folder of tables.
 * ``streaming`` -- Structured Streaming versions of the refresh and counting jobs.
+* ``storage``   -- where stored tables and checkpoints live, read from the session's settings.
+* ``cli``       -- ``python -m scorewell JOB TABLES_DIR`` runs any job.
 """
 
 __version__ = "0.1.0"
