@@ -65,10 +65,17 @@ def _anchors(hashes: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
     return at, found[at]
 
 
+def _in_sorted(values: np.ndarray, known: np.ndarray) -> np.ndarray:
+    """Whether each value is in ``known``, which is sorted."""
+    if not len(known):
+        return np.zeros(len(values), bool)
+    return known[np.minimum(np.searchsorted(known, values), len(known) - 1)] == values
+
+
 def _candidates(hashes: np.ndarray, width: int, repeated: np.ndarray) -> np.ndarray:
-    """Hashes of the windows that hold a repeated anchor."""
+    """Hashes of the windows that hold an anchor of the sorted ``repeated``."""
     at, anchors = _anchors(hashes, width)
-    at = at[np.isin(anchors, repeated)]
+    at = at[_in_sorted(anchors, repeated)]
     if not len(at):
         return np.zeros(0, np.uint64)
     windows = window_hashes(hashes, width)
@@ -79,8 +86,8 @@ def _candidates(hashes: np.ndarray, width: int, repeated: np.ndarray) -> np.ndar
 
 
 def covered_words(hashes: np.ndarray, width: int, repeated: np.ndarray) -> np.ndarray:
-    """For each word, whether a repeated window covers it."""
-    starts = np.flatnonzero(np.isin(window_hashes(hashes, width), repeated))
+    """For each word, whether a window of the sorted ``repeated`` covers it."""
+    starts = np.flatnonzero(_in_sorted(window_hashes(hashes, width), repeated))
     edges = np.zeros(len(hashes) + 1, np.int64)
     edges[starts] += 1
     edges[starts + width] -= 1
@@ -140,13 +147,13 @@ def remove_repeated_passages(
         return _sent([_anchors(h, width)[1] for h in hashes_of(group)], key[0], owners)
 
     def send_windows(key: tuple, group: pd.DataFrame, answers: pd.DataFrame) -> pd.DataFrame:
-        repeated = _joined(answers["hashes"])
+        repeated = np.sort(_joined(answers["hashes"]))
         if group.empty or not len(repeated):
             return _sent([], key[0], owners)
         return _sent([_candidates(h, width, repeated) for h in hashes_of(group)], key[0], owners)
 
     def cut(key: tuple, group: pd.DataFrame, answers: pd.DataFrame) -> pd.DataFrame:
-        repeated = _joined(answers["hashes"])
+        repeated = np.sort(_joined(answers["hashes"]))
         rows = []
         for name, text in zip(group["id"], group["text"]):
             words = split_words(text)
