@@ -73,7 +73,7 @@ def spanning_links(prints: np.ndarray, max_bits: int) -> list[tuple[int, int]]:
         reached, rest = [rest[0]], rest[1:]
         while reached and len(rest):
             one = reached.pop()
-            near = np.bitwise_count(one ^ rest) <= max_bits
+            near = np.bitwise_count((one ^ rest).view(np.uint64)) <= max_bits
             if near.any():
                 links.extend((int(one), int(other)) for other in rest[near])
                 reached.extend(rest[near])
