@@ -31,14 +31,15 @@ FREE_WHEN_FULL = 8
 #: Most migrations; each island then packs what it has.
 EPOCHS = 3
 #: Words whose tokens a worker remembers before it starts afresh.
-REMEMBERED = 400_000
+REMEMBERED = 1_000_000
 
 
 class WordTokens:
     """Token ids of texts as ``Tokenizer.encode`` gives them, remembering words.
 
-    The tokenizer splits a text before every single space that stands between other characters, so the
-    text's tokens are those of its words in a row. Texts with longer white space go through whole.
+    The tokenizer splits a text before every single space or newline that stands between other
+    characters, so the text's tokens are those of its words in a row, each with the space or newline
+    before it. Texts with longer white space go through whole.
     """
 
     def __init__(self, path: str) -> None:
@@ -55,19 +56,19 @@ class WordTokens:
 
     def encode(self, text: str) -> bytes:
         """The ids as little-endian unsigned 32-bit numbers."""
-        first, *rest = text.split(" ")
+        first, *rest = text.replace("\n", " \n").split(" ")
         if any(special in text for special in self._special) or not all(map(_starts_a_word, rest)):
             return self._encoded([text])[0]
         if len(self._words) > REMEMBERED:
             self._words.clear()
         new = list({word for word in rest if word not in self._words})
         if new:
-            self._words.update(zip(new, self._encoded([" " + word for word in new])))
+            self._words.update(zip(new, self._encoded([word if word[0] == "\n" else " " + word for word in new])))
         return b"".join([self._encoded([first])[0], *map(self._words.__getitem__, rest)])
 
 
 def _starts_a_word(word: str) -> bool:
-    return bool(word) and not word[0].isspace()
+    return not word.removeprefix("\n")[:1].isspace() and word not in ("", "\n")
 
 
 @lru_cache(maxsize=2)
