@@ -1,32 +1,15 @@
-"""Lookup joins whose broadcast side is checked before it is broadcast."""
+"""Joins of a fact table to a lookup."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-#: Largest lookup, in rows, that is shipped to every executor. The lookups joined here are narrow
-#: (a key and a few short columns), so this bounds the broadcast to tens of megabytes. Beyond it the
-#: join shuffles both sides on the key and adaptive execution splits skewed keys.
-BROADCAST_ROW_LIMIT = 500_000
 
-
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Mark ``df`` for broadcast only after checking that it has at most ``max_rows`` rows.
-
-    The check reads at most ``max_rows + 1`` rows, so it stays cheap for a large table.
-    """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
-
-
-def lookup_join(
-    fact: DataFrame, lookup: DataFrame, key: str, max_broadcast_rows: int = BROADCAST_ROW_LIMIT
-) -> DataFrame:
+def lookup_join(fact: DataFrame, lookup: DataFrame, key: str) -> DataFrame:
     """Inner equi-join of a fact table to a lookup on one shared column, the key first.
 
     Null keys and keys without a match are dropped, as in any inner join; a key present twice in
-    the lookup gives two rows.
+    the lookup gives two rows. Spark broadcasts the lookup if its bytes are within
+    ``spark.sql.autoBroadcastJoinThreshold``; else both sides are shuffled and skewed keys split.
     """
-    return fact.join(broadcast_if_small(lookup, max_broadcast_rows), on=key, how="inner")
+    return fact.join(lookup, on=key, how="inner")

@@ -19,7 +19,6 @@ from pyspark.sql import functions as F
 
 from scorewell.functions import iso_date_text, nan_to_null, year_start
 from scorewell.operators.dedup import latest_per_key, merge_latest
-from scorewell.operators.joins import broadcast_if_small
 from scorewell.operators.shaping import drop_empty_rows
 from scorewell.sources.catalog import TableStore
 from scorewell.sources.feeds import (
@@ -52,7 +51,7 @@ def ytd_bars(watchlist: DataFrame, feed: DataFrame, as_of: _dt.date) -> DataFram
     (broadcast once their count is checked) before the latest-fetch ranking, and symbols requested
     twice appear once.
     """
-    wanted = broadcast_if_small(requested_symbols(watchlist))
+    wanted = requested_symbols(watchlist)
     in_range = feed.where(
         (F.col("trade_date") >= F.lit(year_start(as_of))) & (F.col("trade_date") < F.lit(as_of))
     )
@@ -238,34 +237,31 @@ class IncrementalMarketTable:
         done = self.applied_through()
         pending = feed if done is None else feed.where(F.col("fetched_at") > F.lit(done))
         if period is None:
-            high = pending.agg(F.max("fetched_at")).first()[0]
-            if high is None:
-                return None
-            return self.apply(pending, applied_through=high.astimezone(_dt.timezone.utc))
-        starts = [
-            r[0]
-            for r in pending.select(F.date_trunc(period, "fetched_at").alias("p"))
-            .distinct()
-            .orderBy("p")
-            .collect()
-        ]
+            high = latest_fetch(pending)
+            return None if high is None else self.apply(pending, applied_through=high)
+        if period not in ("day", "month"):
+            raise ValueError(f"unsupported period {period!r}")
+        # Both bounds are instants worked out by Spark, so Python's time zone plays no part.
+        start = F.date_trunc(period, "fetched_at")
+        bounds = pending.select(
+            F.unix_micros(start).alias("low"), F.unix_micros(start + F.expr(f"INTERVAL 1 {period}")).alias("high")
+        )
         rows = None
-        for start in starts:
-            end = _next_period(start, period)
+        for low, high in bounds.distinct().orderBy("low").collect():
+            fetched = F.col("fetched_at")
             batch = pending.where(
-                (F.col("fetched_at") >= F.lit(start)) & (F.col("fetched_at") < F.lit(end))
+                (fetched >= F.timestamp_micros(F.lit(low))) & (fetched < F.timestamp_micros(F.lit(high)))
             )
-            high = batch.agg(F.max("fetched_at")).first()[0]
-            rows = self.apply(batch, applied_through=high.astimezone(_dt.timezone.utc))
+            rows = self.apply(batch, applied_through=latest_fetch(batch))
         return rows
 
 
-def _next_period(start: _dt.datetime, period: str) -> _dt.datetime:
-    if period == "day":
-        return start + _dt.timedelta(days=1)
-    if period == "month":
-        return (start.replace(day=1) + _dt.timedelta(days=32)).replace(day=1)
-    raise ValueError(f"unsupported period {period!r}")
+def latest_fetch(feed: DataFrame) -> _dt.datetime | None:
+    """The latest ``fetched_at`` as a UTC time, or None for an empty feed."""
+    micros = feed.agg(F.max(F.unix_micros("fetched_at"))).first()[0]
+    if micros is None:
+        return None
+    return _dt.datetime(1970, 1, 1, tzinfo=_dt.timezone.utc) + _dt.timedelta(microseconds=micros)
 
 
 # -- feed checks -------------------------------------------------------------------------------

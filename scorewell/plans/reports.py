@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from scorewell.operators.joins import broadcast_if_small, lookup_join
+from scorewell.operators.joins import lookup_join
 
 LEVEL = "parental_level_of_education"
 
@@ -231,7 +231,7 @@ def level_totals(students: DataFrame) -> DataFrame:
 
 def join_lookup(totals: DataFrame, lookup: DataFrame) -> DataFrame:
     """Attach lookup rows to per-level totals; null and unmatched levels drop out."""
-    return totals.join(broadcast_if_small(lookup), on=LEVEL, how="inner")
+    return totals.join(lookup, on=LEVEL, how="inner")
 
 
 def _mean(sum_col: str, n_col: str):
@@ -314,7 +314,7 @@ def unmatched_lookup_keys(students: DataFrame, lookup: DataFrame) -> DataFrame:
     """Education-level values (null included) that have no exact match in the lookup, with row counts."""
     counts = students.groupBy(LEVEL).agg(F.count("*").alias("n_rows"))
     keys = lookup.select(LEVEL)
-    return counts.join(broadcast_if_small(keys), on=LEVEL, how="left_anti")
+    return counts.join(keys, on=LEVEL, how="left_anti")
 
 
 UNMATCHED_LOOKUP_KEYS_SQL = """
@@ -340,7 +340,7 @@ def gender_gap_by_region(students: DataFrame, lookup: DataFrame) -> DataFrame:
             ]
         )
     )
-    joined = per_level.join(broadcast_if_small(lookup), on=LEVEL, how="inner")
+    joined = per_level.join(lookup, on=LEVEL, how="inner")
     result = joined.groupBy("voivodeship").agg(
         F.try_divide(F.sum("s_female"), F.sum("n_female")).alias("female_avg_math"),
         F.try_divide(F.sum("s_male"), F.sum("n_male")).alias("male_avg_math"),

@@ -8,10 +8,9 @@ in raw sums of squares.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from scorewell.operators.joins import broadcast_if_small
 from scorewell.plans.reports import LEVEL
 
 
@@ -69,7 +68,7 @@ def salary_score_correlation(students: DataFrame, lookup: DataFrame) -> DataFram
             (F.var_pop(m) * F.count(m)).alias("m2_y"),
         )
     )
-    joined = per_level.join(broadcast_if_small(lookup), on=LEVEL, how="inner").select(
+    joined = per_level.join(lookup, on=LEVEL, how="inner").select(
         "n", "mean_y", "m2_y", F.col("avg_salary_pln").cast("double").alias("x")
     )
     everything = Window.partitionBy()
@@ -147,72 +146,36 @@ SELECT school_code, exam_date, CAST(count(DISTINCT student_id) AS BIGINT) AS n_s
 FROM student_scores GROUP BY school_code, exam_date
 """
 
-#: Relative standard deviation of the HyperLogLog++ sketch behind ``distinct_students_approx``.
-#: At 0.02 the sketch has 4096 registers (about 3 KB per school), and 5 % is about three
-#: standard errors.
-APPROX_DISTINCT_RSD = 0.02
+#: Sketches have 2 ** SKETCH_SIZE slots at most. Small schools are counted exactly, large ones to about 2%.
+SKETCH_SIZE = 12
 
 
-def distinct_students_approx(students: DataFrame, rsd: float = APPROX_DISTINCT_RSD) -> DataFrame:
-    """Estimated distinct students per school from a fixed-size sketch per school and task."""
-    return students.groupBy("school_code").agg(
-        F.approx_count_distinct("student_id", rsd).alias("approx_students")
-    )
-
-
-#: Accuracy of ``percentile_approx``: the rank error is at most ``n / QUANTILE_ACCURACY``.
-QUANTILE_ACCURACY = 10_000
+def distinct_students_approx(students: DataFrame, sketch_size: int = SKETCH_SIZE) -> DataFrame:
+    """Estimated distinct students per school from a bounded sketch per school and task."""
+    sketch = F.hll_sketch_agg("student_id", sketch_size)
+    return students.groupBy("school_code").agg(F.hll_sketch_estimate(sketch).alias("approx_students"))
 
-#: Groups with fewer values than this are answered exactly. ``percentile_approx`` returns the
-#: value at rank ``ceil(p * n)``, up to one rank away from ``p * n``; that is within 1 % of ``n``
-#: only from about 100 values on, so smaller groups take the value at the nearest rank instead.
-EXACT_QUANTILE_BELOW = 128
 
 QUANTILES = (("q25", 0.25), ("q50", 0.5), ("q75", 0.75))
 
 
-def score_quantiles_approx(
-    students: DataFrame,
-    accuracy: int = QUANTILE_ACCURACY,
-    exact_below: int = EXACT_QUANTILE_BELOW,
-) -> DataFrame:
-    """Approximate quartiles and median of math score per education level.
+def score_quantiles_approx(students: DataFrame) -> DataFrame:
+    """Quartiles and median of math score per education level, each the score at the nearest rank.
 
-    Every returned value is one of the group's scores. Large groups use ``percentile_approx``,
-    whose fixed-size sketches merge map-side, so no group is ever sorted in one task. Groups with
-    fewer than ``exact_below`` scores are ranked exactly with a window; their rows are picked out
-    with a semi-join against the (small) list of such groups, so only they are shuffled.
+    Scores take few values, so rows are first counted per level and score; running totals of these
+    counts then give every rank in one scan, whatever a level's size.
     """
-    m = F.col("math_score")
-    scored = students.where(m.isNotNull())
-    sketches = scored.groupBy(LEVEL).agg(
-        F.count(m).alias("n_math"),
-        F.percentile_approx(m, [p for _, p in QUANTILES], accuracy).alias("_q"),
-    ).cache()
-    large = sketches.where(F.col("n_math") >= exact_below).select(
-        LEVEL, "n_math", *[F.col("_q")[i].alias(name) for i, (name, _) in enumerate(QUANTILES)]
-    )
-    small_groups = broadcast_if_small(
-        sketches.where(F.col("n_math") < exact_below).select(
-            F.col(LEVEL).alias("_level"), "n_math"
-        )
-    )
-    ranked = (
-        scored.join(small_groups, scored[LEVEL].eqNullSafe(small_groups["_level"]))
-        .select(LEVEL, "n_math", m)
-        .withColumn(
-            "_pos", F.row_number().over(Window.partitionBy(LEVEL).orderBy("math_score"))
-        )
+    counts = students.where("math_score IS NOT NULL").groupBy(LEVEL, "math_score").count()
+    upto = Window.partitionBy(LEVEL).orderBy("math_score")
+    ranked = counts.withColumns(
+        {"_upto": F.sum("count").over(upto), "n_math": F.sum("count").over(Window.partitionBy(LEVEL))}
     )
 
-    def nearest(p: float):
-        target = F.least(F.greatest(F.floor(F.col("n_math") * p + 0.5), F.lit(1)), F.col("n_math"))
-        return F.max(F.when(F.col("_pos") == target, m))
+    def at_rank(p: float) -> Column:
+        rank = F.greatest(F.floor(F.col("n_math") * p + 0.5), F.lit(1))
+        return F.min(F.when(F.col("_upto") >= rank, F.col("math_score")))
 
-    small = ranked.groupBy(LEVEL, "n_math").agg(
-        *[nearest(p).alias(name) for name, p in QUANTILES]
-    )
-    return large.unionByName(small)
+    return ranked.groupBy(LEVEL, "n_math").agg(*[at_rank(p).alias(name) for name, p in QUANTILES])
 
 
 MATH_SCORE_LINEAR_FIT_SQL = """

@@ -5,9 +5,11 @@ are complete, refuses to overwrite a table the query also reads, and a new sessi
 in-memory catalog trips over the files left behind. ``TableStore`` avoids all three:
 
 1. every refresh writes a complete new *version* folder ``<table>/v<seq>-<id>``;
-2. only after the write succeeded is a one-row commit record written to ``<table>/_commits/seq=<seq>``
-   (written with ``errorifexists``, so two writers racing for the same sequence number cannot both win);
-3. the catalog entry is then pointed at the new folder with ``ALTER TABLE ... SET LOCATION``.
+2. only after the write succeeded is a one-row commit record written beside the commits and renamed to
+   ``<table>/_commits/seq=<seq>``, so a stopped writer leaves nothing in the way of the next one. Two
+   writers racing for a number cannot both win where a rename is atomic and never replaces a folder
+   (HDFS and local disks); on plain object storage keep to one writer per table;
+3. the catalog entry is then made anew for the committed folder.
 
 A failed or interrupted write leaves the previous version registered and readable. A new session
 finds the latest committed version through the commit records and registers it again. Readers that
@@ -16,9 +18,9 @@ therefore accumulate and can be removed by an operator once no reader needs them
 
 Large tables that change in a few places at a time (a market table where new fetches touch recent
 months) can instead be **partitioned**: ``replace_partitions`` rewrites only the partitions a batch
-touches, into a new version folder, and points just those catalog partitions at it
-(``ALTER TABLE ... PARTITION (...) SET LOCATION``). Each commit records which partitions it wrote or
-dropped, and the folder of every current partition; a new session reads the latest record only.
+touches, into a new version folder. Each commit records the folder of every current partition, and the
+catalog entry is made from the latest record alone. An entry that another store left under the same name
+is replaced, as its location differs.
 
 When the session has Delta Lake installed, ``fmt="delta"`` sends whole-table refreshes through
 Delta's own ``saveAsTable`` overwrite instead, which is transactional by itself.
@@ -28,6 +30,7 @@ from __future__ import annotations
 
 import datetime as _dt
 import json as _json
+import re
 import uuid
 from dataclasses import dataclass
 
@@ -45,8 +48,6 @@ _COMMIT_SCHEMA = T.StructType(
         T.StructField("row_count", T.LongType(), False),
         T.StructField("note", T.StringType(), True),
         T.StructField("partition_col", T.StringType(), True),
-        T.StructField("written", T.ArrayType(T.StringType()), True),
-        T.StructField("dropped", T.ArrayType(T.StringType()), True),
         T.StructField("folders", T.MapType(T.StringType(), T.StringType()), True),
         T.StructField("schema_json", T.StringType(), True),
     ]
@@ -58,6 +59,10 @@ class SchemaChangeError(ValueError):
     """A refresh would change the columns or types of a stored table."""
 
 
+class CommitConflictError(RuntimeError):
+    """Another writer committed the version that this one was about to commit."""
+
+
 class TableNotFoundError(LookupError):
     """A stored table has no committed version in this store."""
 
@@ -70,9 +75,8 @@ class EmptyRefreshError(RuntimeError):
 class Commit:
     """One committed version of a stored table.
 
-    For a partitioned table, ``written`` lists the partition values stored under ``version_path``
-    by this commit and ``dropped`` the values it removed; ``folders`` maps every current partition
-    value to the version folder holding it, so the latest commit alone describes the table.
+    For a partitioned table, ``folders`` maps every current partition value to the version folder
+    holding it, so the latest commit alone describes the table.
     """
 
     seq: int
@@ -80,8 +84,6 @@ class Commit:
     row_count: int
     note: str | None
     partition_col: str | None = None
-    written: tuple[str, ...] = ()
-    dropped: tuple[str, ...] = ()
     folders: tuple[tuple[str, str], ...] = ()
     schema_json: str | None = None
 
@@ -118,18 +120,12 @@ class TableStore:
         self.database = database
         self.catalog = catalog
         self.fmt = fmt
-        # What this store wrote or registered in this process, so repeated refreshes of the same
-        # table skip re-reading the commit log and re-describing the catalog entry.
-        self._commits: dict[str, Commit] = {}
-        self._registered: dict[str, str] = {}
-        self._partitions: dict[str, dict[str, str]] = {}
+        self._commits: dict[str, Commit] = {}  # the latest this store knows of
         create_schema(spark, database, catalog)
 
     def refresh(self, name: str) -> None:
         """Forget what this store remembers about ``name``, to see versions written elsewhere."""
         self._commits.pop(name, None)
-        self._registered.pop(name, None)
-        self._partitions.pop(name, None)
 
     # -- names and places ---------------------------------------------------------------------
     def qualified(self, name: str) -> str:
@@ -153,8 +149,6 @@ class TableStore:
             r["row_count"],
             r["note"],
             r["partition_col"],
-            tuple(r["written"] or ()),
-            tuple(r["dropped"] or ()),
             tuple(sorted((r["folders"] or {}).items())),
             r["schema_json"],
         )
@@ -181,63 +175,59 @@ class TableStore:
                     commit.row_count,
                     commit.note,
                     commit.partition_col,
-                    list(commit.written),
-                    list(commit.dropped),
                     dict(commit.folders),
                     commit.schema_json,
                 )
             ],
             _COMMIT_SCHEMA,
         )
-        record.coalesce(1).write.mode("errorifexists").json(
-            f"{self.location(name)}/_commits/seq={commit.seq}"
-        )
+        commits = f"{self.location(name)}/_commits"
+        staged = f"staged-{uuid.uuid4().hex}"
+        record.coalesce(1).write.json(f"{self.location(name)}/_staged/{staged}")
+        path = self.spark._jvm.org.apache.hadoop.fs.Path
+        source = path(f"{self.location(name)}/_staged/{staged}")
+        target = path(f"{commits}/seq={commit.seq}")
+        files = source.getFileSystem(self.spark._jsparkSession.sessionState().newHadoopConf())
+        files.mkdirs(path(commits))
+        # A rename onto a folder that appeared meanwhile either fails or lands inside it.
+        won = not files.exists(target) and files.rename(source, target) and not files.exists(path(target, staged))
+        if not won:
+            raise CommitConflictError(f"{name}: version {commit.seq} was committed by another writer")
         self._commits[name] = commit
 
     # -- catalog registration -------------------------------------------------------------------
     def _catalog_location(self, name: str) -> str | None:
-        if not self.spark.catalog.tableExists(f"{self.database}.{name}"):
+        if not self.spark.catalog.tableExists(self.qualified(name)):
             return None
         detail = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.qualified(name)}")
         loc = detail.where(F.col("col_name") == "Location").select("data_type").collect()
         return loc[0][0] if loc else ""
 
-    def _register(self, name: str, path: str) -> None:
-        if self._registered.get(name) == path and self.spark.catalog.tableExists(
-            f"{self.database}.{name}"
-        ):
-            return
+    def _register(self, name: str, path: str, commit: Commit | None = None) -> None:
+        """Make the catalog show the files at ``path``, or all partitions of a partitioned commit.
+
+        Entries are external, so replacing one removes no file.
+        """
         current = self._catalog_location(name)
-        if current is not None and current.rstrip("/") != path.rstrip("/"):
-            version = self.spark.read.format(self.fmt).load(path)
-            if not self._catalog_matches(name, version.schema, None):
-                self._drop_catalog_entry(name)
-                current = None
-        if current is None:
-            self.spark.catalog.createTable(
-                f"{self.database}.{name}", path=path, source=self.fmt
-            )
-        elif current.rstrip("/") != path.rstrip("/"):
-            self.spark.sql(f"ALTER TABLE {self.qualified(name)} SET LOCATION '{path}'")
-            self.spark.sql(f"REFRESH TABLE {self.qualified(name)}")
-        self._registered[name] = path
-
-    def _catalog_matches(self, name: str, schema: T.StructType, partition_col: str | None) -> bool:
-        """Whether the catalog entry has these columns, types and partition column."""
-        entry = self.spark.table(self.qualified(name))
-        partitions = [
-            c.name
-            for c in self.spark.catalog.listColumns(f"{self.database}.{name}")
-            if c.isPartition
+        if current is not None and _place(current) == _place(path):
+            return
+        table = self.qualified(name)
+        self.spark.sql(f"DROP TABLE IF EXISTS {table}")
+        if commit is None or commit.partition_col is None:
+            self.spark.catalog.createTable(table, path=path, source=self.fmt)
+            return
+        col = commit.partition_col
+        columns = T.StructType.fromJson(_json.loads(commit.schema_json)).toDDL()
+        self.spark.sql(
+            f"CREATE TABLE {table} ({columns}) USING {self.fmt} "
+            f"PARTITIONED BY ({_quote(col)}) LOCATION '{_literal(path)}'"
+        )
+        parts = [
+            f"PARTITION ({_quote(col)} = '{_literal(value)}') LOCATION '{_literal(folder)}/{col}={_path_value(value)}'"
+            for value, folder in commit.folders
         ]
-        expected = [partition_col] if partition_col else []
-        return _shape(entry.schema) == _shape(schema) and partitions == expected
-
-    def _drop_catalog_entry(self, name: str) -> None:
-        """Forget a catalog entry; its tables are external, so no file is removed."""
-        self.spark.sql(f"DROP TABLE IF EXISTS {self.qualified(name)}")
-        self._registered.pop(name, None)
-        self._partitions.pop(name, None)
+        if parts:
+            self.spark.sql(f"ALTER TABLE {table} ADD {' '.join(parts)}")
 
     def register_external(self, name: str, path: str) -> DataFrame:
         """Register existing files (for example a landed Parquet file) as a stored table."""
@@ -247,7 +237,7 @@ class TableStore:
     # -- reading and writing ----------------------------------------------------------------------
     def exists(self, name: str) -> bool:
         if self.fmt == "delta":
-            return self.spark.catalog.tableExists(f"{self.database}.{name}")
+            return self.spark.catalog.tableExists(self.qualified(name))
         return self.latest_commit(name) is not None
 
     def read(self, name: str) -> DataFrame:
@@ -256,10 +246,7 @@ class TableStore:
             commit = self.latest_commit(name)
             if commit is None:
                 raise TableNotFoundError(f"table {name} has no committed version in {self.root}")
-            if commit.partition_col is None:
-                self._register(name, commit.version_path)
-            else:
-                self._register_partitions(name, commit)
+            self._register(name, commit.version_path, commit)
         return self.spark.table(self.qualified(name))
 
     def replace(
@@ -321,110 +308,29 @@ class TableStore:
         are written, so the cost follows the size of the change, not of the table. Returns the
         number of rows written.
         """
+        if self.fmt == "delta":
+            raise ValueError("partitions are replaced for Parquet tables only; use replace for Delta")
         previous = self.latest_commit(name)
         if previous is not None and previous.partition_col != partition_col:
             raise ValueError(f"{name} is not partitioned by {partition_col}")
-        if previous is not None:
-            self.read(name)
         seq = (previous.seq + 1) if previous is not None else 1
         path = f"{self.location(name)}/v{seq:06d}-{uuid.uuid4().hex[:12]}"
-        df.write.mode("errorifexists").partitionBy(partition_col).format(self.fmt).save(path)
-        written_df = self.spark.read.schema(df.schema).format(self.fmt).load(path)
-        counts = {str(r[0]): r[1] for r in written_df.groupBy(partition_col).count().collect()}
-        written = tuple(sorted(v for v in touched if v in counts))
-        dropped = tuple(sorted(v for v in touched if v not in counts))
-        folders = dict(previous.folders) if previous is not None else {}
-        folders.update({v: path for v in written})
-        for v in dropped:
-            folders.pop(v, None)
-        commit = Commit(
-            seq,
-            path,
-            sum(counts.values()),
-            note,
-            partition_col,
-            written,
-            dropped,
-            tuple(sorted(folders.items())),
-            df.schema.json(),
-        )
-        if previous is None:
-            self._create_partitioned(name, df, partition_col)
+        together = df.hint("rebalance", partition_col)  # else every task writes a file per partition
+        together.write.mode("errorifexists").partitionBy(partition_col).format(self.fmt).save(path)
+        written = self.spark.read.schema(df.schema).format(self.fmt).load(path)
+        counts = {str(r[0]): r[1] for r in written.groupBy(partition_col).count().collect()}
+        folders = {v: f for v, f in (previous.folders if previous else ()) if v not in touched}
+        folders |= {v: path for v in touched if v in counts}
+        rows = sum(counts.values())
+        commit = Commit(seq, path, rows, note, partition_col, tuple(sorted(folders.items())), df.schema.json())
         self._write_commit(name, commit)
-        self._apply_partitions(name, commit)
-        return commit.row_count
-
-    def _create_partitioned(self, name: str, like: DataFrame, partition_col: str) -> None:
-        if self.spark.catalog.tableExists(f"{self.database}.{name}"):
-            if self._catalog_matches(name, like.schema, partition_col):
-                self._partitions[name] = self._catalog_partitions(name)
-                return
-            self._drop_catalog_entry(name)
-        (
-            like.limit(0)
-            .write.format(self.fmt)
-            .partitionBy(partition_col)
-            .option("path", f"{self.location(name)}/_base-{uuid.uuid4().hex[:12]}")
-            .mode("errorifexists")
-            .saveAsTable(self.qualified(name))
-        )
-        self._partitions[name] = {}
+        self._register(name, path, commit)
+        return rows
 
-    def _apply_partitions(self, name: str, commit: Commit) -> None:
-        """Point the touched catalog partitions at this commit's folder, dropping removed ones."""
-        table = self.qualified(name)
-        current = self._partitions.get(name)
-        if current is None:
-            current = self._catalog_partitions(name)
-        col = commit.partition_col
-        for value in commit.written:
-            spec = f"PARTITION ({_quote(col)} = '{_literal(value)}')"
-            where = f"{commit.version_path}/{col}={_path_value(value)}"
-            if value in current:
-                self.spark.sql(f"ALTER TABLE {table} {spec} SET LOCATION '{where}'")
-            else:
-                self.spark.sql(f"ALTER TABLE {table} ADD {spec} LOCATION '{where}'")
-            current[value] = where
-        for value in commit.dropped:
-            if value in current:
-                spec = f"PARTITION ({_quote(col)} = '{_literal(value)}')"
-                self.spark.sql(f"ALTER TABLE {table} DROP IF EXISTS {spec}")
-                del current[value]
-        self.spark.sql(f"REFRESH TABLE {table}")
-        self._partitions[name] = current
-        self._registered[name] = commit.version_path
-
-    def _catalog_partitions(self, name: str) -> dict[str, str]:
-        if not self.spark.catalog.tableExists(f"{self.database}.{name}"):
-            return {}
-        rows = self.spark.sql(f"SHOW PARTITIONS {self.qualified(name)}").collect()
-        return {r[0].split("=", 1)[1]: "" for r in rows}
-
-    def _register_partitions(self, name: str, latest: Commit) -> None:
-        """Make the catalog show every partition at its latest committed folder."""
-        if self._registered.get(name) == latest.version_path and self.spark.catalog.tableExists(
-            f"{self.database}.{name}"
-        ):
-            return
-        state = dict(latest.folders)
-        like = self.spark.createDataFrame([], T.StructType.fromJson(_json.loads(latest.schema_json)))
-        self._create_partitioned(name, like, latest.partition_col)
-        current = self._partitions[name]
-        stale = tuple(v for v in current if v not in state)
-        by_folder: dict[str, list[str]] = {}
-        for v, folder in state.items():
-            by_folder.setdefault(folder, []).append(v)
-        for folder, values in by_folder.items():
-            moved = tuple(v for v in values if current.get(v) != f"{folder}/{latest.partition_col}={_path_value(v)}")
-            if moved:
-                self._apply_partitions(
-                    name, Commit(0, folder, 0, None, latest.partition_col, moved, ())
-                )
-        if stale:
-            self._apply_partitions(
-                name, Commit(0, latest.version_path, 0, None, latest.partition_col, (), stale)
-            )
-        self._registered[name] = latest.version_path
+
+def _place(location: str) -> str:
+    """A location without the ways to write a local one."""
+    return re.sub("^file:/*", "/", location).rstrip("/")
 
 
 def _shape(schema: T.StructType) -> list[tuple[str, str]]:

@@ -9,13 +9,11 @@ which is exactly-once by its own metadata log. A restart neither loses nor doubl
 
 from __future__ import annotations
 
-import datetime as _dt
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from scorewell.plans.market import IncrementalMarketTable
+from scorewell.plans.market import IncrementalMarketTable, latest_fetch
 from scorewell.plans.reports import LEVEL
 from scorewell.sources.catalog import TableStore
 
@@ -64,9 +62,9 @@ def feed_upsert_stream(
     def upsert(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
         try:
-            high = batch.agg(F.max("fetched_at")).first()[0]
+            high = latest_fetch(batch)
             if high is not None:
-                market.apply(batch, applied_through=high.astimezone(_dt.timezone.utc))
+                market.apply(batch, applied_through=high)
         finally:
             batch.unpersist()
 

@@ -149,3 +149,36 @@ def test_partition_values_with_special_characters(spark, scratch_dir):
     store.replace_partitions("t", _monthly(spark, [(9, "y", "a/b")]), "month", ["a/b", "c=d"])
     got = sorted((r.month, r.id) for r in store.read("t").collect())
     assert got == [("a/b", 9), ("e'f", 2), ("g h", 3)]
+
+
+def test_a_new_store_does_not_show_partitions_of_another(spark, scratch_dir):
+    first = TableStore(spark, root=f"{scratch_dir}/a", database="cat_v")
+    months = ["2025-01", "2025-02"]
+    first.replace_partitions("t", _monthly(spark, [(1, "a", months[0]), (2, "b", months[1])]), "month", months)
+    second = TableStore(spark, root=f"{scratch_dir}/b", database="cat_v")
+    second.replace_partitions("t", _monthly(spark, [(3, "c", months[1])]), "month", [months[1]])
+    assert [r.id for r in second.read("t").collect()] == [3]
+    assert sorted(r.id for r in first.read("t").collect()) == [1, 2]
+
+
+def test_stores_with_other_roots_read_their_own_tables(spark, scratch_dir):
+    first = TableStore(spark, root=f"{scratch_dir}/a", database="cat_w")
+    second = TableStore(spark, root=f"{scratch_dir}/b", database="cat_w")
+    first.replace("t", _rows(spark, 3))
+    second.replace("t", _rows(spark, 9))
+    assert first.read("t").count() == 3 and second.read("t").count() == 9
+
+
+def test_a_stopped_commit_does_not_block_the_next(spark, scratch_dir):
+    store = TableStore(spark, root=scratch_dir, database="cat_x")
+    store.replace("t", _rows(spark, 1))
+    # What a writer leaves that stops before its record is renamed into place.
+    spark.range(1).write.json(f"{store.location('t')}/_staged/staged-left")
+    later = TableStore(spark, root=scratch_dir, database="cat_x")
+    assert later.replace("t", _rows(spark, 5)) == 5 and later.read("t").count() == 5
+
+
+def test_partitions_of_delta_tables_are_refused(spark, scratch_dir):
+    store = TableStore(spark, root=scratch_dir, database="cat_y", fmt="delta")
+    with pytest.raises(ValueError, match="Parquet"):
+        store.replace_partitions("t", _monthly(spark, []), "month", [])

@@ -150,3 +150,18 @@ def test_fetcher_labels_are_cleaned(spark):
     row = fetch_bars(requests, fetch, max_parallel_requests=1).first()
     assert row.Open == 1.0 and row.Adj_Close is None and row.Volume == 5 and row.Ticker == "AAA"
     assert row.High is None and row.Date == _dt.date(2025, 1, 2)
+
+
+def test_periods_do_not_depend_on_the_time_zone_of_python(spark, data_root, scratch_dir, monkeypatch):
+    import time
+
+    feed = spark.read.parquet(f"{data_root}/sf0.001/quote_feed.parquet").where("fetched_at < '2024-05-01'")
+    monkeypatch.setenv("TZ", "America/New_York")
+    time.tzset()
+    try:
+        table = market.IncrementalMarketTable(TableStore(spark, root=scratch_dir, database="inc_tz"))
+        table.apply_feed(feed, period="month")
+        assert _sorted(table.read()) == _sorted(market.market_bars(feed))
+    finally:
+        monkeypatch.undo()
+        time.tzset()

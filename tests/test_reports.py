@@ -52,8 +52,12 @@ def test_lookup_join_edge_cases(spark):
     joined = lookup_join(students, lookup, LEVEL)
     assert joined.columns[0] == LEVEL
     assert sorted((r[LEVEL], r.city) for r in joined.collect()) == [("x", "c1"), ("y", "c2"), ("y", "c3")]
-    fallback = lookup_join(students, lookup, LEVEL, max_broadcast_rows=1)
-    assert fallback.count() == 3
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        assert lookup_join(students, lookup, LEVEL).count() == 3
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
 
 
 def test_groups_with_only_null_scores(spark):
