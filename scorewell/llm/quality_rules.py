@@ -28,6 +28,8 @@ LEAST_RATIO = -0.04
 #: Occurrences, in trusted texts as in the corpus, that each n-gram is taken to have had before any was
 #: counted, so that rare ones say little.
 PRIOR = 10
+#: Trusted texts that are counted, the first in the order of a hash of their ids. The corpus is counted whole.
+TRUSTED_ROWS = 50_000
 #: Parts in which the n-gram counts are summed.
 _SLICES = 64
 
@@ -110,9 +112,10 @@ def judge_quality(
     and fail. Null or repeated ids are judged like others. An empty table gives an empty result.
     Columns of ``docs`` with the names of new ones are replaced.
     """
-    marks = trusted.select(F.col(id_col).alias("_id")).distinct().withColumn("trusted", F.lit(True))
+    marks = trusted.select(F.col(id_col).alias("_id")).dropna().distinct()
+    marks = marks.orderBy(F.xxhash64("_id"), "_id").limit(TRUSTED_ROWS).withColumn("trusted", F.lit(True))
     texts = docs.select(F.col(id_col).alias("_id"), F.coalesce(text_col, F.lit("")).alias("text"))
-    texts = texts.join(marks, "_id", "left").select("text", F.coalesce("trusted", F.lit(False)).alias("trusted"))
+    texts = texts.join(F.broadcast(marks), "_id", "left").select("text", F.coalesce("trusted", F.lit(False)).alias("trusted"))
     shared = docs.sparkSession.sparkContext.broadcast(_log_ratios(texts))
 
     @pandas_udf(_MEASURES)
