@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -22,13 +25,14 @@ def latest_per_key(df: DataFrame, keys: list[str], order_col: str) -> DataFrame:
 def merge_latest(current: DataFrame, batch: DataFrame, keys: list[str], order_col: str) -> DataFrame:
     """Upsert ``batch`` into ``current`` by ``keys``; per key the greatest ``order_col`` wins.
 
-    Only keys that the batch touches are re-ranked: rows of ``current`` with other keys pass through
-    an anti-join untouched, so a small batch against a large table shuffles little (adaptive
-    execution broadcasts the touched keys once their size is known). Applying the same batch twice
-    gives the same table, because equal ``order_col`` values mean equal rows.
+    ``current`` holds each key once. Its rows meet the batch's latest rows in one full outer join, which
+    reads either side once, and the later row of each key stays. Applying the same batch twice gives
+    the same table, because equal ``order_col`` values mean equal rows. Null keys match each other.
     """
-    touched = batch.select(*keys).distinct()
-    untouched = current.join(touched, on=keys, how="left_anti")
-    contenders = current.join(touched, on=keys, how="left_semi").unionByName(batch)
-    merged = untouched.unionByName(latest_per_key(contenders, keys, order_col))
-    return merged.select(*current.columns)
+    latest = latest_per_key(batch, keys, order_col)
+    old = current.select(F.struct(*current.columns).alias("_old"))
+    new = latest.select(F.struct(*current.columns).alias("_new"))
+    same_key = reduce(and_, (F.col(f"_old.{k}").eqNullSafe(F.col(f"_new.{k}")) for k in keys))
+    is_later = F.col("_old").isNull() | (F.col(f"_new.{order_col}") > F.col(f"_old.{order_col}"))
+    merged = old.join(new, same_key, "full_outer")
+    return merged.select(F.when(is_later, F.col("_new")).otherwise(F.col("_old")).alias("_row")).select("_row.*")

@@ -244,6 +244,19 @@ def student_current(spark: SparkSession, tables_dir: str) -> DataFrame:
     return students.student_current(_students(spark, tables_dir))
 
 
+def student_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every version of each student's row and when it was current, for reports as of a past date."""
+    return students.student_history(_students(spark, tables_dir))
+
+
+def students_cleaned(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Replace the stored table of cleaned current students and return its rows."""
+    store = TableStore(spark)
+    cleaned = students.students_cleaned(_students(spark, tables_dir))
+    store.replace("students_cleaned", cleaned, allow_schema_change=True)
+    return store.read("students_cleaned")
+
+
 def late_score_loads(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows loaded more than 30 days after the exam, for follow-up."""
     return students.late_score_loads(_students(spark, tables_dir))
@@ -347,6 +360,17 @@ def ticker_daily_returns(spark: SparkSession, tables_dir: str) -> DataFrame:
     return market.ticker_daily_returns(market.market_bars(_feed(spark, tables_dir)))
 
 
+def market_breadth(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per exchange and day, the watched symbols that rose, fell or stayed."""
+    bars = market.market_bars(_feed(spark, tables_dir))
+    return market.market_breadth(bars, _watchlist(spark, tables_dir))
+
+
+def ticker_risk(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each watched symbol's year-to-date volatility and greatest fall."""
+    return market.ticker_risk(ytd_market_bars(spark, tables_dir))
+
+
 def market_incremental_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Bring a new long market table up to date with every fetch in the feed."""
     store = TableStore(spark, root=fresh_folder(spark, "market_incremental"))

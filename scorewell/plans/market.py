@@ -106,6 +106,14 @@ WHERE upper(trim(ticker)) NOT IN (SELECT DISTINCT Ticker FROM refreshed)
 """.format(refresh=MARKET_REFRESH_SQL)
 
 
+def _refreshed(store: TableStore, table: str, rows: int, watchlist: DataFrame) -> MarketRefresh:
+    """Store the watched symbols without data beside the refreshed table, as ``<table>_missing``."""
+    stored = store.read(table)
+    missing = f"{table}_missing"
+    store.replace(missing, missing_symbols(watchlist, stored), allow_schema_change=True)
+    return MarketRefresh(stored, rows, store.read(missing))
+
+
 def refresh_market_table(
     store: TableStore,
     watchlist: DataFrame,
@@ -119,7 +127,8 @@ def refresh_market_table(
 
     The new rows are written to a fresh version first; if the provider returned nothing the write
     is not committed and the previous table stays (``EmptyRefreshError``). The row count is that of
-    the stored table after the write, and ``missing`` lists watched symbols without data.
+    the stored table after the write, and ``missing`` lists watched symbols without data; it is stored
+    as ``<table>_missing``.
     """
     rows = store.replace(
         table,
@@ -127,8 +136,7 @@ def refresh_market_table(
         require_rows=True,
         allow_schema_change=allow_schema_change,
     )
-    stored = store.read(table)
-    return MarketRefresh(stored, rows, missing_symbols(watchlist, stored))
+    return _refreshed(store, table, rows, watchlist)
 
 
 def refresh_market_from_fetcher(
@@ -154,8 +162,7 @@ def refresh_market_from_fetcher(
     rows = store.replace(
         table, _as_market_rows(fetched), require_rows=True, allow_schema_change=allow_schema_change
     )
-    stored = store.read(table)
-    return MarketRefresh(stored, rows, missing_symbols(watchlist, stored))
+    return _refreshed(store, table, rows, watchlist)
 
 
 # -- incremental upsert ------------------------------------------------------------------------
@@ -438,6 +445,72 @@ FROM c
 """.format(bars=MARKET_BARS_SQL)
 
 
+def market_breadth(bars: DataFrame, watchlist: DataFrame) -> DataFrame:
+    """Per exchange and day, how many watched symbols rose, fell or stayed since their last close.
+
+    A symbol's first bar counts as a symbol only. A symbol on two exchanges counts on both.
+    """
+    entries = watchlist.select("exchange", normalise_symbol(F.col("ticker")).alias("Ticker")).distinct()
+    watched = bars.join(entries, "Ticker", "left_semi")
+    closes = ticker_daily_returns(watched).withColumn("Date", iso_date_text("Date"))
+    change = F.col("Close") - F.col("prev_close")
+    return (
+        closes.join(entries, "Ticker")
+        .groupBy("exchange", "Date")
+        .agg(
+            F.count("*").alias("n_symbols"),
+            F.count_if(change > 0).alias("advancing"),
+            F.count_if(change < 0).alias("declining"),
+            F.count_if(change == 0).alias("unchanged"),
+        )
+    )
+
+
+MARKET_BREADTH_SQL = """
+WITH c AS ({returns}), w AS (SELECT DISTINCT exchange, upper(trim(ticker)) AS symbol FROM watchlist)
+SELECT exchange, strftime(c.Date, '%Y-%m-%d') AS Date, count(*) AS n_symbols,
+       count(*) FILTER (WHERE Close > prev_close) AS advancing,
+       count(*) FILTER (WHERE Close < prev_close) AS declining,
+       count(*) FILTER (WHERE Close = prev_close) AS unchanged
+FROM c JOIN w ON c.Ticker = w.symbol GROUP BY exchange, c.Date
+""".format(returns=TICKER_DAILY_RETURNS_SQL)
+
+
+def ticker_risk(bars: DataFrame) -> DataFrame:
+    """Per symbol, the spread of its daily returns and its greatest fall from an earlier peak.
+
+    Closes of zero or less are provider glitches and are left out. ``volatility`` is the sample
+    standard deviation, null with fewer than two returns; ``max_drawdown`` is never positive.
+    """
+    days = Window.partitionBy("Ticker").orderBy("Date")
+    peak = F.max("Close").over(days.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    return (
+        bars.where(F.col("Close") > 0)
+        .select(
+            "Ticker",
+            (F.col("Close") / F.lag("Close").over(days) - 1).alias("change"),
+            (F.col("Close") / peak - 1).alias("fall"),
+        )
+        .groupBy("Ticker")
+        .agg(
+            F.count("*").alias("n_days"),
+            F.stddev_samp("change").alias("volatility"),
+            F.min("fall").alias("max_drawdown"),
+        )
+    )
+
+
+TICKER_RISK_SQL = """
+WITH b AS (SELECT * FROM ({refresh}) WHERE Close > 0),
+d AS (
+  SELECT Ticker, Close / lag(Close) OVER w - 1 AS change, Close / max(Close) OVER w - 1 AS fall
+  FROM b WINDOW w AS (PARTITION BY Ticker ORDER BY Date)
+)
+SELECT Ticker, count(*) AS n_days, stddev_samp(change) AS volatility, min(fall) AS max_drawdown
+FROM d GROUP BY Ticker
+""".format(refresh=MARKET_REFRESH_SQL)
+
+
 MARKET_ROW_COUNT_SQL = """
 SELECT CAST(count(*) AS BIGINT) AS row_count FROM ({refresh})
 """.format(refresh=MARKET_REFRESH_SQL)

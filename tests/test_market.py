@@ -165,3 +165,47 @@ def test_periods_do_not_depend_on_the_time_zone_of_python(spark, data_root, scra
     finally:
         monkeypatch.undo()
         time.tzset()
+
+
+def _closes(spark, rows):
+    return spark.createDataFrame(rows, "Date string, Close double, Ticker string")
+
+
+def test_breadth_compares_each_close_with_the_last_one(spark):
+    # Invented bars: A has no close on day 3, B is entered twice, C is not watched.
+    bars = _closes(
+        spark,
+        [
+            ("2025-01-02", 5.0, "A"), ("2025-01-03", None, "A"), ("2025-01-06", 6.0, "A"),
+            ("2025-01-03", 2.0, "B"), ("2025-01-06", 2.0, "B"), ("2025-01-06", 9.0, "C"),
+        ],
+    )
+    watchlist = spark.createDataFrame([("X", "a "), ("X", "B"), ("X", " b"), ("Y", "B")], "exchange string, ticker string")
+    assert _sorted(market.market_breadth(bars, watchlist)) == [
+        ("X", "2025-01-02", 1, 0, 0, 0),
+        ("X", "2025-01-03", 1, 0, 0, 0),
+        ("X", "2025-01-06", 2, 1, 0, 1),
+        ("Y", "2025-01-03", 1, 0, 0, 0),
+        ("Y", "2025-01-06", 1, 0, 0, 1),
+    ]
+
+
+def test_risk_skips_glitched_closes(spark):
+    # Invented bars: returns of A are +1, -0.5 and +0.5 around a glitched zero.
+    bars = _closes(
+        spark,
+        [(f"2025-01-0{d}", c, "A") for d, c in [(1, 10.0), (2, 20.0), (3, 0.0), (4, 10.0), (5, 15.0)]]
+        + [("2025-01-01", 3.0, "B")],
+    )
+    a, b = market.ticker_risk(bars).orderBy("Ticker").collect()
+    assert (a.n_days, a.max_drawdown) == (4, -0.5)
+    assert a.volatility == pytest.approx((7 / 12) ** 0.5)
+    assert tuple(b) == ("B", 1, None, 0.0)
+
+
+def test_refresh_stores_the_symbols_without_data(spark, sf001, scratch_dir):
+    watchlist, feed = (spark.read.parquet(f"{sf001}/{t}.parquet") for t in ("watchlist", "quote_feed"))
+    store = TableStore(spark, root=scratch_dir, database="missing_a")
+    market.refresh_market_table(store, watchlist, feed, AS_OF)
+    expected = _sorted(market.missing_symbols(watchlist, market.ytd_bars(watchlist, feed, AS_OF)))
+    assert expected and _sorted(store.read("global_market_data_missing")) == expected

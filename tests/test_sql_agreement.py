@@ -46,6 +46,10 @@ CASES = [
     (jobs.dashboard_refresh, DASHBOARD_REFRESH_SQL, False),
     (jobs.school_month_trend, reports.SCHOOL_MONTH_TREND_SQL, False),
     (jobs.ticker_daily_returns, market.TICKER_DAILY_RETURNS_SQL, False),
+    (jobs.market_breadth, market.MARKET_BREADTH_SQL, False),
+    (jobs.ticker_risk, market.TICKER_RISK_SQL, False),
+    (jobs.student_history, students.STUDENT_HISTORY_SQL, False),
+    (jobs.students_cleaned, students.STUDENTS_CLEANED_SQL, False),
     (jobs.table_scan, reports.STUDENT_TABLE_SQL, False),
     (jobs.sql_scan_all, reports.STUDENT_TABLE_SQL, False),
     (jobs.score_columns, reports.SCORE_COLUMNS_SQL, False),
