@@ -277,6 +277,12 @@ def upload_file_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return uploads.upload_file_summary(_uploads(spark, tables_dir))
 
 
+def upload_load_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per numbered upload: valid lines, and those that reached the student table."""
+    numbered = read_table(spark, tables_dir, "numbered_uploads")
+    return uploads.upload_load_reconciliation(numbered, _students(spark, tables_dir))
+
+
 def duplicate_uploads(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Uploads that repeat an earlier upload exactly, so reloads can skip them."""
     return uploads.duplicate_uploads(_uploads(spark, tables_dir))
@@ -366,6 +372,12 @@ def market_breadth(spark: SparkSession, tables_dir: str) -> DataFrame:
     return market.market_breadth(bars, _watchlist(spark, tables_dir))
 
 
+def adjusted_close_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bars whose adjusted close contradicts the dividends, to follow up unreported ones."""
+    bars = market.market_bars(_feed(spark, tables_dir))
+    return market.adjusted_close_check(bars, read_table(spark, tables_dir, "dividends"))
+
+
 def ticker_risk(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each watched symbol's year-to-date volatility and greatest fall."""
     return market.ticker_risk(ytd_market_bars(spark, tables_dir))

@@ -511,6 +511,47 @@ FROM d GROUP BY Ticker
 """.format(refresh=MARKET_REFRESH_SQL)
 
 
+def adjusted_close_check(bars: DataFrame, dividends: DataFrame, tolerance: float = 0.001) -> DataFrame:
+    """Bars whose adjusted close differs from what the symbol's later dividends imply.
+
+    A dividend lowers all closes before its ex-date by its share of the last close above zero. Bars and
+    dividends are put in one order per symbol, so both lookups are running values after one shuffle.
+    """
+    paid = dividends.distinct().where((F.col("amount") > 0) & ~F.isnan("amount"))
+    paid = paid.select(F.col("ticker").alias("Ticker"), iso_date_text("ex_date").alias("Date"), "amount")
+    events = bars.select("Ticker", "Date", "Close", "Adj_Close").unionByName(paid, allowMissingColumns=True)
+    is_bar = F.col("amount").isNull()
+    symbol = Window.partitionBy("Ticker")
+    before = symbol.orderBy("Date", is_bar).rowsBetween(Window.unboundedPreceding, -1)
+    after = symbol.orderBy(F.desc("Date"), is_bar.desc()).rowsBetween(Window.unboundedPreceding, -1)
+    base = F.last(F.when(F.col("Close") > 0, F.col("Close")), ignorenulls=True).over(before)
+    expected = F.col("Close") * F.coalesce(F.product("factor").over(after), F.lit(1.0))
+    off = F.abs(F.col("Adj_Close") - F.col("expected_adj_close"))
+    return (
+        events.withColumn("factor", 1 - F.col("amount") / base)
+        .withColumn("expected_adj_close", expected)
+        .where(is_bar & (off > tolerance * F.abs("expected_adj_close")))
+        .select("Ticker", "Date", "Close", "Adj_Close", "expected_adj_close")
+    )
+
+
+ADJUSTED_CLOSE_CHECK_SQL = """
+WITH b AS ({bars}),
+d AS (SELECT DISTINCT * FROM dividends WHERE amount > 0 AND NOT isnan(amount)),
+based AS (
+  SELECT d.ticker, d.ex_date, d.amount, arg_max(b.Close, b.Date) AS base
+  FROM d JOIN b ON b.Ticker = d.ticker AND CAST(b.Date AS DATE) < d.ex_date AND b.Close > 0
+  GROUP BY ALL
+), expected AS (
+  SELECT b.Ticker, b.Date, b.Close, b.Adj_Close,
+         b.Close * coalesce(product(1 - amount / base), 1) AS expected_adj_close
+  FROM b LEFT JOIN based ON based.ticker = b.Ticker AND based.ex_date > CAST(b.Date AS DATE)
+  GROUP BY b.Ticker, b.Date, b.Close, b.Adj_Close
+)
+SELECT * FROM expected WHERE abs(Adj_Close - expected_adj_close) > 0.001 * abs(expected_adj_close)
+""".format(bars=MARKET_BARS_SQL)
+
+
 MARKET_ROW_COUNT_SQL = """
 SELECT CAST(count(*) AS BIGINT) AS row_count FROM ({refresh})
 """.format(refresh=MARKET_REFRESH_SQL)

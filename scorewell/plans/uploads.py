@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from scorewell.operators.validation import (
+    SCORE_FILE_COLUMNS,
     check_lines,
     failure_reason,
     split_fields,
@@ -183,3 +184,25 @@ SELECT u.file_id, u.file_name, u.school_code, u.uploaded_at,
 FROM score_uploads u LEFT JOIN failures f ON u.file_id = f.file_id
 GROUP BY u.file_id, u.file_name, u.school_code, u.uploaded_at
 """.format(validation=UPLOAD_VALIDATION_SQL)
+
+
+def upload_load_reconciliation(uploads: DataFrame, students: DataFrame) -> DataFrame:
+    """Per upload, its valid lines and how many of them reached the stored student table.
+
+    A line has reached the table if a stored row has its ``student_id``, categories and scores. Stored
+    rows are made distinct first, so a line counts once however many loads hold it.
+    """
+    names = [name for name in SCORE_FILE_COLUMNS if name != "race/ethnicity"]
+    is_data = F.coalesce((F.col("line_no") > 1) & (F.col("line") != ""), F.lit(False))
+    lines = split_fields(uploads).withColumn("valid", is_data & failure_reason(F.col("fields")).isNull())
+    values = []
+    for name in names:
+        field = F.when(F.col("valid"), F.get("fields", F.lit(SCORE_FILE_COLUMNS.index(name))))
+        values.append((field.try_cast("int") if name.endswith("_score") else field).alias(name))
+    stored = students.select("student_id", *names).distinct().withColumn("loaded", F.lit(True))
+    return (
+        lines.select("file_id", "student_id", "valid", *values)
+        .join(stored, ["student_id", *names], "left")
+        .groupBy("file_id")
+        .agg(F.count_if("valid").alias("valid_lines"), F.count_if("loaded").alias("loaded_lines"))
+    )

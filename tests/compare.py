@@ -8,7 +8,7 @@ import os
 
 import duckdb
 
-TABLES = ["student_scores", "score_uploads", "parent_regions", "watchlist", "quote_feed"]
+TABLES = ["student_scores", "score_uploads", "parent_regions", "watchlist", "quote_feed", "dividends"]
 
 
 def duckdb_rows(tables_dir: str, sql: str) -> tuple[list[str], list[tuple]]:

@@ -209,3 +209,15 @@ def test_refresh_stores_the_symbols_without_data(spark, sf001, scratch_dir):
     market.refresh_market_table(store, watchlist, feed, AS_OF)
     expected = _sorted(market.missing_symbols(watchlist, market.ytd_bars(watchlist, feed, AS_OF)))
     assert expected and _sorted(store.read("global_market_data_missing")) == expected
+
+
+def test_adjusted_closes_follow_the_dividends(spark):
+    # Invented bars around one dividend of 1 on a close of 10 (factor 0.9), reported twice.
+    rows = [
+        ("2025-01-01", 20.0, 18.0, "A"), ("2025-01-02", 10.0, 10.0, "A"), ("2025-01-03", 0.0, 0.0, "A"),
+        ("2025-01-06", 9.0, 9.0, "A"), ("2025-01-07", 9.0, 8.0, "A"), ("2025-01-07", None, 8.0, "B"),
+    ]
+    bars = spark.createDataFrame(rows, "Date string, Close double, Adj_Close double, Ticker string")
+    paid = [("A", _dt.date(2025, 1, 6), 1.0)] * 2 + [("A", _dt.date(2025, 1, 7), float("nan")), ("A", _dt.date(2024, 1, 1), 1.0)]
+    found = market.adjusted_close_check(bars, spark.createDataFrame(paid, "ticker string, ex_date date, amount double"))
+    assert _sorted(found) == [("A", "2025-01-02", 10.0, 10.0, 9.0), ("A", "2025-01-07", 9.0, 8.0, 9.0)]

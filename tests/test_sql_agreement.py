@@ -47,6 +47,7 @@ CASES = [
     (jobs.school_month_trend, reports.SCHOOL_MONTH_TREND_SQL, False),
     (jobs.ticker_daily_returns, market.TICKER_DAILY_RETURNS_SQL, False),
     (jobs.market_breadth, market.MARKET_BREADTH_SQL, False),
+    (jobs.adjusted_close_check, market.ADJUSTED_CLOSE_CHECK_SQL, False),
     (jobs.ticker_risk, market.TICKER_RISK_SQL, False),
     (jobs.student_history, students.STUDENT_HISTORY_SQL, False),
     (jobs.students_cleaned, students.STUDENTS_CLEANED_SQL, False),

@@ -18,6 +18,7 @@ from scorewell.plans.uploads import (
     upload_failures,
     upload_file_summary,
     validate_uploads,
+    upload_load_reconciliation,
 )
 from scorewell.sources.catalog import TableStore
 
@@ -164,3 +165,20 @@ def test_validate_uploads_writes_both_tables(spark, sf001, scratch_dir):
     scores = store.read("uploaded_scores")
     assert dict(scores.dtypes)["math_score"] == "int"
     assert scores.where(~F.col("math_score").between(0, 100)).count() == 0
+
+
+def test_reconciliation_counts_each_valid_line_once(spark):
+    # Invented upload lines and stored rows; the stored row of student 1 was loaded twice.
+    good = "male,group A,high school,standard,none,"
+    lines = [
+        (1, 1, None, "header"), (1, 2, 1, good + '50,"60",070'), (1, 3, 1, good + "50,60,70\r"), (1, 4, 1, good + "51,60,70"),
+        (1, 5, None, good + "50,60,70"), (1, 6, 1, good + "50,60,"), (1, 7, 1, ""), (2, 1, None, "header"),
+    ]
+    numbered = spark.createDataFrame(lines, "file_id long, line_no int, student_id long, line string")
+    stored = spark.createDataFrame(
+        [(1, "male", "high school", "standard", "none", 50, 60, 70, day) for day in (1, 2)],
+        "student_id long, gender string, parental_level_of_education string, lunch string, "
+        "test_preparation_course string, math_score int, reading_score int, writing_score int, day int",
+    )
+    found = upload_load_reconciliation(numbered, stored)
+    assert sorted(tuple(r) for r in found.collect()) == [(1, 4, 2), (2, 0, 0)]
