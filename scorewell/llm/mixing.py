@@ -15,8 +15,11 @@ from __future__ import annotations
 import heapq
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, Window
+import numpy as np
+import pandas as pd
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
+from pyspark.sql.functions import pandas_udf
 
 #: Size of a block in characters.
 BLOCK_CHARS = 100_000
@@ -24,6 +27,8 @@ BLOCK_CHARS = 100_000
 PERIOD = 1000
 #: Rows of a source that are put in order together.
 GROUP_ROWS = 500
+#: Characters of an output partition that holds a stretch of the mix.
+PART_CHARS = 64_000_000
 
 
 def schedule(shares: Mapping[str, int]) -> list[tuple[str, int]]:
@@ -51,6 +56,71 @@ def tempered_shares(sizes: Mapping[str, int], exponent: float = 0.5, period: int
     return {name: max(1, round(period * weight / total)) for name, weight in weights.items()}
 
 
+def _keyed(docs: DataFrame, id_col: str, text_col: str, source_col: str) -> DataFrame:
+    """``docs`` with each row's source, its size, and the key that orders the rows of a source."""
+    return docs.withColumns(
+        {
+            "_source": F.coalesce(F.col(source_col).cast("string"), F.lit("\0")),
+            "_size": F.coalesce(F.length(text_col), F.lit(0)).cast("long"),
+            "_key": F.xxhash64(id_col, F.length(text_col)),
+        }
+    )
+
+
+def _totals(keyed: DataFrame) -> list[Row]:
+    return keyed.groupBy("_source").agg(F.sum("_size").alias("size"), F.count("*").alias("rows")).collect()
+
+
+def _whole_shares(totals: list[Row], shares: Mapping[str, int] | None) -> dict[str, int]:
+    sizes = {row["_source"]: row["size"] for row in totals}
+    if shares is None:
+        shares = tempered_shares(sizes)
+    return {source: max(1, int(shares.get(source, 1))) for source in sizes}
+
+
+def _size_before(*keys: str, order: list[str | Column], size: str) -> Column:
+    rows = Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    return F.coalesce(F.sum(size).over(rows), F.lit(0))
+
+
+def _with_starts(keyed: DataFrame, totals: list[Row], id_col: str) -> DataFrame:
+    """Add mix_start, the characters that come before a row in its source.
+
+    Rows are summed up within ranges of keys first, so that no task orders a whole source.
+    """
+    bits = max(1, (sum(row["rows"] for row in totals) // GROUP_ROWS).bit_length())
+    grouped = keyed.withColumn("_group", F.shiftright("_key", 64 - bits))
+    starts = (
+        grouped.groupBy("_source", "_group")
+        .agg(F.sum("_size").alias("_total"))
+        .select("_source", "_group", _size_before("_source", order=["_group"], size="_total").alias("_before"))
+    )
+    inside = _size_before("_source", "_group", order=["_key", id_col], size="_size")
+    return (
+        grouped.withColumn("_inside", inside)
+        .join(starts, ["_source", "_group"])
+        .withColumn("mix_start", F.col("_before") + F.col("_inside"))
+    )
+
+
+def _with_slots(started: DataFrame, shares: Mapping[str, int], block_chars: int) -> DataFrame:
+    """Add mix_block and mix_slot, which follow from a row's source and mix_start."""
+    table = started.sparkSession.createDataFrame(
+        [(source, block, slot) for slot, (source, block) in enumerate(schedule(shares))],
+        "_source string, _turn long, _slot long",
+    )
+    share = F.create_map(*(F.lit(x) for pair in shares.items() for x in pair))
+    return (
+        started.withColumn("mix_block", F.floor(F.col("mix_start") / block_chars))
+        .withColumn("_share", share[F.col("_source")])
+        .withColumn("_turn", F.col("mix_block") % F.col("_share"))
+        .join(F.broadcast(table), ["_source", "_turn"])
+        .withColumn(
+            "mix_slot", F.floor(F.col("mix_block") / F.col("_share")) * sum(shares.values()) + F.col("_slot")
+        )
+    )
+
+
 def mix_sources(
     docs: DataFrame,
     shares: Mapping[str, int] | None = None,
@@ -69,52 +139,65 @@ def mix_sources(
     table gives an empty result. Columns of the same names are replaced.
     """
     docs = docs.drop("mix_block", "mix_slot", "mix_start")
-    size = F.coalesce(F.length(text_col), F.lit(0)).cast("long")
-    name = F.coalesce(F.col(source_col).cast("string"), F.lit("\0"))
-    totals = docs.groupBy(name.alias("s")).agg(F.sum(size).alias("n"), F.count("*").alias("rows")).collect()
+    keyed = _keyed(docs, id_col, text_col, source_col)
+    totals = _totals(keyed)
     if not totals:
         none = F.lit(None).cast("long")
         return docs.select("*", none.alias("mix_block"), none.alias("mix_slot"), none.alias("mix_start"))
-    sizes = {row["s"]: row["n"] for row in totals}
-    if shares is None:
-        shares = tempered_shares(sizes)
-    shares = {source: max(1, int(shares.get(source, 1))) for source in sizes}
-    period = sum(shares.values())
-    table = docs.sparkSession.createDataFrame(
-        [(source, block, slot) for slot, (source, block) in enumerate(schedule(shares))],
-        "_source string, _turn long, _slot long",
-    )
+    placed = _with_slots(_with_starts(keyed, totals, id_col), _whole_shares(totals, shares), block_chars)
+    return placed.select(*docs.columns, "mix_block", "mix_slot", "mix_start")
 
-    groups = max(1, sum(row["rows"] for row in totals) // GROUP_ROWS)
-    placed = docs.withColumns(
-        {
-            "_source": name,
-            "_size": size,
-            "_group": F.pmod(F.xxhash64(id_col, F.length(text_col)), F.lit(groups)),
-        }
+
+def in_mixed_order(
+    docs: DataFrame,
+    shares: Mapping[str, int] | None = None,
+    id_col: str = "doc_id",
+    text_col: str = "text",
+    source_col: str = "source",
+    block_chars: int = BLOCK_CHARS,
+    part_chars: int = PART_CHARS,
+) -> DataFrame:
+    """The rows of ``docs``, sorted into the target mix; written out, the files hold it in order.
+
+    The mix is worked out on keys and sizes alone and cut into stretches of about ``part_chars``. Per
+    source, a stretch is a range of keys, so each text goes straight to its stretch and moves only once.
+    The collected table of ranges has a row per source and stretch. Odd rows are treated as in mix_sources.
+    """
+    keyed = _keyed(docs, id_col, text_col, source_col)
+    totals = _totals(keyed)
+    if not totals:
+        return docs
+    shares = _whole_shares(totals, shares)
+    parts = 1 + sum(row["size"] for row in totals) // part_chars
+    narrow = _with_starts(keyed.select("_source", "_size", "_key", id_col), totals, id_col)
+    ranges = (
+        _with_slots(narrow, shares, block_chars)
+        .groupBy("_source", "_key")
+        .agg(F.min("mix_slot").alias("mix_slot"), F.min("mix_start").alias("mix_start"))
+        .repartitionByRange(parts, "mix_slot")
+        .groupBy("_source", F.spark_partition_id().alias("_part"))
+        .agg(F.min("_key").alias("_first"), F.min("mix_start").alias("_before"))
+        .orderBy("_source", "_part")
+        .toPandas()
     )
-    before = Window.partitionBy("_source").orderBy("_group").rowsBetween(Window.unboundedPreceding, -1)
-    starts = (
-        placed.groupBy("_source", "_group")
-        .agg(F.sum("_size").alias("_total"))
-        .select("_source", "_group", F.coalesce(F.sum("_total").over(before), F.lit(0)).alias("_before"))
+    firsts = {source: (own["_first"].to_numpy(), own["_part"].to_numpy()) for source, own in ranges.groupby("_source")}
+
+    @pandas_udf("int")
+    def part_of(sources: pd.Series, keys: pd.Series) -> pd.Series:
+        found = np.zeros(len(keys), np.int32)
+        for source, rows in sources.groupby(sources).indices.items():
+            first, part = firsts[source]
+            found[rows] = part[np.searchsorted(first, keys.to_numpy()[rows], side="right") - 1]
+        return pd.Series(found)
+
+    before = docs.sparkSession.createDataFrame(
+        ranges[["_source", "_part", "_before"]], "_source string, _part int, _before long"
     )
-    within = Window.partitionBy("_source", "_group").orderBy(F.xxhash64(id_col), id_col)
-    within = within.rowsBetween(Window.unboundedPreceding, -1)
-    share = F.create_map(*(F.lit(x) for pair in shares.items() for x in pair))
-    return (
-        placed.withColumn("_inside", F.coalesce(F.sum("_size").over(within), F.lit(0)))
-        .join(starts, ["_source", "_group"])
+    started = (
+        keyed.withColumn("_part", part_of("_source", "_key"))
+        .repartitionByRange(parts, "_part")
+        .withColumn("_inside", _size_before("_part", "_source", order=["_key", id_col], size="_size"))
+        .join(F.broadcast(before), ["_source", "_part"])
         .withColumn("mix_start", F.col("_before") + F.col("_inside"))
-        .withColumn("mix_block", F.floor(F.col("mix_start") / block_chars))
-        .withColumn("_share", share[F.col("_source")])
-        .withColumn("_turn", F.col("mix_block") % F.col("_share"))
-        .join(F.broadcast(table), ["_source", "_turn"])
-        .withColumn("mix_slot", F.floor(F.col("mix_block") / F.col("_share")) * period + F.col("_slot"))
-        .select(*docs.columns, "mix_block", "mix_slot", "mix_start")
     )
-
-
-def in_mixed_order(docs: DataFrame, shares: Mapping[str, int] | None = None, **columns: str) -> DataFrame:
-    """The rows of ``docs``, sorted into the target mix; written out, the files hold it in order."""
-    return mix_sources(docs, shares, **columns).orderBy("mix_slot", "mix_start").select(docs.columns)
+    return _with_slots(started, shares, block_chars).sortWithinPartitions("mix_slot", "mix_start").select(docs.columns)

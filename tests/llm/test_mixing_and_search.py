@@ -34,6 +34,24 @@ def test_mix_follows_the_shares(documents):
     in_order = in_mixed_order(documents(texts, sources=sources), shares)
     assert in_order.columns == documents([]).columns and in_order.count() == 450
     assert mix_sources(documents([])).count() == 0
+    assert in_mixed_order(documents([])).count() == 0
+
+
+@pytest.mark.parametrize("part_chars", [50, 700, 1 << 30])
+def test_mixed_order_is_that_of_the_places(documents, part_chars):
+    chance = random.Random(2)
+    texts = ["x" * chance.randrange(30) for _ in range(400)] + [None, ""]
+    sources = [chance.choice(["big", "big", "big", "small", None]) for _ in texts]
+    docs = documents(texts, sources=sources)
+    places = {r.doc_id: (r.mix_slot, r.mix_start) for r in mix_sources(docs, block_chars=40).collect()}
+    rows = in_mixed_order(docs, block_chars=40, part_chars=part_chars).collect()
+    assert sorted(r.doc_id for r in rows) == list(range(402))
+    assert [places[r.doc_id] for r in rows] == sorted(places.values())
+
+
+def test_mixed_order_moves_texts_once(documents):
+    plan = in_mixed_order(documents(["a b", "c"]), part_chars=1)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("rangepartitioning(") == 1 and "hashpartitioning(" not in plan
 
 
 def brute_force_nearest(rows, k):
