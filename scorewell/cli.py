@@ -1,8 +1,9 @@
-"""Command-line runner: ``python -m scorewell JOB TABLES_DIR [--output PATH] [--show N]``.
+"""Command-line runner: ``python -m scorewell JOB TABLES_DIR [--state DIR] [--output PATH] [--show N]``.
 
 Runs one job from ``scorewell.plans.jobs`` on the session that ``spark-submit`` (or a local
 ``SparkSession.builder``) provides. With ``--output`` the result is written as Parquet to a path
-that must not exist yet; otherwise the first rows are printed.
+that must not exist yet; otherwise the first rows are printed. Jobs that take a ``state_dir``
+continue where the last run with the same ``--state`` folder stopped.
 """
 
 from __future__ import annotations
@@ -30,13 +31,17 @@ def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="scorewell", description=__doc__)
     parser.add_argument("job", choices=sorted(registry))
     parser.add_argument("tables_dir", help="folder holding <table>.parquet inputs")
+    parser.add_argument("--state", help="folder that keeps a job's state between runs")
     parser.add_argument("--output", help="write the result here as Parquet (must not exist)")
     parser.add_argument("--show", type=int, default=20, help="rows to print without --output")
     args = parser.parse_args(argv)
+    if args.state and "state_dir" not in inspect.signature(registry[args.job]).parameters:
+        parser.error(f"{args.job} keeps no state")
 
     spark = SparkSession.builder.appName(f"scorewell-{args.job}").getOrCreate()
     unsuitable_settings(spark)
-    result = registry[args.job](spark, args.tables_dir)
+    options = {"state_dir": args.state} if args.state else {}
+    result = registry[args.job](spark, args.tables_dir, **options)
     if args.output:
         result.write.mode("errorifexists").parquet(args.output)
     else:

@@ -27,12 +27,14 @@ def merge_latest(current: DataFrame, batch: DataFrame, keys: list[str], order_co
 
     ``current`` holds each key once. Its rows meet the batch's latest rows in one full outer join, which
     reads either side once, and the later row of each key stays. Applying the same batch twice gives
-    the same table, because equal ``order_col`` values mean equal rows. Null keys match each other.
+    the same table, because equal ``order_col`` values mean equal rows. Null keys match each other, and a null
+    ``order_col`` comes before any other.
     """
     latest = latest_per_key(batch, keys, order_col)
     old = current.select(F.struct(*current.columns).alias("_old"))
     new = latest.select(F.struct(*current.columns).alias("_new"))
     same_key = reduce(and_, (F.col(f"_old.{k}").eqNullSafe(F.col(f"_new.{k}")) for k in keys))
-    is_later = F.col("_old").isNull() | (F.col(f"_new.{order_col}") > F.col(f"_old.{order_col}"))
+    was, now = F.col(f"_old.{order_col}"), F.col(f"_new.{order_col}")
+    is_later = F.col("_old").isNull() | (now > was) | (was.isNull() & now.isNotNull())
     merged = old.join(new, same_key, "full_outer")
     return merged.select(F.when(is_later, F.col("_new")).otherwise(F.col("_old")).alias("_row")).select("_row.*")

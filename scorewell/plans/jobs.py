@@ -383,9 +383,13 @@ def ticker_risk(spark: SparkSession, tables_dir: str) -> DataFrame:
     return market.ticker_risk(ytd_market_bars(spark, tables_dir))
 
 
-def market_incremental_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Bring a new long market table up to date with every fetch in the feed."""
-    store = TableStore(spark, root=fresh_folder(spark, "market_incremental"))
+def market_incremental_refresh(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> DataFrame:
+    """Bring the long market table up to date with every fetch in the feed.
+
+    ``state_dir`` keeps the table and how far it has come: a later run with the same folder applies
+    only newer fetches. Without it the table is new.
+    """
+    store = TableStore(spark, root=state_dir or fresh_folder(spark, "market_incremental"))
     table = market.IncrementalMarketTable(store)
     table.apply_feed(_feed(spark, tables_dir))
     return table.read()
@@ -394,9 +398,12 @@ def market_incremental_refresh(spark: SparkSession, tables_dir: str) -> DataFram
 # -- streaming ---------------------------------------------------------------------------------
 
 
-def streaming_feed_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Consume the landed feed as a stream and upsert it into the long market table."""
-    run = fresh_folder(spark, "feed_stream")
+def streaming_feed_upsert(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> DataFrame:
+    """Consume the landed feed as a stream and upsert it into the long market table.
+
+    A later run with the same ``state_dir`` reads only files that landed since.
+    """
+    run = state_dir or fresh_folder(spark, "feed_stream")
     table = market.IncrementalMarketTable(TableStore(spark, root=f"{run}/tables"))
     feed = _feed(spark, tables_dir)
     stream = read_stream(spark, f"{tables_dir.rstrip('/')}/quote_feed.parquet", feed)
@@ -404,9 +411,12 @@ def streaming_feed_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     return table.read()
 
 
-def streaming_category_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Keep running per-level counts over the student load stream; return the final counts."""
-    run = fresh_folder(spark, "category_stream")
+def streaming_category_counts(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> DataFrame:
+    """Keep running per-level counts over the student load stream; return the final counts.
+
+    A later run with the same ``state_dir`` adds only files that landed since.
+    """
+    run = state_dir or fresh_folder(spark, "category_stream")
     store = TableStore(spark, root=f"{run}/tables")
     source = _students(spark, tables_dir)
     stream = read_stream(spark, f"{tables_dir.rstrip('/')}/student_scores.parquet", source)
