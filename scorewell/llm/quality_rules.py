@@ -28,8 +28,8 @@ LEAST_RATIO = -0.04
 #: Occurrences, in trusted texts as in the corpus, that each n-gram is taken to have had before any was
 #: counted, so that rare ones say little.
 PRIOR = 10
-#: Trusted texts that are counted, the first in the order of a hash of their ids. The corpus is counted whole.
-TRUSTED_ROWS = 50_000
+#: Bits, by a hash of ids, in which texts that may be trusted are looked up before their ids are compared.
+MARK_BITS = 1 << 26
 #: Parts in which the n-gram counts are summed.
 _SLICES = 64
 
@@ -98,6 +98,38 @@ def _log_ratios(texts: DataFrame) -> np.ndarray:
     return np.log((trusted + PRIOR) / (expected + PRIOR)).astype(np.float32)
 
 
+def _with_trust(texts: DataFrame, trusted: DataFrame) -> DataFrame:
+    """(text, trusted) for every row of ``texts`` (_id, text).
+
+    Only texts whose bit is set are joined with the trusted ids, so the others need not move. With very
+    many trusted ids more bits are set and more texts move; the result stays the same.
+    """
+    bit = F.pmod(F.xxhash64("_id"), F.lit(MARK_BITS))
+    buckets = (
+        trusted.groupBy(F.bitmap_bucket_number(bit + 1).alias("bucket"))
+        .agg(F.bitmap_construct_agg(F.bitmap_bit_position(bit + 1)).alias("bits"))
+        .collect()
+    )
+    table = np.zeros(MARK_BITS // 8, np.uint8)
+    for bucket, bits in buckets:
+        table[(bucket - 1) * len(bits) : bucket * len(bits)] = np.frombuffer(bits, np.uint8)
+    shared = texts.sparkSession.sparkContext.broadcast(table)
+
+    @pandas_udf("boolean")
+    def may_be_trusted(bits: pd.Series) -> pd.Series:
+        numbers = bits.to_numpy()
+        return pd.Series((shared.value[numbers >> 3] >> (numbers & 7).astype(np.uint8) & 1).astype(bool))
+
+    marked = texts.withColumn("_maybe", F.col("_id").isNotNull() & may_be_trusted(bit))
+    ids = trusted.select("_id").distinct().withColumn("trusted", F.lit(True))
+    compared = marked.where("_maybe").join(ids, "_id", "left")
+    return (
+        marked.where("NOT _maybe")
+        .select("text", F.lit(False).alias("trusted"))
+        .union(compared.select("text", F.coalesce("trusted", F.lit(False)).alias("trusted")))
+    )
+
+
 def judge_quality(
     docs: DataFrame,
     trusted: DataFrame,
@@ -112,10 +144,9 @@ def judge_quality(
     and fail. Null or repeated ids are judged like others. An empty table gives an empty result.
     Columns of ``docs`` with the names of new ones are replaced.
     """
-    marks = trusted.select(F.col(id_col).alias("_id")).dropna().distinct()
-    marks = marks.orderBy(F.xxhash64("_id"), "_id").limit(TRUSTED_ROWS).withColumn("trusted", F.lit(True))
     texts = docs.select(F.col(id_col).alias("_id"), F.coalesce(text_col, F.lit("")).alias("text"))
-    texts = texts.join(F.broadcast(marks), "_id", "left").select("text", F.coalesce("trusted", F.lit(False)).alias("trusted"))
+    ids = trusted.select(F.col(id_col).try_cast(docs.schema[id_col].dataType).alias("_id")).dropna()
+    texts = _with_trust(texts, ids)
     shared = docs.sparkSession.sparkContext.broadcast(_log_ratios(texts))
 
     @pandas_udf(_MEASURES)

@@ -6,7 +6,9 @@ from collections import Counter
 
 import pytest
 
-from scorewell.llm import jobs
+from pyspark.sql import functions as F
+
+from scorewell.llm import jobs, quality_rules
 from scorewell.llm.quality_classifier import score_quality
 from scorewell.llm.quality_rules import judge_quality
 
@@ -51,6 +53,23 @@ def test_rules_keep_texts_like_the_trusted_ones(spark, data_root):
     assert sum(r.kept == bool(r.quality) for r in rows) >= 0.98 * len(rows)
 
 
+def test_every_trusted_text_counts(spark):
+    """With all texts trusted, no n-gram is likelier in trusted texts than in the corpus."""
+    words = F.concat_ws(" ", F.lit("w"), F.col("id") % 1000, F.col("id") % 7)
+    docs = spark.range(60_000).select(F.col("id").alias("doc_id"), words.alias("text"))
+    judged = judge_quality(docs, docs.select("doc_id"))
+    assert judged.where("likelihood_ratio <> 0").count() == 0
+
+
+def test_ratios_do_not_depend_on_the_lookup_of_trusted_texts(corpus, monkeypatch):
+    trusted = corpus.where("doc_id % 3 = 0").select("doc_id")
+    ratios = judge_quality(corpus, trusted).select("doc_id", "likelihood_ratio").collect()
+    assert any(ratio for _, ratio in ratios)
+    known = (F.col("_id") % 3 == 0).alias("trusted")
+    monkeypatch.setattr(quality_rules, "_with_trust", lambda texts, ids: texts.select("text", known))
+    assert sorted(judge_quality(corpus, trusted).select("doc_id", "likelihood_ratio").collect()) == sorted(ratios)
+
+
 def test_classifier_on_held_out_labels(spark, data_root):
     tables = f"{data_root}/sf0.01"
     labels = spark.read.parquet(f"{tables}/labels.parquet")
