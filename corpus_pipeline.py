@@ -15,7 +15,7 @@ from scorewell.llm.packing import pack_sequences
 from scorewell.llm.personal_data import mask_personal_data
 from scorewell.llm.quality_rules import judge_quality
 from scorewell.llm.simhash import keep_first_of_groups
-from scorewell.llm.tables import read_documents, written
+from scorewell.llm.tables import read_documents, with_places, written
 
 
 def keep_good_texts(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -39,8 +39,8 @@ def mix(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
 
 
 def pack(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """The place of every piece of a document in the training sequences."""
-    return pack_sequences(docs)
+    """The place of every piece of a document in the training sequences, which follow the order of the mix."""
+    return pack_sequences(with_places(docs), place_col="place")
 
 
 STAGES = [

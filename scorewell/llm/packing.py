@@ -4,8 +4,11 @@ Texts longer than a sequence are cut, others stay whole. The pieces are dealt to
 grouping genetic algorithm looks for a packing with few sequences: a child takes over the best-filled
 sequences of one parent whole, drops those of the other parent that hold a piece twice, and puts the
 pieces that lost their place where they fit best. Full sequences are final. The pieces of the others
-migrate to fewer islands, where they meet pieces from elsewhere, until one island is left or an epoch
-no longer helps.
+migrate to fewer islands, where they meet pieces from elsewhere, until one island is left or EPOCHS
+are over.
+
+Where the texts have an order, each island is a stretch of it and later islands join neighbouring
+stretches, so that the sequences, read by their numbers, keep to the order of the texts.
 """
 
 from __future__ import annotations
@@ -168,11 +171,15 @@ def _settling(capacity: int, epoch: int, last: bool) -> Callable[[tuple, pd.Data
         group = group.sort_values(["length", "ids_crc32", "id", "piece"], ignore_index=True)
         lengths = group["length"].to_numpy()
         packed = evolve(lengths.tolist(), capacity)
+        places, stretches = group["place"].to_numpy(), group["stretch"].to_numpy()
         sequence = np.full(len(group), -1, np.int64)
         offset = np.zeros(len(group), np.int64)
-        for number, (pieces, free) in enumerate(zip(packed.bins, packed.free)):
+        in_order = np.argsort([places[pieces].mean() for pieces in packed.bins], kind="stable")
+        for number, one in enumerate(in_order):
+            pieces, free = packed.bins[one], packed.free[one]
             if last or free <= FREE_WHEN_FULL:
-                sequence[pieces] = ((key[0] * EPOCHS + epoch) << 24) + number
+                stretch = np.sort(stretches[pieces])[len(pieces) // 2]
+                sequence[pieces] = ((stretch * EPOCHS + epoch) << 24) + number
                 offset[pieces] = np.cumsum(lengths[pieces]) - lengths[pieces]
         return group.drop(columns="island").assign(sequence_id=sequence, offset=offset)
 
@@ -186,6 +193,7 @@ def pack_sequences(
     end_id: int = 0,
     id_col: str = "doc_id",
     text_col: str = "text",
+    place_col: str | None = None,
 ) -> DataFrame:
     """One row per piece: ``id_col``, piece, start, length, ids_crc32, sequence_id, offset.
 
@@ -195,36 +203,50 @@ def pack_sequences(
     tokenizers library that every executor can open; by default byte_bpe_50k.json in the folder
     ``TOKENIZER_DIR``. Rows with null or repeated ids are packed like all others. An empty table gives
     an empty result.
+
+    ``place_col`` numbers the texts from 0 in an order that the sequences shall follow, by
+    sequence_id. Without it they come in no particular order.
     """
     path = tokenizer_path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     id_type = docs.schema[id_col].dataType.simpleString()
-    fields = f"id {id_type}, piece int, start long, length long, ids_crc32 long"
+    fields = f"id {id_type}, piece int, start long, length long, ids_crc32 long, place long"
 
     def tokenise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         tokens = _tokens(path)
         end = np.array([end_id], "<u4").tobytes()
         for batch in batches:
             rows = [
-                (name, *piece)
-                for name, text in zip(batch["id"], batch["text"])
+                (name, *piece, place)
+                for name, text, place in zip(batch["id"], batch["text"], batch["place"])
                 for piece in cut(tokens.encode(text) + end, capacity)
             ]
-            yield pd.DataFrame(rows, columns=["id", "piece", "start", "length", "ids_crc32"])
+            yield pd.DataFrame(rows, columns=["id", "piece", "start", "length", "ids_crc32", "place"])
 
-    texts = docs.select(F.col(id_col).alias("id"), F.coalesce(text_col, F.lit("")).alias("text"))
+    place = F.col(place_col) if place_col else F.lit(0)
+    texts = docs.select(
+        F.col(id_col).alias("id"), F.coalesce(text_col, F.lit("")).alias("text"), place.cast("long").alias("place")
+    )
     waiting = written(texts.mapInPandas(tokenise, fields), "pieces")
+    pieces, last_place = waiting.agg(F.count("*"), F.coalesce(F.max("place"), F.lit(0))).first()
+    stretches = max(1, pieces // ISLAND_PIECES)
+    if place_col:
+        stretch = F.expr(f"place * {stretches} div {last_place + 1}")
+    else:
+        stretch = F.pmod(F.xxhash64("id", "piece", "ids_crc32"), F.lit(stretches))
+    waiting = waiting.withColumn("stretch", stretch)
 
     final = []
     for epoch in range(EPOCHS):
-        islands = max(1, waiting.count() // ISLAND_PIECES)
+        islands = min(stretches, max(1, waiting.count() // ISLAND_PIECES))
         last = islands == 1 or epoch == EPOCHS - 1
 
-        island = F.pmod(F.xxhash64("id", "piece", "ids_crc32", F.lit(epoch)), F.lit(islands))
-        settled = waiting.withColumn("island", island).groupBy("island")
-        settled = settled.applyInPandas(_settling(capacity, epoch, last), f"{fields}, sequence_id long, offset long")
+        settled = waiting.withColumn("island", F.expr(f"stretch * {islands} div {stretches}")).groupBy("island")
+        settled = settled.applyInPandas(
+            _settling(capacity, epoch, last), f"{fields}, stretch long, sequence_id long, offset long"
+        )
         settled = written(settled, "packed")
         final.append(settled.where("sequence_id >= 0"))
         waiting = settled.where("sequence_id < 0").drop("sequence_id", "offset")
         if last:
             break
-    return reduce(DataFrame.union, final).withColumnRenamed("id", id_col)
+    return reduce(DataFrame.union, final).drop("place", "stretch").withColumnRenamed("id", id_col)

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+from itertools import accumulate
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from scorewell.storage import fresh_folder
 
@@ -21,3 +24,19 @@ def written(df: DataFrame, purpose: str) -> DataFrame:
     path = fresh_folder(spark, purpose)
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
+
+
+def with_places(stored: DataFrame, name: str = "place") -> DataFrame:
+    """Number the rows of a table read from Parquet files from 0, in the order in which they were written.
+
+    Spark reads files in any order, but their names and the rows in them keep the order of the table
+    that was written. The collected table has a row per file.
+    """
+    located = stored.select("*", F.col("_metadata.file_name").alias("_file"), F.col("_metadata.row_index").alias("_row"))
+    files = located.groupBy("_file").count().orderBy("_file").collect()
+    starts = accumulate((rows for _, rows in files), initial=0)
+    before = stored.sparkSession.createDataFrame(
+        [(file, start) for (file, _), start in zip(files, starts)], "_file string, _start long"
+    )
+    placed = located.join(F.broadcast(before), "_file").withColumn(name, F.col("_start") + F.col("_row"))
+    return placed.drop("_file", "_row", "_start")

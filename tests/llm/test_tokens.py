@@ -7,8 +7,10 @@ import zlib
 import numpy as np
 import pytest
 
+import corpus_pipeline
 from scorewell.llm import token_counts
 from scorewell.llm.packing import Packing, crossed, evolve, pack_sequences
+from scorewell.llm.tables import written
 from scorewell.llm.token_counts import TokenTransducer, count_tokens
 
 FOLDER = os.environ["TOKENIZER_DIR"]
@@ -98,3 +100,16 @@ def test_many_islands_lose_nothing(documents, monkeypatch):
     for row in rows:
         filled[row.sequence_id] = filled.get(row.sequence_id, 0) + row.length
     assert max(filled.values()) <= 2048 and len(filled) <= 1.1 * sum(filled.values()) / 2048 + 1
+
+
+def test_sequences_follow_the_order_of_the_mix(spark, documents, monkeypatch):
+    from scorewell.llm import packing
+
+    monkeypatch.setattr(packing, "ISLAND_PIECES", 40)
+    docs = documents(["word " * (i * 37 % 900) for i in range(400)])
+    for order in (docs.doc_id.asc(), docs.doc_id.desc()):
+        stored = written(docs.repartitionByRange(5, order).sortWithinPartitions(order), "mixed")
+        places = {row.doc_id: place for place, row in enumerate(docs.orderBy(order).collect())}
+        rows = corpus_pipeline.pack(spark, stored, "").orderBy("sequence_id").collect()
+        assert sorted(row.doc_id for row in rows) == list(range(400))
+        assert np.corrcoef(range(400), [places[row.doc_id] for row in rows])[0, 1] > 0.9
