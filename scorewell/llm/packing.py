@@ -3,9 +3,9 @@
 Texts longer than a sequence are cut, others stay whole. The pieces are dealt to islands, and on each a
 grouping genetic algorithm looks for a packing with few sequences: a child takes over the best-filled
 sequences of one parent whole, drops those of the other parent that hold a piece twice, and puts the
-pieces that lost their place where they fit best. Full sequences are final. The pieces of the others
-migrate to fewer islands, where they meet pieces from elsewhere, until one island is left or EPOCHS
-are over.
+pieces that lost their place where they fit best. Full sequences are final. The others migrate whole to
+fewer islands, where together they are one of the parents, until one island is left or an epoch no longer
+lowers the number of sequences.
 
 Where the texts have an order, each island is a stretch of it and later islands join neighbouring
 stretches, so that the sequences, read by their numbers, keep to the order of the texts.
@@ -17,6 +17,7 @@ import os
 import zlib
 from collections.abc import Callable, Iterator
 from functools import lru_cache, reduce
+from itertools import count
 
 import numpy as np
 import pandas as pd
@@ -31,8 +32,6 @@ PARENTS = 3
 CHILDREN = 6
 #: A sequence with at most so many free places is final.
 FREE_WHEN_FULL = 8
-#: Most migrations; each island then packs what it has.
-EPOCHS = 3
 #: Words whose tokens a worker remembers before it starts afresh.
 REMEMBERED = 1_000_000
 
@@ -146,12 +145,16 @@ def crossed(giver: Packing, taker: Packing) -> Packing:
     return child.best_fit(sorted(displaced, key=taker.sizes.__getitem__, reverse=True))
 
 
-def evolve(sizes: list[int], capacity: int) -> Packing:
-    """The best packing found from a few starts; the same sizes in the same order give the same."""
+def evolve(sizes: list[int], capacity: int, migrated: list[list[int]] | None = None) -> Packing:
+    """The best packing found from a few starts and the bins that migrated; the same input gives the same."""
     least = -(-sum(sizes) // capacity)
     chance = np.random.default_rng(len(sizes))
     descending = sorted(range(len(sizes)), key=sizes.__getitem__, reverse=True)
     population = [Packing(sizes, capacity).best_fit(descending)]
+    if migrated:
+        population.append(Packing(sizes, capacity))
+        for pieces in migrated:
+            population[-1].open(pieces, capacity - sum(sizes[piece] for piece in pieces))
     while len(population) < PARENTS and population[0].cost()[0] > least:
         shaken = np.argsort(-np.array(sizes) * chance.uniform(0.7, 1.3, len(sizes)), kind="stable")
         population.append(Packing(sizes, capacity).best_fit(shaken.tolist()))
@@ -164,24 +167,26 @@ def evolve(sizes: list[int], capacity: int) -> Packing:
     return min(population, key=Packing.cost)
 
 
-def _settling(capacity: int, epoch: int, last: bool) -> Callable[[tuple, pd.DataFrame], pd.DataFrame]:
-    """Packs an island. Pieces of sequences that are not final get the sequence number -1."""
+def _settling(capacity: int, epoch: int) -> Callable[[tuple, pd.DataFrame], pd.DataFrame]:
+    """Packs an island. The pieces of a sequence that is not full get one stretch, so that they stay together."""
 
     def settle(key: tuple, group: pd.DataFrame) -> pd.DataFrame:
         group = group.sort_values(["length", "ids_crc32", "id", "piece"], ignore_index=True)
         lengths = group["length"].to_numpy()
-        packed = evolve(lengths.tolist(), capacity)
-        places, stretches = group["place"].to_numpy(), group["stretch"].to_numpy()
-        sequence = np.full(len(group), -1, np.int64)
+        migrated = [rows.tolist() for rows in group.groupby("sequence_id").indices.values()] if epoch else None
+        packed = evolve(lengths.tolist(), capacity, migrated)
+        places, stretches = group["place"].to_numpy(), group["stretch"].to_numpy(copy=True)
+        sequence = np.zeros(len(group), np.int64)
+        full = np.zeros(len(group), bool)
         offset = np.zeros(len(group), np.int64)
         in_order = np.argsort([places[pieces].mean() for pieces in packed.bins], kind="stable")
         for number, one in enumerate(in_order):
             pieces, free = packed.bins[one], packed.free[one]
-            if last or free <= FREE_WHEN_FULL:
-                stretch = np.sort(stretches[pieces])[len(pieces) // 2]
-                sequence[pieces] = ((stretch * EPOCHS + epoch) << 24) + number
-                offset[pieces] = np.cumsum(lengths[pieces]) - lengths[pieces]
-        return group.drop(columns="island").assign(sequence_id=sequence, offset=offset)
+            stretches[pieces] = np.sort(stretches[pieces])[len(pieces) // 2]
+            sequence[pieces] = (stretches[pieces[0]] << 36) + (epoch << 24) + number
+            offset[pieces] = np.cumsum(lengths[pieces]) - lengths[pieces]
+            full[pieces] = free <= FREE_WHEN_FULL
+        return group.drop(columns="island").assign(stretch=stretches, sequence_id=sequence, offset=offset, full=full)
 
     return settle
 
@@ -233,20 +238,21 @@ def pack_sequences(
         stretch = F.expr(f"place * {stretches} div {last_place + 1}")
     else:
         stretch = F.pmod(F.xxhash64("id", "piece", "ids_crc32"), F.lit(stretches))
-    waiting = waiting.withColumn("stretch", stretch)
+    waiting = waiting.withColumns({"stretch": stretch, "sequence_id": F.lit(0), "offset": F.lit(0), "full": F.lit(False)})
 
     final = []
-    for epoch in range(EPOCHS):
+    before = pieces + 1
+    for epoch in count():
         islands = min(stretches, max(1, waiting.count() // ISLAND_PIECES))
-        last = islands == 1 or epoch == EPOCHS - 1
-
         settled = waiting.withColumn("island", F.expr(f"stretch * {islands} div {stretches}")).groupBy("island")
         settled = settled.applyInPandas(
-            _settling(capacity, epoch, last), f"{fields}, stretch long, sequence_id long, offset long"
+            _settling(capacity, epoch), f"{fields}, stretch long, sequence_id long, offset long, full boolean"
         )
         settled = written(settled, "packed")
-        final.append(settled.where("sequence_id >= 0"))
-        waiting = settled.where("sequence_id < 0").drop("sequence_id", "offset")
-        if last:
+        if islands == 1 or settled.where("offset = 0").count() >= before:
+            final.append(settled)
             break
-    return reduce(DataFrame.union, final).drop("place", "stretch").withColumnRenamed("id", id_col)
+        final.append(settled.where("full"))
+        waiting = settled.where("NOT full")
+        before = waiting.where("offset = 0").count()
+    return reduce(DataFrame.union, final).drop("place", "stretch", "full").withColumnRenamed("id", id_col)

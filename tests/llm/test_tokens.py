@@ -89,6 +89,17 @@ def test_crossover_keeps_every_piece_once():
     assert len(evolve(sizes, 100).bins) <= len(first.bins)
 
 
+def test_sequences_that_migrate_are_kept_whole_if_nothing_is_better():
+    chance = np.random.default_rng(5)
+    sizes, full = [], []
+    for _ in range(60):
+        cuts = sorted(chance.choice(np.arange(1, 1000), 2, replace=False).tolist())
+        full.append(list(range(len(sizes), len(sizes) + 3)))
+        sizes += np.diff([0, *cuts, 1000]).tolist()
+    assert len(evolve(sizes, 1000).bins) > 60
+    assert len(evolve(sizes, 1000, full).bins) == 60
+
+
 def test_many_islands_lose_nothing(documents, monkeypatch):
     from scorewell.llm import packing
 
