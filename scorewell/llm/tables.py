@@ -33,7 +33,8 @@ def with_places(stored: DataFrame, name: str = "place") -> DataFrame:
     that was written. The collected table has a row per file.
     """
     located = stored.select("*", F.col("_metadata.file_name").alias("_file"), F.col("_metadata.row_index").alias("_row"))
-    files = located.groupBy("_file").count().orderBy("_file").collect()
+    part = F.regexp_extract("_file", r"part-(\d+)", 1).try_cast("long")
+    files = located.groupBy("_file").count().orderBy(part, "_file").collect()
     starts = accumulate((rows for _, rows in files), initial=0)
     before = stored.sparkSession.createDataFrame(
         [(file, start) for (file, _), start in zip(files, starts)], "_file string, _start long"
