@@ -30,6 +30,8 @@ RUN = 3
 RISE = 7
 #: Node numbers are the place of their first leaf times this, plus the number of climbs below them.
 _CLIMBS = 64
+#: So many stored rows above the leaves, of about 2 KB, go to every executor. More are joined by a shuffle.
+MOST_SHARED_NODES = 20_000
 #: What makes up a leaf, in this order, after the id.
 LEAF_COLUMNS = ("source", "lang", "n_chars", "text")
 
@@ -165,6 +167,8 @@ def verify_rows(
 
     nodes = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), [*over_sources, *higher])
     nodes = nodes.withColumn("parent", F.nullif("parent", F.lit(root["node"])))
+    if nodes.count() <= MOST_SHARED_NODES:
+        nodes = F.broadcast(nodes)
     with _recursion_over_all_rows(spark):
         climbed = written(spark.sql(_CLIMB, leaves=lowest, nodes=nodes), "climbed")
     verified = climbed.withColumn("root", F.lit(root["digest"]).cast("string"))

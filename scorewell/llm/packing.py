@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import os
 import zlib
+from array import array
 from collections.abc import Callable, Iterator
 from functools import lru_cache, reduce
 from itertools import count
@@ -54,7 +55,11 @@ class WordTokens:
 
     def _encoded(self, texts: list[str]) -> list[bytes]:
         found = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [np.array(one.ids, "<u4").tobytes() for one in found]
+        return [array("I", one.ids).tobytes() for one in found]
+
+    def forget(self) -> None:
+        """Free the memory of the remembered words."""
+        self._words = {}
 
     def encode(self, text: str) -> bytes:
         """The ids as little-endian unsigned 32-bit numbers."""
@@ -62,7 +67,7 @@ class WordTokens:
         if any(special in text for special in self._special) or not all(map(_starts_a_word, rest)):
             return self._encoded([text])[0]
         if len(self._words) > REMEMBERED:
-            self._words.clear()
+            self.forget()
         new = list({word for word in rest if word not in self._words})
         if new:
             self._words.update(zip(new, self._encoded([word if word[0] == "\n" else " " + word for word in new])))
@@ -226,6 +231,7 @@ def pack_sequences(
                 for piece in cut(tokens.encode(text) + end, capacity)
             ]
             yield pd.DataFrame(rows, columns=["id", "piece", "start", "length", "ids_crc32", "place"])
+        tokens.forget()  # the worker goes on to other tasks
 
     place = F.col(place_col) if place_col else F.lit(0)
     texts = docs.select(

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 
 from scorewell.llm.ngrams import FEATURE_BITS, feature_numbers
+from scorewell.llm.tables import written
 from scorewell.llm.words import split_words, window_hashes, word_hashes
 
 SYMBOLS = b"#*$%&|<>"
@@ -28,7 +29,7 @@ LEAST_RATIO = -0.04
 #: Occurrences, in trusted texts as in the corpus, that each n-gram is taken to have had before any was
 #: counted, so that rare ones say little.
 PRIOR = 10
-#: Bits, by a hash of ids, in which texts that may be trusted are looked up before their ids are compared.
+#: Bits, by a hash of ids, in which trusted texts are looked up.
 MARK_BITS = 1 << 26
 #: Parts in which the n-gram counts are summed.
 _SLICES = 64
@@ -62,19 +63,22 @@ def measure(text: str, log_ratios: np.ndarray) -> tuple[int, int, int, int, int,
 
 
 def _log_ratios(texts: DataFrame) -> np.ndarray:
-    """log(P(n-gram | trusted) / P(n-gram | corpus)) for rows (text, trusted)."""
+    """log(P(n-gram | trusted) / P(n-gram | corpus)) for rows (text, in_corpus, in_trusted).
+
+    The last two tell how often a text counts in each.
+    """
     size = (1 << FEATURE_BITS) // _SLICES
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         corpus = np.zeros(1 << FEATURE_BITS, np.int64)
         trusted = np.zeros(1 << FEATURE_BITS, np.int64)
         for batch in batches:
-            for text, good in zip(batch["text"], batch["trusted"]):
+            for text, in_corpus, in_trusted in zip(batch["text"], batch["in_corpus"], batch["in_trusted"]):
                 numbers = feature_numbers(text)
-                np.add.at(corpus, numbers, 1)
-                if good:
-                    np.add.at(trusted, numbers, 1)
-        if corpus.any():
+                np.add.at(corpus, numbers, in_corpus)
+                if in_trusted:
+                    np.add.at(trusted, numbers, in_trusted)
+        if corpus.any() or trusted.any():
             parts = [(i, corpus[i * size : (i + 1) * size], trusted[i * size : (i + 1) * size]) for i in range(_SLICES)]
             yield pd.DataFrame(
                 [(i, a.tobytes(), b.tobytes()) for i, a, b in parts], columns=["part", "corpus", "trusted"]
@@ -99,10 +103,11 @@ def _log_ratios(texts: DataFrame) -> np.ndarray:
 
 
 def _with_trust(texts: DataFrame, trusted: DataFrame) -> DataFrame:
-    """(text, trusted) for every row of ``texts`` (_id, text).
+    """(text, in_corpus, in_trusted) for the rows of ``texts`` (_id, text).
 
-    Only texts whose bit is set are joined with the trusted ids, so the others need not move. With very
-    many trusted ids more bits are set and more texts move; the result stays the same.
+    A text counts as trusted where it lies if the bit of its id is set, so that it need not move. That is
+    wrong for few: the ids are compared, and the texts of those without trust come once more, to be taken
+    off the trusted ones again.
     """
     bit = F.pmod(F.xxhash64("_id"), F.lit(MARK_BITS))
     buckets = (
@@ -121,13 +126,10 @@ def _with_trust(texts: DataFrame, trusted: DataFrame) -> DataFrame:
         return pd.Series((shared.value[numbers >> 3] >> (numbers & 7).astype(np.uint8) & 1).astype(bool))
 
     marked = texts.withColumn("_maybe", F.col("_id").isNotNull() & may_be_trusted(bit))
-    ids = trusted.select("_id").distinct().withColumn("trusted", F.lit(True))
-    compared = marked.where("_maybe").join(ids, "_id", "left")
-    return (
-        marked.where("NOT _maybe")
-        .select("text", F.lit(False).alias("trusted"))
-        .union(compared.select("text", F.coalesce("trusted", F.lit(False)).alias("trusted")))
-    )
+    counted = marked.select("text", F.lit(1).alias("in_corpus"), F.col("_maybe").cast("int").alias("in_trusted"))
+    mistaken = marked.where("_maybe").select("_id").distinct().join(trusted, "_id", "left_anti")
+    taken_off = marked.where("_maybe").join(written(mistaken, "mistaken"), "_id", "left_semi")
+    return counted.union(taken_off.select("text", F.lit(0).alias("in_corpus"), F.lit(-1).alias("in_trusted")))
 
 
 def judge_quality(

@@ -100,9 +100,8 @@ def _tested(span: Column) -> Column:
     return F.struct(p.alias("p"), span.alias("span"))
 
 
-def _discoveries(tested: Column) -> Column:
-    """Benjamini-Hochberg: the spans up to the last p below its rank's share of the rate."""
-    ordered = F.array_sort(tested)
+def _discoveries(ordered: Column) -> Column:
+    """Benjamini-Hochberg: of tested spans in order, those up to the last p below its rank's share of the rate."""
     passing = F.transform(
         ordered, lambda t, i: F.when(t["p"] <= FALSE_DISCOVERY_RATE * (i + 1) / F.size(ordered), i + 1).otherwise(0)
     )
@@ -139,7 +138,9 @@ def find_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
         "_long",
         lambda s: ~F.exists("_base", lambda b: (b["start"] < s["stop"]) & (s["start"] < b["stop"])),
     )
-    found = found.withColumn("_random", _discoveries(F.transform(apart, _tested)))
+    # A column of its own, so that the tests run once for each string.
+    found = found.withColumn("_tested", F.array_sort(F.transform(apart, _tested)))
+    found = found.withColumn("_random", _discoveries(F.col("_tested")))
     return found.select(
         id_col,
         *(F.size(f"_{kind}").cast("long").alias(f"n_{kind}") for kind in ("assign", "access", "hex", "random")),

@@ -18,6 +18,7 @@ import os
 import re
 from collections.abc import Iterator
 from functools import lru_cache, reduce
+from heapq import heappop, heappush
 from typing import NamedTuple
 
 import pandas as pd
@@ -72,16 +73,31 @@ class TokenTransducer:
         self._words: dict[str, int] = {}
 
     def _merge(self, text: str) -> list[str]:
-        """The pieces of a short text: the best-scored neighbours merge first, the leftmost of equals."""
+        """The pieces of a text: the best-scored neighbours merge first, the leftmost of equals."""
         pieces = list(text)
-        while len(pieces) > 1:
-            pairs = [self._scores.get(a + b, -float("inf")) for a, b in zip(pieces, pieces[1:])]
-            best = max(pairs)
-            if best == -float("inf"):
-                break
-            at = pairs.index(best)
-            pieces[at : at + 2] = [pieces[at] + pieces[at + 1]]
-        return pieces
+        before, after = list(range(-1, len(text) - 1)), list(range(1, len(text) + 1))
+        waiting: list[tuple[float, int, int]] = []
+
+        def offer(left: int) -> None:
+            if left >= 0 and after[left] < len(text):
+                pair = pieces[left] + pieces[after[left]]
+                if pair in self._scores:
+                    heappush(waiting, (-self._scores[pair], left, len(pair)))
+
+        for left in range(len(text) - 1):
+            offer(left)
+        while waiting:
+            _, left, size = heappop(waiting)
+            right = after[left]
+            if not pieces[left] or right == len(text) or len(pieces[left]) + len(pieces[right]) != size:
+                continue  # one of the two has merged with another piece meanwhile
+            pieces[left], pieces[right] = pieces[left] + pieces[right], ""
+            after[left] = after[right]
+            if after[left] < len(text):
+                before[after[left]] = left
+            offer(before[left])
+            offer(left)
+        return [piece for piece in pieces if piece]
 
     def _can_follow(self, last: str | None, piece: str) -> bool:
         known = self._follows.get((last, piece))
@@ -151,10 +167,14 @@ class TokenTransducer:
         """A word behind several spaces: only its first space can merge with the word itself."""
         if not word:
             return self._count_run(spaces)
-        if self._merge(SPACE + word[:40])[0] == SPACE:
+        if self._leaves_space(word):
             return self._count_word(word) - 1 + self._count_run(spaces)
         return self._count_word(word) + self._count_run(spaces - 1)
 
+    @lru_cache(maxsize=10_000)
+    def _leaves_space(self, word: str) -> bool:
+        return self._merge(SPACE + word)[0] == SPACE
+
     @lru_cache(maxsize=1000)
     def _count_run(self, spaces: int) -> int:
         return len(self._merge(SPACE * spaces)) if spaces else 0

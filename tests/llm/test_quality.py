@@ -65,8 +65,9 @@ def test_ratios_do_not_depend_on_the_lookup_of_trusted_texts(corpus, monkeypatch
     trusted = corpus.where("doc_id % 3 = 0").select("doc_id")
     ratios = judge_quality(corpus, trusted).select("doc_id", "likelihood_ratio").collect()
     assert any(ratio for _, ratio in ratios)
-    known = (F.col("_id") % 3 == 0).alias("trusted")
-    monkeypatch.setattr(quality_rules, "_with_trust", lambda texts, ids: texts.select("text", known))
+    known = (F.col("_id") % 3 == 0).cast("int").alias("in_trusted")
+    once = F.lit(1).alias("in_corpus")
+    monkeypatch.setattr(quality_rules, "_with_trust", lambda texts, ids: texts.select("text", once, known))
     assert sorted(judge_quality(corpus, trusted).select("doc_id", "likelihood_ratio").collect()) == sorted(ratios)
 
 
@@ -84,3 +85,15 @@ def test_scores_without_labels_or_texts(spark, documents, odd_texts):
     rows = score_quality(documents(odd_texts), none).collect()
     assert len(rows) == len(odd_texts) and all(r.score == pytest.approx(0.5) and r.predicted == 0 for r in rows)
     assert score_quality(documents([]), none).count() == 0
+
+
+def test_ids_that_share_a_mark_do_not_change_the_ratios(spark, monkeypatch):
+    words = F.concat_ws(" ", F.lit("w"), F.col("id") % 10, F.when(F.col("id") % 3 == 0, "good").otherwise("bad"))
+    docs = spark.range(20_000).select(F.col("id").alias("doc_id"), words.alias("text"))
+    trusted = docs.where("doc_id % 3 = 0")
+    ratios = []
+    for bits in (1 << 15, 1 << 26):
+        monkeypatch.setattr(quality_rules, "MARK_BITS", bits)
+        judged = judge_quality(docs, trusted).select("text", "likelihood_ratio").distinct()
+        ratios.append({row.text: row.likelihood_ratio for row in judged.collect()})
+    assert ratios[0] == ratios[1] and ratios[0]["w 0 good"] > 0 > ratios[0]["w 0 bad"]

@@ -37,6 +37,13 @@ def test_transducer_counts_like_the_library(library, random_texts, monkeypatch,
     assert [transducer.count(t) for t in random_texts] == [len(ids) for ids in library.encode(random_texts)]
 
 
+def test_long_runs_and_words_behind_spaces(library):
+    transducer = TokenTransducer(f"{FOLDER}/piece_bpe_32k.model")
+    long_word = "".join(random.Random(1).choices("aeinrst", k=3000))
+    texts = [" " * 100_000, "a" + " " * 1003 + "b", f"x  {long_word}   {long_word[5:]}", "  ing  the   " * 50]
+    assert [transducer.count(t) for t in texts] == [len(library.encode(t)) for t in texts]
+
+
 def test_chunk_maps_compose_in_any_grouping():
     transducer = TokenTransducer(f"{FOLDER}/piece_bpe_32k.model")
     a, b, c = map(transducer.chunk_map, ("one tw", "o  three", " four five"))
