@@ -11,13 +11,15 @@ from __future__ import annotations
 
 import datetime as _dt
 import logging
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scorewell.plans import market, reports, statistics, students, uploads
 from scorewell.plans.dashboard import refresh_dashboard
-from scorewell.sources.catalog import TableStore
+from scorewell.plans.prediction import predict_math_scores
+from scorewell.sources.catalog import TableStore, list_tables
 from scorewell.sources.files import read_table, sql_scan
 from scorewell.storage import fresh_folder
 from scorewell.streaming.jobs import (
@@ -30,6 +32,8 @@ log = logging.getLogger(__name__)
 
 #: The as-of date of the year-to-date market jobs.
 MARKET_AS_OF = _dt.date(2025, 6, 1)
+#: Math scores of exams from this day on are predicted from those of earlier ones.
+PREDICTED_SINCE = _dt.date(2025, 1, 1)
 
 
 def _students(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -136,6 +140,11 @@ def school_month_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 #: The score columns of the student table, as the score reports read them.
+def math_score_prediction(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Math scores of this year's exams as predicted from the students' other scores and background."""
+    return predict_math_scores(_students(spark, tables_dir), PREDICTED_SINCE)
+
+
 SCORE_COLUMNS = [
     "gender",
     "lunch",
@@ -175,6 +184,30 @@ def load_student_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     return store.read("student_scores_loaded")
 
 
+def named_catalog_load(
+    spark: SparkSession, tables_dir: str, catalog: str = "spark_catalog", schema: str = "school_and_market"
+) -> DataFrame:
+    """Store the student and market tables under their full names and count the rows of what the schema holds.
+
+    The schema is created if it is missing, and each run replaces all rows of both tables.
+    """
+    store = TableStore(spark, database=schema, catalog=catalog)
+    store.replace("student_scores", _students(spark, tables_dir), allow_schema_change=True)
+    store.replace("market_data", ytd_market_bars(spark, tables_dir), allow_schema_change=True)
+    names = [row["tableName"] for row in list_tables(spark, schema, catalog).collect()]
+    counts = (
+        spark.table(store.qualified(name)).agg(F.lit(name.lower()).alias("table_name"), F.count("*").alias("n_rows"))
+        for name in names
+    )
+    return reduce(DataFrame.union, counts)
+
+
+NAMED_CATALOG_LOAD_SQL = f"""
+SELECT 'student_scores' AS table_name, count(*) AS n_rows FROM student_scores
+UNION ALL SELECT 'market_data', count(*) FROM ({market.MARKET_REFRESH_SQL})
+"""
+
+
 def table_preview(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Register the student table in the catalog and preview ten of its rows through SQL."""
     return sql_scan(spark, _registered_students(spark, tables_dir), limit=10)

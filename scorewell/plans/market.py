@@ -125,8 +125,7 @@ def refresh_market_table(
 ) -> MarketRefresh:
     """Replace the stored market table with year-to-date bars and report what happened.
 
-    The new rows are written to a fresh version first; if the provider returned nothing the write
-    is not committed and the previous table stays (``EmptyRefreshError``). The row count is that of
+    If the provider returned nothing, nothing is written and the previous table stays (``EmptyRefreshError``). The row count is that of
     the stored table after the write, and ``missing`` lists watched symbols without data; it is stored
     as ``<table>_missing``.
     """
@@ -188,10 +187,9 @@ class IncrementalMarketTable:
     The table is partitioned by calendar month of ``Date``. A batch re-ranks only the bars of the
     months it touches (read with partition pruning) and rewrites only those months, so the cost of
     a batch follows the batch, not the table. Each bar keeps its ``fetched_at``, so a later fetch
-    replaces an earlier one and an exact repeat changes nothing; a bar whose latest fetch is all
-    missing is removed. Every batch is committed with the latest ``fetched_at`` applied;
-    ``apply_feed`` resumes after that point, so a restart neither loses nor doubles a bar. Batches
-    must arrive in ``fetched_at`` order, as a provider delivers them.
+    replaces an earlier one and an exact repeat changes nothing. A bar whose latest fetch is all
+    missing stays in the table as a row without measures, which ``read`` leaves out: an earlier fetch
+    that arrives late cannot bring it back, and batches may be applied in any order.
     """
 
     KEYS = ["Ticker", "Date"]
@@ -203,51 +201,56 @@ class IncrementalMarketTable:
 
     def applied_through(self) -> _dt.datetime | None:
         """The latest ``fetched_at`` already applied, or None for a new table."""
-        commit = self.store.latest_commit(self.table)
-        if commit is None or not commit.note:
-            return None
-        return _dt.datetime.fromisoformat(commit.note)
+        return latest_fetch(self.store.read(self.table)) if self.store.exists(self.table) else None
 
     def read(self) -> DataFrame:
         """The current market table, without the bookkeeping columns."""
-        return self.store.read(self.table).select(*MARKET_COLUMNS)
+        return drop_empty_rows(self.store.read(self.table), MARKET_MEASURES).select(*MARKET_COLUMNS)
 
-    def apply(self, batch: DataFrame, applied_through: _dt.datetime | None = None) -> int:
+    def apply(self, batch: DataFrame) -> int:
         """Upsert one batch of feed rows; returns the number of rows in the rewritten months."""
         latest = latest_per_key(batch, ["ticker", "trade_date"], "fetched_at")
-        incoming = (
+        merged = (
             feed_to_bars(latest, extra=("fetched_at",))
             .withColumn("Date", iso_date_text("Date"))
             .withColumn(self.PARTITION, F.substring("Date", 1, 7))
         )
-        month_of = F.date_format("trade_date", "yyyy-MM")
-        touched = [r[0] for r in batch.select(month_of.alias("m")).distinct().orderBy("m").collect()]
-        if not touched:
-            return 0
         if self.store.exists(self.table):
+            month = F.date_format("trade_date", "yyyy-MM").alias("month")
+            touched = [row["month"] for row in batch.select(month).distinct().collect()]
             current = self.store.read(self.table).where(F.col(self.PARTITION).isin(touched))
-            merged = merge_latest(current, incoming.select(*current.columns), self.KEYS, "fetched_at")
-        else:
-            merged = incoming
-        kept = drop_empty_rows(merged, MARKET_MEASURES)
-        note = applied_through.isoformat() if applied_through is not None else None
-        return self.store.replace_partitions(self.table, kept, self.PARTITION, touched, note=note)
+            merged = merge_latest(current, merged.select(*current.columns), self.KEYS, "fetched_at")
+        return self.store.replace_partitions(self.table, merged, self.PARTITION)
 
-    def apply_feed(self, feed: DataFrame, period: str | None = None) -> int | None:
-        """Apply the not yet applied part of a feed, in ``fetched_at`` order.
+    def _not_applied(self, feed: DataFrame) -> DataFrame:
+        """The rows of ``feed`` that are newer than the table's bar of their symbol and day."""
+        if not self.store.exists(self.table):
+            return feed
+        bars = self.store.read(self.table).select("Ticker", "Date", F.col("fetched_at").alias("applied"))
+        same_bar = (feed["ticker"] == bars["Ticker"]) & (iso_date_text("trade_date") == bars["Date"])
+        return feed.join(bars, same_bar & (feed["fetched_at"] <= bars["applied"]), "left_anti")
+
+    def apply_feed(
+        self, feed: DataFrame, period: str | None = None, late: _dt.timedelta = _dt.timedelta(0)
+    ) -> int | None:
+        """Apply the not yet applied part of a feed; returns None if there is none.
+
+        Only fetches from ``applied_through`` on are looked at, or from ``late`` before it, for feeds
+        whose fetches may land so much later than newer ones.
 
         With no ``period`` the pending rows form one batch (the latest fetch per bar wins inside
         it, which is the same as applying them one by one in order). With ``period`` ("day" or
         "month") they are applied one period at a time, bounding the size of each batch; only the
         list of periods is brought to the driver, the rows stay on the executors.
         """
+        if period not in (None, "day", "month"):
+            raise ValueError(f"unsupported period {period!r}")
         done = self.applied_through()
-        pending = feed if done is None else feed.where(F.col("fetched_at") > F.lit(done))
+        if done is not None:
+            feed = feed.where(F.col("fetched_at") >= F.lit(done - late))
+        pending = self._not_applied(feed)
         if period is None:
-            high = latest_fetch(pending)
-            return None if high is None else self.apply(pending, applied_through=high)
-        if period not in ("day", "month"):
-            raise ValueError(f"unsupported period {period!r}")
+            return None if pending.isEmpty() else self.apply(pending)
         # Both bounds are instants worked out by Spark, so Python's time zone plays no part.
         start = F.date_trunc(period, "fetched_at")
         bounds = pending.select(
@@ -256,10 +259,8 @@ class IncrementalMarketTable:
         rows = None
         for low, high in bounds.distinct().orderBy("low").collect():
             fetched = F.col("fetched_at")
-            batch = pending.where(
-                (fetched >= F.timestamp_micros(F.lit(low))) & (fetched < F.timestamp_micros(F.lit(high)))
-            )
-            rows = self.apply(batch, applied_through=latest_fetch(batch))
+            fetched_then = (fetched >= F.timestamp_micros(F.lit(low))) & (fetched < F.timestamp_micros(F.lit(high)))
+            rows = self.apply(self._not_applied(feed.where(fetched_then)))
         return rows
 
 

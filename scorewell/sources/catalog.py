@@ -1,93 +1,46 @@
-"""Catalog tables that can be refreshed safely without a transactional table format.
-
-Spark's plain ``saveAsTable(mode="overwrite")`` on Parquet deletes the old files before the new ones
-are complete, refuses to overwrite a table the query also reads, and a new session that forgets the
-in-memory catalog trips over the files left behind. ``TableStore`` avoids all three:
-
-1. every refresh writes a complete new *version* folder ``<table>/v<seq>-<id>``;
-2. only after the write succeeded is a one-row commit record written beside the commits and renamed to
-   ``<table>/_commits/seq=<seq>``, so a stopped writer leaves nothing in the way of the next one. Two
-   writers racing for a number cannot both win where a rename is atomic and never replaces a folder
-   (HDFS and local disks); on plain object storage keep to one writer per table;
-3. the catalog entry is then made anew for the committed folder.
-
-A failed or interrupted write leaves the previous version registered and readable. A new session
-finds the latest committed version through the commit records and registers it again. Readers that
-started before a swap keep reading the old folder, which is never deleted by this module; old versions
-therefore accumulate and can be removed by an operator once no reader needs them.
-
-Large tables that change in a few places at a time (a market table where new fetches touch recent
-months) can instead be **partitioned**: ``replace_partitions`` rewrites only the partitions a batch
-touches, into a new version folder. Each commit records the folder of every current partition, and the
-catalog entry is made from the latest record alone. An entry that another store left under the same name
-is replaced, as its location differs.
-
-When the session has Delta Lake installed, ``fmt="delta"`` sends whole-table refreshes through
-Delta's own ``saveAsTable`` overwrite instead, which is transactional by itself.
+"""Stored tables: created, replaced and partly rewritten with Spark's own writers.
+
+Spark's overwrite deletes a table's old files before the new ones are complete, and refuses to overwrite a
+table that the query also reads. So every write first computes its rows into a folder below the shared
+checkpoint folder, and only then does Spark store these as the table. A job that fails while it computes
+leaves the table as it was; one that is stopped while Spark copies the finished rows is simply run again,
+or the rows are taken from the folder that the log names.
+
+Tables are addressed by catalog, schema and name. Their files lie below the store's root folder, and a new
+session that does not know a table yet registers it from there. Large tables that change in a few places
+at a time are partitioned, and Spark's dynamic partition overwrite replaces only the partitions that a
+batch holds.
+
+With Delta Lake in the session, ``fmt="delta"`` stores whole tables in its format.
 """
 
 from __future__ import annotations
 
-import datetime as _dt
-import json as _json
+import logging
 import re
-import uuid
-from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from scorewell.storage import warehouse_root
+from scorewell.storage import fresh_folder, warehouse_root
 
-_COMMIT_SCHEMA = T.StructType(
-    [
-        T.StructField("version_path", T.StringType(), False),
-        T.StructField("committed_at", T.TimestampType(), False),
-        T.StructField("row_count", T.LongType(), False),
-        T.StructField("note", T.StringType(), True),
-        T.StructField("partition_col", T.StringType(), True),
-        T.StructField("folders", T.MapType(T.StringType(), T.StringType()), True),
-        T.StructField("schema_json", T.StringType(), True),
-    ]
-)
-_COMMIT_LOG_SCHEMA = T.StructType(_COMMIT_SCHEMA.fields + [T.StructField("seq", T.IntegerType())])
+log = logging.getLogger(__name__)
 
 
 class SchemaChangeError(ValueError):
     """A refresh would change the columns or types of a stored table."""
 
 
-class CommitConflictError(RuntimeError):
-    """Another writer committed the version that this one was about to commit."""
-
-
 class TableNotFoundError(LookupError):
-    """A stored table has no committed version in this store."""
+    """A stored table is neither in the catalog nor in the store's folder."""
 
 
 class EmptyRefreshError(RuntimeError):
     """A refresh produced no rows where rows were required; the old table was kept."""
 
 
-@dataclass(frozen=True)
-class Commit:
-    """One committed version of a stored table.
-
-    For a partitioned table, ``folders`` maps every current partition value to the version folder
-    holding it, so the latest commit alone describes the table.
-    """
-
-    seq: int
-    version_path: str
-    row_count: int
-    note: str | None
-    partition_col: str | None = None
-    folders: tuple[tuple[str, str], ...] = ()
-    schema_json: str | None = None
-
-
 def create_schema(spark: SparkSession, database: str, catalog: str = "spark_catalog") -> None:
     """Create a namespace if it is missing."""
     spark.sql(f"CREATE SCHEMA IF NOT EXISTS {_quote(catalog)}.{_quote(database)}")
@@ -100,12 +53,7 @@ def list_tables(spark: SparkSession, database: str, catalog: str = "spark_catalo
 
 
 class TableStore:
-    """Versioned Parquet tables under one root folder, registered in one catalog namespace.
-
-    A store remembers the commits it has read or written. Another writer's newer version is seen
-    after ``refresh(name)`` (or by a new store); a writer working from a stale view fails when it
-    tries to commit the same sequence number, instead of replacing the other writer's version.
-    """
+    """Tables of one schema, with their files under one root folder. One writer at a time per table."""
 
     def __init__(
         self,
@@ -120,211 +68,105 @@ class TableStore:
         self.database = database
         self.catalog = catalog
         self.fmt = fmt
-        self._commits: dict[str, Commit] = {}  # the latest this store knows of
         create_schema(spark, database, catalog)
 
-    def refresh(self, name: str) -> None:
-        """Forget what this store remembers about ``name``, to see versions written elsewhere."""
-        self._commits.pop(name, None)
-
-    # -- names and places ---------------------------------------------------------------------
     def qualified(self, name: str) -> str:
         return f"{_quote(self.catalog)}.{_quote(self.database)}.{_quote(name)}"
 
     def location(self, name: str) -> str:
         return f"{self.root}/{self.database}.db/{name}"
 
-    # -- commits ----------------------------------------------------------------------------------
-    def _commit_log(self, name: str) -> DataFrame | None:
-        try:
-            return self.spark.read.schema(_COMMIT_LOG_SCHEMA).json(f"{self.location(name)}/_commits")
-        except AnalysisException:
-            return None
-
-    @staticmethod
-    def _as_commit(r) -> Commit:
-        return Commit(
-            r["seq"],
-            r["version_path"],
-            r["row_count"],
-            r["note"],
-            r["partition_col"],
-            tuple(sorted((r["folders"] or {}).items())),
-            r["schema_json"],
-        )
-
-    def latest_commit(self, name: str) -> Commit | None:
-        """The newest committed version of a table, or None if it was never written here."""
-        if name in self._commits:
-            return self._commits[name]
-        log = self._commit_log(name)
-        if log is None:
-            return None
-        row = log.orderBy(F.desc("seq")).limit(1).collect()
-        if not row:
-            return None
-        self._commits[name] = self._as_commit(row[0])
-        return self._commits[name]
-
-    def _write_commit(self, name: str, commit: Commit) -> None:
-        record = self.spark.createDataFrame(
-            [
-                (
-                    commit.version_path,
-                    _dt.datetime.now(_dt.timezone.utc),
-                    commit.row_count,
-                    commit.note,
-                    commit.partition_col,
-                    dict(commit.folders),
-                    commit.schema_json,
-                )
-            ],
-            _COMMIT_SCHEMA,
-        )
-        commits = f"{self.location(name)}/_commits"
-        staged = f"staged-{uuid.uuid4().hex}"
-        record.coalesce(1).write.json(f"{self.location(name)}/_staged/{staged}")
-        path = self.spark._jvm.org.apache.hadoop.fs.Path
-        source = path(f"{self.location(name)}/_staged/{staged}")
-        target = path(f"{commits}/seq={commit.seq}")
-        files = source.getFileSystem(self.spark._jsparkSession.sessionState().newHadoopConf())
-        files.mkdirs(path(commits))
-        # A rename onto a folder that appeared meanwhile either fails or lands inside it.
-        won = not files.exists(target) and files.rename(source, target) and not files.exists(path(target, staged))
-        if not won:
-            raise CommitConflictError(f"{name}: version {commit.seq} was committed by another writer")
-        self._commits[name] = commit
-
-    # -- catalog registration -------------------------------------------------------------------
-    def _catalog_location(self, name: str) -> str | None:
-        if not self.spark.catalog.tableExists(self.qualified(name)):
+    def _registered_at(self, name: str) -> str | None:
+        """Where the catalog says that the table's files are."""
+        table = self.qualified(name)
+        if not self.spark.catalog.tableExists(table):
             return None
-        detail = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.qualified(name)}")
-        loc = detail.where(F.col("col_name") == "Location").select("data_type").collect()
-        return loc[0][0] if loc else ""
+        detail = self.spark.sql(f"DESCRIBE TABLE EXTENDED {table}")
+        found = detail.where("col_name = 'Location'").first()
+        return _place(found["data_type"]) if found else ""
 
-    def _register(self, name: str, path: str, commit: Commit | None = None) -> None:
-        """Make the catalog show the files at ``path``, or all partitions of a partitioned commit.
+    def _register(self, name: str, path: str, new_partitions: bool = False) -> None:
+        """Make the catalog show the files that are at ``path`` now.
 
-        Entries are external, so replacing one removes no file.
+        An entry for other files is replaced. Entries are external, so that removes no file.
         """
-        current = self._catalog_location(name)
-        if current is not None and _place(current) == _place(path):
-            return
         table = self.qualified(name)
-        self.spark.sql(f"DROP TABLE IF EXISTS {table}")
-        if commit is None or commit.partition_col is None:
+        if self._registered_at(name) != _place(path):
+            self.spark.sql(f"DROP TABLE IF EXISTS {table}")
             self.spark.catalog.createTable(table, path=path, source=self.fmt)
-            return
-        col = commit.partition_col
-        columns = T.StructType.fromJson(_json.loads(commit.schema_json)).toDDL()
-        self.spark.sql(
-            f"CREATE TABLE {table} ({columns}) USING {self.fmt} "
-            f"PARTITIONED BY ({_quote(col)}) LOCATION '{_literal(path)}'"
-        )
-        parts = [
-            f"PARTITION ({_quote(col)} = '{_literal(value)}') LOCATION '{_literal(folder)}/{col}={_path_value(value)}'"
-            for value, folder in commit.folders
-        ]
-        if parts:
-            self.spark.sql(f"ALTER TABLE {table} ADD {' '.join(parts)}")
+            new_partitions = any(column.isPartition for column in self.spark.catalog.listColumns(table))
+        if new_partitions:
+            self.spark.catalog.recoverPartitions(table)
+        self.spark.catalog.refreshTable(table)
 
     def register_external(self, name: str, path: str) -> DataFrame:
         """Register existing files (for example a landed Parquet file) as a stored table."""
         self._register(name, path)
         return self.spark.table(self.qualified(name))
 
-    # -- reading and writing ----------------------------------------------------------------------
     def exists(self, name: str) -> bool:
         if self.fmt == "delta":
             return self.spark.catalog.tableExists(self.qualified(name))
-        return self.latest_commit(name) is not None
+        if self._registered_at(name) == _place(self.location(name)):
+            return True
+        try:
+            self.spark.read.format(self.fmt).load(self.location(name))
+        except AnalysisException:
+            return False
+        return True
 
     def read(self, name: str) -> DataFrame:
-        """The current version of a stored table, registering it in this session if needed."""
+        """A stored table as it is now, registered in this session if needed."""
+        if not self.exists(name):
+            raise TableNotFoundError(f"there is no table {name} in {self.root}")
         if self.fmt != "delta":
-            commit = self.latest_commit(name)
-            if commit is None:
-                raise TableNotFoundError(f"table {name} has no committed version in {self.root}")
-            self._register(name, commit.version_path, commit)
+            self._register(name, self.location(name))
         return self.spark.table(self.qualified(name))
 
+    def _computed(self, name: str, df: DataFrame) -> DataFrame:
+        """The rows of ``df``, computed once into a folder of their own."""
+        folder = fresh_folder(self.spark, f"computed/{name}")
+        df.write.parquet(folder)
+        log.info("the new rows of %s are in %s", name, folder)
+        return self.spark.read.schema(df.schema).parquet(folder)
+
     def replace(
-        self,
-        name: str,
-        df: DataFrame,
-        *,
-        allow_schema_change: bool = False,
-        require_rows: bool = False,
-        note: str | None = None,
+        self, name: str, df: DataFrame, *, allow_schema_change: bool = False, require_rows: bool = False
     ) -> int:
         """Replace every row of a stored table with ``df`` and return the stored row count.
 
-        The previous version stays registered if the write fails, if ``require_rows`` is set and
-        ``df`` is empty, or if the schema changed without ``allow_schema_change``.
+        The table stays as it is if computing ``df`` fails, if ``require_rows`` is set and ``df`` is
+        empty, or if the schema changed without ``allow_schema_change``.
         """
-        previous = self.latest_commit(name) if self.fmt != "delta" else None
-        if previous is not None and previous.partition_col is not None:
-            raise ValueError(f"{name} is partitioned; use replace_partitions")
-        if previous is not None and not allow_schema_change:
-            old = self.spark.read.format(self.fmt).load(previous.version_path).schema
+        if not allow_schema_change and self.exists(name):
+            old = self.read(name).schema
             if _shape(old) != _shape(df.schema):
-                raise SchemaChangeError(
-                    f"{name}: stored columns {_shape(old)} differ from new {_shape(df.schema)}"
-                )
-        if self.fmt == "delta":
-            return self._replace_delta(name, df, require_rows)
-
-        seq = (previous.seq + 1) if previous is not None else 1
-        path = f"{self.location(name)}/v{seq:06d}-{uuid.uuid4().hex[:12]}"
-        df.write.mode("errorifexists").format(self.fmt).save(path)
-        rows = self.spark.read.format(self.fmt).load(path).count()
+                raise SchemaChangeError(f"{name}: stored columns {_shape(old)} differ from new {_shape(df.schema)}")
+        computed = self._computed(name, df)
+        rows = computed.count()
         if require_rows and rows == 0:
-            raise EmptyRefreshError(f"{name}: refresh produced no rows; previous version kept")
-        self._write_commit(name, Commit(seq, path, rows, note))
-        self._register(name, path)
+            raise EmptyRefreshError(f"{name}: refresh produced no rows; the table was kept")
+        writer = computed.write.format(self.fmt).mode("overwrite")
+        if self.fmt != "delta":
+            writer = writer.option("path", self.location(name))
+        writer.saveAsTable(self.qualified(name))
         return rows
 
-    def _replace_delta(self, name: str, df: DataFrame, require_rows: bool) -> int:
-        if require_rows and df.limit(1).count() == 0:
-            raise EmptyRefreshError(f"{name}: refresh produced no rows; previous version kept")
-        df.write.format("delta").mode("overwrite").saveAsTable(self.qualified(name))
-        return self.spark.table(self.qualified(name)).count()
-
-    # -- partitioned tables -------------------------------------------------------------------------
-    def replace_partitions(
-        self,
-        name: str,
-        df: DataFrame,
-        partition_col: str,
-        touched: list[str],
-        *,
-        note: str | None = None,
-    ) -> int:
-        """Replace the partitions listed in ``touched`` with the rows of ``df``; keep all others.
+    def replace_partitions(self, name: str, df: DataFrame, partition_col: str) -> int:
+        """Replace the partitions that ``df`` has rows for with these rows; keep all others.
 
-        ``df`` holds the complete new content of the touched partitions (its ``partition_col`` is a
-        string). A touched partition without rows in ``df`` is dropped. Only the touched partitions
-        are written, so the cost follows the size of the change, not of the table. Returns the
-        number of rows written.
+        ``partition_col`` is a string column. Only the partitions in ``df`` are written, so the cost
+        follows the size of the change, not of the table. Returns the number of rows written.
         """
         if self.fmt == "delta":
             raise ValueError("partitions are replaced for Parquet tables only; use replace for Delta")
-        previous = self.latest_commit(name)
-        if previous is not None and previous.partition_col != partition_col:
-            raise ValueError(f"{name} is not partitioned by {partition_col}")
-        seq = (previous.seq + 1) if previous is not None else 1
-        path = f"{self.location(name)}/v{seq:06d}-{uuid.uuid4().hex[:12]}"
-        together = df.hint("rebalance", partition_col)  # else every task writes a file per partition
-        together.write.mode("errorifexists").partitionBy(partition_col).format(self.fmt).save(path)
-        written = self.spark.read.schema(df.schema).format(self.fmt).load(path)
-        counts = {str(r[0]): r[1] for r in written.groupBy(partition_col).count().collect()}
-        folders = {v: f for v, f in (previous.folders if previous else ()) if v not in touched}
-        folders |= {v: path for v in touched if v in counts}
-        rows = sum(counts.values())
-        commit = Commit(seq, path, rows, note, partition_col, tuple(sorted(folders.items())), df.schema.json())
-        self._write_commit(name, commit)
-        self._register(name, path, commit)
+        computed = self._computed(name, df)
+        together = computed.hint("rebalance", partition_col)  # else every task writes a file per partition
+        writer = together.write.format(self.fmt).mode("overwrite").partitionBy(partition_col)
+        writer.option("partitionOverwriteMode", "dynamic").save(self.location(name))
+        rows = computed.count()
+        if rows:
+            self._register(name, self.location(name), new_partitions=True)
         return rows
 
 
@@ -339,13 +181,3 @@ def _shape(schema: T.StructType) -> list[tuple[str, str]]:
 
 def _quote(identifier: str) -> str:
     return "`" + identifier.replace("`", "``") + "`"
-
-
-def _literal(value: str) -> str:
-    return value.replace("\\", "\\\\").replace("'", "\\'")
-
-
-def _path_value(value: str) -> str:
-    """A partition value as Spark writes it in a folder name (``%XX`` for special characters)."""
-    special = set("\"#%'*/:=?\\\x7f{[]^") | {chr(c) for c in range(0x20)}
-    return "".join(f"%{ord(ch):02X}" if ch in special else ch for ch in value)

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from scorewell.plans.market import IncrementalMarketTable, latest_fetch
+from scorewell.plans.market import IncrementalMarketTable
 from scorewell.plans.reports import LEVEL
 from scorewell.sources.catalog import TableStore
 
@@ -62,9 +62,8 @@ def feed_upsert_stream(
     def upsert(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
         try:
-            high = latest_fetch(batch)
-            if high is not None:
-                market.apply(batch, applied_through=high)
+            if not batch.isEmpty():
+                market.apply(batch)
         finally:
             batch.unpersist()
 
@@ -86,7 +85,7 @@ def category_counts_stream(
     counts = student_stream.groupBy(LEVEL).count()
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        store.replace(table, batch, note=str(batch_id))
+        store.replace(table, batch)
 
     return _run(counts.writeStream.outputMode("complete").foreachBatch(publish), checkpoint, once)
 

@@ -66,42 +66,46 @@ def test_an_empty_refresh_can_be_refused(spark, scratch_dir):
     assert store.read("t").count() == 2
 
 
-def test_commit_records_keep_a_note(spark, scratch_dir):
-    store = TableStore(spark, root=scratch_dir, database="cat_g")
-    store.replace("t", _rows(spark, 1), note="2025-01-01T00:00:00+00:00")
-    fresh = TableStore(spark, root=scratch_dir, database="cat_g")
-    assert fresh.latest_commit("t").note == "2025-01-01T00:00:00+00:00"
-
-
 def _monthly(spark, rows):
     return spark.createDataFrame(rows, "id long, v string, month string")
 
 
-def test_partitioned_refresh_rewrites_only_touched_partitions(spark, scratch_dir):
+def test_partitioned_refresh_rewrites_only_its_partitions(spark, scratch_dir):
     store = TableStore(spark, root=scratch_dir, database="cat_p")
-    store.replace_partitions(
-        "t", _monthly(spark, [(1, "a", "2025-01"), (2, "b", "2025-02")]), "month", ["2025-01", "2025-02"]
-    )
-    first = store.latest_commit("t").version_path
-    store.replace_partitions("t", _monthly(spark, [(3, "c", "2025-02")]), "month", ["2025-02", "2025-03"])
+    store.replace_partitions("t", _monthly(spark, [(1, "a", "2025-01"), (2, "b", "2025-02")]), "month")
+    untouched = store.read("t").where("month = '2025-01'").inputFiles()
+    store.replace_partitions("t", _monthly(spark, [(3, "c", "2025-02"), (4, "d", "2025-03")]), "month")
     rows = sorted(tuple(r) for r in store.read("t").collect())
-    assert rows == [(1, "a", "2025-01"), (3, "c", "2025-02")]
-    plan = store.read("t").where("month = '2025-01'")._jdf.queryExecution().executedPlan().toString()
-    assert first in plan
-    # Emptying a touched partition drops it.
-    store.replace_partitions("t", _monthly(spark, []), "month", ["2025-01"])
-    assert sorted(tuple(r) for r in store.read("t").collect()) == [(3, "c", "2025-02")]
+    assert rows == [(1, "a", "2025-01"), (3, "c", "2025-02"), (4, "d", "2025-03")]
+    assert store.read("t").where("month = '2025-01'").inputFiles() == untouched
+    assert store.replace_partitions("t", _monthly(spark, []), "month") == 0
+    assert store.read("t").count() == 3
+
+
+def test_partitions_can_be_refreshed_from_the_table_itself(spark, scratch_dir):
+    store = TableStore(spark, root=scratch_dir, database="cat_s")
+    store.replace_partitions("t", _monthly(spark, [(1, "a", "2025-01"), (2, "b", "2025-02")]), "month")
+    store.replace_partitions("t", store.read("t").where("month = '2025-01'").withColumn("v", F.lit("z")), "month")
+    assert sorted(tuple(r) for r in store.read("t").collect()) == [(1, "z", "2025-01"), (2, "b", "2025-02")]
+
+
+def test_files_replaced_under_a_registered_table_are_read_anew(spark, scratch_dir):
+    store = TableStore(spark, root=scratch_dir, database="cat_x")
+    landed = f"{scratch_dir}/landed"
+    for n in (3, 5):
+        _rows(spark, n).write.mode("overwrite").parquet(landed)
+        assert store.register_external("t", landed).count() == n
 
 
 def test_partitioned_table_is_rebuilt_in_a_new_session(spark, scratch_dir):
     store = TableStore(spark, root=scratch_dir, database="cat_q")
-    store.replace_partitions("t", _monthly(spark, [(1, "a", "2025-01")]), "month", ["2025-01"])
-    store.replace_partitions("t", _monthly(spark, [(2, "b", "2025-02")]), "month", ["2025-02"])
-    store.replace_partitions("t", _monthly(spark, [(3, "c", "2025-01")]), "month", ["2025-01"])
+    store.replace_partitions("t", _monthly(spark, [(1, "a", "2025-01")]), "month")
+    store.replace_partitions("t", _monthly(spark, [(2, "b", "2025-02")]), "month")
+    store.replace_partitions("t", _monthly(spark, [(3, "c", "2025-01")]), "month")
     spark.sql("DROP TABLE cat_q.t")  # what a new session's empty catalog looks like
     later = TableStore(spark, root=scratch_dir, database="cat_q")
     assert sorted(tuple(r) for r in later.read("t").collect()) == [(2, "b", "2025-02"), (3, "c", "2025-01")]
-    later.replace_partitions("t", _monthly(spark, [(4, "d", "2025-03")]), "month", ["2025-03"])
+    later.replace_partitions("t", _monthly(spark, [(4, "d", "2025-03")]), "month")
     assert later.read("t").count() == 3
 
 
@@ -112,51 +116,28 @@ def test_a_catalog_entry_with_other_columns_is_replaced(spark, scratch_dir):
     second.replace("t", spark.range(3))
     assert second.read("t").dtypes == [("id", "bigint")] and second.read("t").count() == 3
     third = TableStore(spark, root=f"{scratch_dir}/c", database="cat_r")
-    third.replace_partitions("t", _monthly(spark, [(1, "a", "2025-01")]), "month", ["2025-01"])
+    third.replace_partitions("t", _monthly(spark, [(1, "a", "2025-01")]), "month")
     assert third.read("t").count() == 1
 
 
-def test_a_writer_with_a_stale_view_cannot_commit(spark, scratch_dir):
-    first = TableStore(spark, root=scratch_dir, database="cat_s")
-    first.replace("t", _rows(spark, 1))
-    second = TableStore(spark, root=scratch_dir, database="cat_s")
-    assert second.latest_commit("t").seq == 1
-    first.replace("t", _rows(spark, 2))
-    with pytest.raises(Exception):
-        second.replace("t", _rows(spark, 3))
-    second.refresh("t")
-    assert second.read("t").count() == 2
-    assert second.replace("t", _rows(spark, 4)) == 4
-
-
-def test_a_partitioned_table_emptied_by_its_last_commit_reads_empty_in_a_new_session(spark, scratch_dir):
-    store = TableStore(spark, root=scratch_dir, database="cat_t")
-    store.replace_partitions("t", _monthly(spark, [(1, "a", "2025-01")]), "month", ["2025-01"])
-    store.replace_partitions("t", _monthly(spark, []), "month", ["2025-01"])
-    spark.sql("DROP TABLE cat_t.t")  # what a new session's empty catalog looks like
-    later = TableStore(spark, root=scratch_dir, database="cat_t")
-    table = later.read("t")
-    assert table.count() == 0 and table.columns == ["id", "v", "month"]
-
-
 def test_partition_values_with_special_characters(spark, scratch_dir):
     store = TableStore(spark, root=scratch_dir, database="cat_u")
     values = ["a/b", "c=d", "e'f", "g h"]
     rows = [(i, "x", v) for i, v in enumerate(values)]
-    store.replace_partitions("t", _monthly(spark, rows), "month", values)
+    store.replace_partitions("t", _monthly(spark, rows), "month")
     got = sorted(r.month for r in store.read("t").collect())
     assert got == sorted(values)
-    store.replace_partitions("t", _monthly(spark, [(9, "y", "a/b")]), "month", ["a/b", "c=d"])
+    store.replace_partitions("t", _monthly(spark, [(9, "y", "a/b")]), "month")
     got = sorted((r.month, r.id) for r in store.read("t").collect())
-    assert got == [("a/b", 9), ("e'f", 2), ("g h", 3)]
+    assert got == [("a/b", 9), ("c=d", 1), ("e'f", 2), ("g h", 3)]
 
 
 def test_a_new_store_does_not_show_partitions_of_another(spark, scratch_dir):
     first = TableStore(spark, root=f"{scratch_dir}/a", database="cat_v")
     months = ["2025-01", "2025-02"]
-    first.replace_partitions("t", _monthly(spark, [(1, "a", months[0]), (2, "b", months[1])]), "month", months)
+    first.replace_partitions("t", _monthly(spark, [(1, "a", months[0]), (2, "b", months[1])]), "month")
     second = TableStore(spark, root=f"{scratch_dir}/b", database="cat_v")
-    second.replace_partitions("t", _monthly(spark, [(3, "c", months[1])]), "month", [months[1]])
+    second.replace_partitions("t", _monthly(spark, [(3, "c", months[1])]), "month")
     assert [r.id for r in second.read("t").collect()] == [3]
     assert sorted(r.id for r in first.read("t").collect()) == [1, 2]
 
@@ -169,16 +150,7 @@ def test_stores_with_other_roots_read_their_own_tables(spark, scratch_dir):
     assert first.read("t").count() == 3 and second.read("t").count() == 9
 
 
-def test_a_stopped_commit_does_not_block_the_next(spark, scratch_dir):
-    store = TableStore(spark, root=scratch_dir, database="cat_x")
-    store.replace("t", _rows(spark, 1))
-    # What a writer leaves that stops before its record is renamed into place.
-    spark.range(1).write.json(f"{store.location('t')}/_staged/staged-left")
-    later = TableStore(spark, root=scratch_dir, database="cat_x")
-    assert later.replace("t", _rows(spark, 5)) == 5 and later.read("t").count() == 5
-
-
 def test_partitions_of_delta_tables_are_refused(spark, scratch_dir):
     store = TableStore(spark, root=scratch_dir, database="cat_y", fmt="delta")
     with pytest.raises(ValueError, match="Parquet"):
-        store.replace_partitions("t", _monthly(spark, []), "month", [])
+        store.replace_partitions("t", _monthly(spark, []), "month")

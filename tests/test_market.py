@@ -37,9 +37,7 @@ def test_monthly_batches_and_restart_give_the_whole_feed_result(spark, sf001, sc
     assert resumed.applied_through() is not None
     resumed.apply_feed(feed, period="month")
     assert _sorted(resumed.read()) == expected
-    before = resumed.store.latest_commit("market_bars").seq
-    resumed.apply_feed(feed)
-    assert resumed.store.latest_commit("market_bars").seq == before
+    assert resumed.apply_feed(feed) is None
 
 
 def test_reapplying_a_batch_changes_nothing_and_missing_fetches_remove_bars(spark, scratch_dir):
@@ -57,6 +55,28 @@ def test_reapplying_a_batch_changes_nothing_and_missing_fetches_remove_bars(spar
     assert _sorted(table.read()) == first and len(first) == 2
     table.apply(spark.createDataFrame(later, FEED_SCHEMA))
     assert [r.Date for r in table.read().collect()] == ["2025-01-03"]
+    table.apply(batch)  # the earlier fetch arrives once more, after the one that found nothing
+    assert [r.Date for r in table.read().collect()] == ["2025-01-03"]
+
+
+def test_batches_in_any_order_and_fetches_that_land_late(spark, scratch_dir):
+    # Invented bars: B is fetched at the recorded point but lands later, C landed a day late.
+    def fetch(ticker, close, at):
+        return (ticker, _dt.date(2025, 1, 2), 1.0, 2.0, 0.5, close, 1.4, 10, at)
+
+    rows = [fetch("A", 1.0, _ts(2)), fetch("A", 2.0, _ts(5)), fetch("B", 3.0, _ts(5)), fetch("C", 4.0, _ts(4))]
+    expected = _sorted(market.market_bars(spark.createDataFrame(rows, FEED_SCHEMA)))
+    for number, order in enumerate(([1, 0, 2, 3], [3, 2, 1, 0])):
+        table = market.IncrementalMarketTable(TableStore(spark, root=f"{scratch_dir}/{number}", database="inc_c"))
+        for i in order:
+            table.apply(spark.createDataFrame([rows[i]], FEED_SCHEMA))
+        assert _sorted(table.read()) == expected
+    table = market.IncrementalMarketTable(TableStore(spark, root=f"{scratch_dir}/late", database="inc_c"))
+    table.apply_feed(spark.createDataFrame(rows[:2], FEED_SCHEMA))
+    table.apply_feed(spark.createDataFrame(rows, FEED_SCHEMA))
+    assert [r.Ticker for r in table.read().orderBy("Ticker").collect()] == ["A", "B"]
+    table.apply_feed(spark.createDataFrame(rows, FEED_SCHEMA), late=_dt.timedelta(days=2))
+    assert _sorted(table.read()) == expected
 
 
 def test_empty_refresh_keeps_the_previous_table(spark, sf001, scratch_dir):

@@ -55,6 +55,7 @@ CASES = [
     (jobs.sql_scan_all, reports.STUDENT_TABLE_SQL, False),
     (jobs.score_columns, reports.SCORE_COLUMNS_SQL, False),
     (jobs.load_student_table, reports.STUDENT_TABLE_SQL, False),
+    (jobs.named_catalog_load, jobs.NAMED_CATALOG_LOAD_SQL, False),
     (jobs.ytd_market_bars, market.MARKET_REFRESH_SQL, False),
     (jobs.market_bars, market.MARKET_BARS_SQL, False),
     (jobs.market_row_count, market.MARKET_ROW_COUNT_SQL, False),
