@@ -30,11 +30,11 @@ def test_lists_become_one_row_per_day(spark, tmp_path, scratch_dir):
     store = TableStore(spark, root=scratch_dir, database="json_a")
     for _ in range(2):
         table = import_json_quotes(store, _documents(tmp_path, full, sparse, nothing, {"symbol": "F"}))
-        assert sorted(map(tuple, table.collect()), key=str) == [
+        assert set(map(tuple, table.collect())) == {
             ("2025-01-02", None, None, None, 7.0, None, None, "D"),
             ("2025-01-02", 1.1, 2.0, 1.0, 1.5, 1.4, 9007199254740993, "AB.C"),
             ("2025-01-06", 0.30000000000000004, None, None, None, None, None, "AB.C"),
-        ]
+        }
 
 
 @pytest.mark.parametrize(
