@@ -30,7 +30,7 @@ RUN = 3
 RISE = 7
 #: Node numbers are the place of their first leaf times this, plus the number of climbs below them.
 _CLIMBS = 64
-#: So many stored rows above the leaves, of about 2 KB, go to every executor. More are joined by a shuffle.
+#: So many stored rows above the leaves, of about 3 KB, go to every executor. More are joined by a shuffle.
 MOST_SHARED_NODES = 20_000
 #: What makes up a leaf, in this order, after the id.
 LEAF_COLUMNS = ("source", "lang", "n_chars", "text")
@@ -109,6 +109,16 @@ def _linked_levels(nodes: DataFrame, rise: int) -> tuple[list[DataFrame], DataFr
     return linked, reduce(DataFrame.union, tops)
 
 
+def _with_longer_links(nodes: DataFrame) -> DataFrame:
+    """Link every row with its parent's parent, if there is one, which halves the steps of a climb."""
+    link = ["parent", "siblings", "before", "after", "subroot"]
+    above = nodes.select(F.col("node").alias("_at"), F.struct(*link).alias("_next"))
+    joined = {name: F.concat(name, f"_next.{name}") for name in ("siblings", "before", "after")}
+    joined |= {"parent": F.col("_next.parent"), "subroot": F.coalesce("subroot", "_next.subroot")}
+    longer = [F.when(F.col("_next").isNull(), F.col(name)).otherwise(joined[name]).alias(name) for name in link]
+    return nodes.join(above, F.col("parent") == F.col("_at"), "left").select("node", *longer)
+
+
 @contextmanager
 def _recursion_over_all_rows(spark: SparkSession) -> Iterator[None]:
     """Lifts Spark's limit on the rows of a recursive query, which is meant for queries that never end."""
@@ -167,6 +177,7 @@ def verify_rows(
 
     nodes = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), [*over_sources, *higher])
     nodes = nodes.withColumn("parent", F.nullif("parent", F.lit(root["node"])))
+    nodes = written(_with_longer_links(nodes), "manifest")
     if nodes.count() <= MOST_SHARED_NODES:
         nodes = F.broadcast(nodes)
     with _recursion_over_all_rows(spark):
