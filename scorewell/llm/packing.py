@@ -14,6 +14,7 @@ stretches, so that the sequences, read by their numbers, keep to the order of th
 from __future__ import annotations
 
 import os
+import re
 import zlib
 from array import array
 from collections.abc import Callable, Iterator
@@ -35,6 +36,8 @@ CHILDREN = 6
 FREE_WHEN_FULL = 8
 #: Words whose tokens a worker remembers before it starts afresh.
 REMEMBERED = 1_000_000
+#: White space that the tokenizer may join with what stands before it.
+_LONGER_GAP = re.compile(r"[ \n](?:\s|\Z)")
 
 
 class WordTokens:
@@ -63,21 +66,17 @@ class WordTokens:
 
     def encode(self, text: str) -> bytes:
         """The ids as little-endian unsigned 32-bit numbers."""
-        first, *rest = text.replace("\n", " \n").split(" ")
-        if any(special in text for special in self._special) or not all(map(_starts_a_word, rest)):
+        if _LONGER_GAP.search(text) or any(special in text for special in self._special):
             return self._encoded([text])[0]
+        first, *rest = text.replace("\n", " \n").split(" ")
         if len(self._words) > REMEMBERED:
             self.forget()
-        new = list({word for word in rest if word not in self._words})
+        new = list(set(rest).difference(self._words))
         if new:
             self._words.update(zip(new, self._encoded([word if word[0] == "\n" else " " + word for word in new])))
         return b"".join([self._encoded([first])[0], *map(self._words.__getitem__, rest)])
 
 
-def _starts_a_word(word: str) -> bool:
-    return not word.removeprefix("\n")[:1].isspace() and word not in ("", "\n")
-
-
 @lru_cache(maxsize=2)
 def _tokens(path: str) -> WordTokens:
     return WordTokens(path)
