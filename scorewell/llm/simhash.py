@@ -15,19 +15,22 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from itertools import combinations
+from math import comb
 
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 
 from scorewell.llm.components import connected_components
 from scorewell.llm.tables import written
 
-#: Blocks that must agree in a grid. More make smaller cells and more grids.
+#: Blocks that must agree in a grid, at least. More make smaller cells and more grids.
 AGREEING_BLOCKS = 3
+#: Comparisons of two fingerprints that take as long as moving one into a cell.
+COMPARED_PER_MOVED = 1000
 #: Fingerprints of a cell that one tile holds.
 TILE = 2048
 _EVEN_BITS = 0x5555555555555555
@@ -58,11 +61,24 @@ def _signed(value: int) -> int:
     return value - (1 << 64) if value >= 1 << 63 else value
 
 
-def grid_masks(max_bits: int) -> list[int]:
+def agreeing_blocks(n_prints: int, max_bits: int) -> int:
+    """How many blocks should agree in a grid so that ``n_prints`` fingerprints take the least work.
+
+    A count of ones in two random bits carries one and a half bits, which tells the size of a cell.
+    """
+
+    def work(agreeing: int) -> float:
+        cell = n_prints / 2 ** (48 * agreeing / (agreeing + max_bits))
+        return comb(agreeing + max_bits, agreeing) * (COMPARED_PER_MOVED + cell)
+
+    return min(range(AGREEING_BLOCKS, max(AGREEING_BLOCKS + 1, 33 - max_bits)), key=work)
+
+
+def grid_masks(max_bits: int, agreeing: int = AGREEING_BLOCKS) -> list[int]:
     """For each choice of agreeing blocks, the bits of the segment counts in them."""
-    blocks = np.array_split(np.arange(32), max_bits + AGREEING_BLOCKS)
+    blocks = np.array_split(np.arange(32), max_bits + agreeing)
     masks = [sum(3 << (2 * int(s)) for s in block) for block in blocks]
-    return [_signed(sum(chosen)) for chosen in combinations(masks, AGREEING_BLOCKS)]
+    return [_signed(sum(chosen)) for chosen in combinations(masks, agreeing)]
 
 
 def spanning_links(prints: np.ndarray, max_bits: int) -> list[tuple[int, int]]:
@@ -81,12 +97,15 @@ def spanning_links(prints: np.ndarray, max_bits: int) -> list[tuple[int, int]]:
     return links
 
 
-def linked_fingerprints(prints: DataFrame, max_bits: int) -> DataFrame:
-    """From distinct ``fingerprint`` values, pairs (a, b) that connect all linked ones."""
+def linked_fingerprints(prints: DataFrame, max_bits: int, agreeing: int = AGREEING_BLOCKS) -> DataFrame:
+    """From distinct ``fingerprint`` values, pairs (a, b) that connect all linked ones.
+
+    ``agreeing`` changes how much work that is, not what is found.
+    """
     bits = F.col("fingerprint")
     one, other = (b.bitwiseAND(F.lit(_EVEN_BITS)) for b in (bits, F.shiftrightunsigned(bits, 1)))
     counts = F.shiftleft(one.bitwiseAND(other), 1).bitwiseOR(one.bitwiseXOR(other))
-    keys = F.array(*(counts.bitwiseAND(F.lit(mask)) for mask in grid_masks(max_bits)))
+    keys = F.array(*(counts.bitwiseAND(F.lit(mask)) for mask in grid_masks(max_bits, agreeing)))
     cells = prints.select("fingerprint", F.posexplode(keys).alias("grid", "cell"))
     shared = cells.groupBy("grid", "cell").count().where(F.col("count") > 1)
     tiles = F.ceil(F.col("count") / TILE)
@@ -108,6 +127,25 @@ def linked_fingerprints(prints: DataFrame, max_bits: int) -> DataFrame:
     return tiled.mapInPandas(link, "a long, b long").distinct()
 
 
+def _grouped(
+    docs: DataFrame, shingle: int, max_bits: int, seed: int, id_col: str, text_col: str, *more: Column
+) -> DataFrame:
+    """Per row of ``docs``: ``id_col``, fingerprint, ``more``, and its group as root and component_id."""
+
+    @pandas_udf("long")
+    def printed(texts: pd.Series) -> pd.Series:
+        return texts.map(lambda text: _signed(fingerprint(text, shingle, seed))).astype("int64")
+
+    prints = printed(F.coalesce(text_col, F.lit(""))).alias("fingerprint")
+    marked = written(docs.select(id_col, prints, *more), "simhash")
+    prints = marked.groupBy("fingerprint").agg(F.min(id_col).alias("_first"))
+    links = linked_fingerprints(prints.select("fingerprint"), max_bits, agreeing_blocks(marked.count(), max_bits))
+    roots = connected_components(links).withColumnRenamed("node", "fingerprint")
+    members = prints.join(roots, "fingerprint", "left").withColumn("root", F.coalesce("root", "fingerprint"))
+    firsts = members.groupBy("root").agg(F.min("_first").alias("component_id"))
+    return marked.join(members.join(firsts, "root").select("fingerprint", "root", "component_id"), "fingerprint")
+
+
 def simhash_groups(
     docs: DataFrame,
     shingle: int = 3,
@@ -123,19 +161,7 @@ def simhash_groups(
     any other. Null ids are never the smallest; a group with null ids only has a null component. Repeated
     rows give repeated results. An empty table gives an empty result.
     """
-
-    @pandas_udf("long")
-    def printed(texts: pd.Series) -> pd.Series:
-        return texts.map(lambda text: _signed(fingerprint(text, shingle, seed))).astype("int64")
-
-    marked = written(docs.select(id_col, printed(F.coalesce(text_col, F.lit(""))).alias("fingerprint")), "simhash")
-    prints = marked.groupBy("fingerprint").agg(F.min(id_col).alias("_first"))
-    links = linked_fingerprints(prints.select("fingerprint"), max_bits)
-    roots = connected_components(links).withColumnRenamed("node", "fingerprint")
-    members = prints.join(roots, "fingerprint", "left").withColumn("root", F.coalesce("root", "fingerprint"))
-    firsts = members.groupBy("root").agg(F.min("_first").alias("component_id"))
-    members = members.join(firsts, "root").select("fingerprint", "component_id")
-    return marked.join(members, "fingerprint").select(
+    return _grouped(docs, shingle, max_bits, seed, id_col, text_col).select(
         id_col, F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"), "component_id"
     )
 
@@ -143,10 +169,30 @@ def simhash_groups(
 def keep_first_of_groups(
     docs: DataFrame, shingle: int = 3, max_bits: int = 3, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
-    """The rows of ``docs`` whose id is the smallest of their near-duplicate group.
+    """One row of ``docs`` for each group of near-duplicates: that with the smallest id.
 
-    Rows with a null id stay, as nothing tells them apart from others.
+    Ids need not be unique. Of several texts with that id in the group one stays, and of rows that repeat
+    both id and text as well. Null ids come last, so a group without any other id keeps one such row.
     """
-    groups = simhash_groups(docs, shingle, max_bits, id_col=id_col, text_col=text_col)
-    gone = groups.where(F.col(id_col) != F.col("component_id")).select(id_col).distinct()
-    return docs.join(gone, id_col, "left_anti").select(docs.columns)
+    text_key = F.xxhash64(text_col).alias("text_key")
+    grouped = _grouped(docs, shingle, max_bits, 42, id_col, text_col, text_key)
+    is_first = F.col(id_col).eqNullSafe(F.col("component_id"))
+    found = grouped.where(is_first).groupBy("root", id_col, "text_key").count()
+    chosen = found.groupBy("root").agg(F.min("text_key").alias("chosen"))
+    gone = (
+        grouped.join(chosen, "root")
+        .where(~is_first | (F.col("text_key") != F.col("chosen")))
+        .select(F.col(id_col).alias("gone_id"), F.col("text_key").alias("gone_key"))
+        .distinct()
+    )
+
+    def same(keys: DataFrame) -> Column:
+        name, key = keys.columns
+        return docs[id_col].eqNullSafe(keys[name]) & (F.xxhash64(docs[text_col]) == keys[key])
+
+    repeated = written(found.where("count > 1").select(F.col(id_col).alias("again_id"), "text_key"), "repeated")
+    kept = docs.join(gone, same(gone), "left_anti")
+    if repeated.isEmpty():
+        return kept
+    once = kept.join(repeated, same(repeated), "left_semi").dropDuplicates([id_col, text_col])
+    return kept.join(repeated, same(repeated), "left_anti").union(once)

@@ -11,6 +11,8 @@ All blocks of queries meet all blocks of rows. Each meeting gives ``k`` rows for
 
 from __future__ import annotations
 
+from operator import mul
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
@@ -18,8 +20,12 @@ from pyspark.sql import functions as F
 
 #: Rows in a block of the index.
 BLOCK_ROWS = 1 << 16
-#: Queries that meet a block in one task.
+#: Queries that meet a block in one task, at least and at most. The index is copied for every block of queries,
+#: so there are only as many as keep all cores busy.
 BLOCK_QUERIES = 256
+MOST_QUERIES = 1 << 15
+#: Scores are ordered as unsigned numbers of so many bytes, so that none is too large.
+ORDER_BYTES = 20
 
 
 def _padded(vectors: pd.Series, width: int) -> np.ndarray:
@@ -51,7 +57,7 @@ def add_slices(slices: np.ndarray, query: np.ndarray) -> list[np.ndarray]:
     """
     weights: dict[int, list[np.ndarray]] = {}
     for positive in (True, False):
-        factors = np.abs(query) * ((query > 0) == positive)
+        factors = np.abs(query).view(np.uint64) * ((query > 0) == positive)
         for shift in range(int(factors.max()).bit_length()):
             chosen = slices[np.flatnonzero((factors >> shift) & 1)]
             for digit in range(slices.shape[1]):
@@ -87,6 +93,12 @@ def top_rows(total: list[np.ndarray], allowed: np.ndarray, k: int) -> np.ndarray
     return np.concatenate([rows, ties[: k - len(rows)]])
 
 
+def query_blocks(queries: int, blocks: int, cores: int) -> int:
+    """In how many blocks the queries meet each of the index's ``blocks``."""
+    fewest, most = (max(1, -(-queries // size)) for size in (MOST_QUERIES, BLOCK_QUERIES))
+    return max(fewest, min(most, -(-4 * cores // blocks)))
+
+
 def quantised(vector: Column, scale: int) -> Column:
     """floor(scale * x) for every component x; null if the vector or a component is null or not finite."""
     whole = F.transform(vector, lambda x: F.floor(scale * x.cast("double")))
@@ -109,8 +121,11 @@ def nearest_vectors(
     ``is_query`` tells which rows of ``vectors`` are queries. The result has query_id, rank from 1,
     ``id_col`` and score; equal scores are ranked by id. With fewer rows a query has fewer results.
     Rows take no part if their id or vector is null or a component is null or not finite. Of rows that
-    repeat an id one is used. Shorter vectors count as filled up with zeros. An empty table gives an
-    empty result.
+    repeat an id one is used. Shorter vectors, also empty ones, count as filled up with zeros. An empty
+    table gives an empty result.
+
+    Quantised components and scores are whole numbers of 64 bits. Components beyond count as the largest
+    such number. Rows are ranked by their full scores, which are shown as the largest if they are beyond.
     """
     rows = vectors.select(
         F.col(id_col).cast("long").alias("id"), quantised(F.col(vector_col), scale).alias("vector"),
@@ -118,7 +133,9 @@ def nearest_vectors(
     ).dropna()
     size = rows.agg(F.count("*").alias("n"), F.sum(F.col("asks").cast("long")).alias("q"), F.max(F.size("vector")).alias("w"))
     n, q, width = size.first()
-    blocks, asked = max(1, -(-n // BLOCK_ROWS)), max(1, -(-(q or 0) // BLOCK_QUERIES))
+    width = max(1, width or 1)
+    blocks = max(1, -(-n // BLOCK_ROWS))
+    asked = query_blocks(q or 0, blocks, vectors.sparkSession.sparkContext.defaultParallelism)
 
     def index(key: tuple, group: pd.DataFrame) -> pd.DataFrame:
         group = group.assign(text=group["vector"].map(str)).sort_values(["id", "text"])
@@ -141,12 +158,18 @@ def nearest_vectors(
                 allowed[: len(ids)][ids == name] = 0
                 total = add_slices(slices, query)
                 best = top_rows(total, np.packbits(allowed, bitorder="little").view("<u8"), k)
-                value = np.zeros(len(best), np.int64)
+                whole = np.int64 if len(total) < 63 else object
+                value = np.zeros(len(best), whole)
                 for digit, bits in enumerate(total):
-                    value += ((bits[best // 64] >> (best % 64).astype(np.uint64)) & np.uint64(1)).astype(np.int64) << digit
-                constant = int(query @ low) + int(query[query < 0].sum()) * ((1 << slices.shape[1]) - 1)
-                found.extend((name, int(ids[row]), int(score) + constant) for row, score in zip(best, value))
-        return pd.DataFrame(found, columns=["query_id", "id", "score"], dtype="int64")
+                    value += ((bits[best // 64] >> (best % 64).astype(np.uint64)) & np.uint64(1)).astype(whole) << digit
+                factors = query.tolist()
+                constant = sum(map(mul, factors, low.tolist()))
+                constant += sum(f for f in factors if f < 0) * ((1 << slices.shape[1]) - 1)
+                for row, above in zip(best, value.tolist()):
+                    score = above + constant
+                    order = (score + (1 << (8 * ORDER_BYTES - 1))).to_bytes(ORDER_BYTES, "big")
+                    found.append((name, int(ids[row]), min(max(score, -(1 << 63)), (1 << 63) - 1), order))
+        return pd.DataFrame(found, columns=["query_id", "id", "score", "order"])
 
     placed = rows.withColumn("block", F.pmod(F.xxhash64("id"), F.lit(blocks)))
     sliced = placed.groupBy("block").applyInPandas(index, "block long, ids binary, low binary, slices binary")
@@ -156,8 +179,8 @@ def nearest_vectors(
     found = (
         queries.groupBy("block", "asked")
         .cogroup(sliced.groupBy("block", "asked"))
-        .applyInPandas(search, "query_id long, id long, score long")
+        .applyInPandas(search, "query_id long, id long, score long, order binary")
     )
-    order = Window.partitionBy("query_id").orderBy(F.desc("score"), "id")
+    order = Window.partitionBy("query_id").orderBy(F.desc("order"), "id")
     ranked = found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
     return ranked.select("query_id", "rank", F.col("id").alias(id_col), "score")

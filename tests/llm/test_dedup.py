@@ -104,7 +104,23 @@ def test_fingerprints_and_groups(documents, odd_texts):
     assert kept == set(components)
 
 
-def test_chains_and_large_cells_keep_every_link(spark, monkeypatch):
+def test_one_row_of_each_group_stays_although_ids_repeat(documents):
+    one, two, three = (" ".join(f"{name}{i}" for i in range(60)) for name in "abc")
+    near = one + " more"
+    rows = [(4, one), (4, one), (4, near), (4, two), (7, one), (None, one), (None, three), (None, three), (9, None), (8, "")]
+    kept = simhash.keep_first_of_groups(documents([t for _, t in rows], ids=[i for i, _ in rows]))
+    assert kept.columns == documents([]).columns
+    found = sorted(((r.doc_id, r.text) for r in kept.collect()), key=str)
+    assert len(found) == 4 and (4, two) in found and (None, three) in found and (8, "") in found
+    assert (4, one) in found or (4, near) in found
+
+
+def test_more_fingerprints_let_more_blocks_agree():
+    assert simhash.agreeing_blocks(10**6, 3) == simhash.AGREEING_BLOCKS < simhash.agreeing_blocks(10**12, 3)
+
+
+@pytest.mark.parametrize("agreeing", [1, 3, 5])
+def test_chains_and_large_cells_keep_every_link(spark, monkeypatch, agreeing):
     monkeypatch.setattr(simhash, "TILE", 8)
     chance = random.Random(2)
     prints = {0, (1 << 64) - 1}
@@ -117,7 +133,7 @@ def test_chains_and_large_cells_keep_every_link(spark, monkeypatch):
         prints.update(one ^ (1 << b) for b in range(0, 64, 3))
     prints = sorted(prints)
     signed = [p - (1 << 64) if p >> 63 else p for p in prints]
-    links = simhash.linked_fingerprints(spark.createDataFrame([(p,) for p in signed], "fingerprint long"), 3)
+    links = simhash.linked_fingerprints(spark.createDataFrame([(p,) for p in signed], "fingerprint long"), 3, agreeing)
     roots = {r.node: r.root for r in connected_components(links).collect()}
     found, wanted = {}, {}
     for p, component in zip(signed, brute_force_components(prints, 3)):

@@ -77,3 +77,24 @@ def test_nearest_vectors(spark, monkeypatch, block):
     few = nearest_vectors(df.where("vec_id < 3"), F.col("vec_id") % 20 == 0, k=5)
     assert few.count() == 2
     assert nearest_vectors(df.limit(0), F.col("vec_id") % 20 == 0).count() == 0
+
+
+def test_huge_and_empty_vectors_and_repeated_ids(spark):
+    huge = [[1e17, -1e17], [-1e17, 1e17], [9e16, -1e17], [1.0, 2.0], [0.5, -3.0], []]
+    rows = [(i, v, "x", 1) for i, v in enumerate(huge)]
+    schema = "vec_id long, embedding array<double>, id string, block int"
+    df = spark.createDataFrame(rows + rows[3:], schema)
+    whole = [[math.floor(64 * x) for x in v] for v in huge]
+    found = nearest_vectors(df, F.lit(True), k=4).orderBy("query_id", "rank").collect()
+    for query, mine in enumerate(whole):
+        scores = [(-sum(a * b for a, b in zip(mine, v)), i) for i, v in enumerate(whole) if i != query]
+        best = [(i, min(max(-s, -(2**63)), 2**63 - 1)) for s, i in sorted(scores)[:4]]
+        assert [(r.vec_id, r.score) for r in found if r.query_id == query] == best
+    empty = spark.createDataFrame([(1, []), (2, [])], "vec_id long, embedding array<double>")
+    assert [tuple(r) for r in nearest_vectors(empty, F.col("vec_id") == 1).collect()] == [(1, 1, 2, 0)]
+
+
+def test_the_index_is_copied_no_more_often_than_cores_need():
+    assert top_k.query_blocks(2_000, 1, 8) == 8
+    assert top_k.query_blocks(50_000_000, 15_259, 4_000) == 1526
+    assert top_k.query_blocks(0, 1, 8) == 1
