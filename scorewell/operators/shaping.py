@@ -8,11 +8,12 @@ with a single ``Expand``/``Generate`` step: no shuffle and no loop over symbols
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from scorewell.functions import all_missing
+from scorewell.storage import fresh_folder
 
 
 class ColumnNameCollisionError(ValueError):
@@ -46,6 +47,25 @@ def drop_empty_rows(df: DataFrame, measures: list[str]) -> DataFrame:
     return df.na.drop(how="all", subset=measures)
 
 
+def number_rows(df: DataFrame, order_col: str, name: str = "row_number") -> DataFrame:
+    """Number the rows from 0 in the order of ``order_col``, without bringing them into one task.
+
+    Rows are sorted in ranges and stored below the checkpoint folder. Only the sizes of the ranges are
+    summed up in one place. Rows that tie are numbered in any order.
+    """
+    spark = df.sparkSession
+    path = fresh_folder(spark, "numbered")
+    ranges = df.repartitionByRange(order_col).sortWithinPartitions(order_col)
+    ranges.withColumn("_place", F.monotonically_increasing_id()).write.parquet(path)
+    # The upper bits of a place are the number of its range, the lower 33 count the rows in it.
+    stored = spark.read.parquet(path).withColumn("_range", F.shiftright("_place", 33))
+    before = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    starts = stored.groupBy("_range").count().select("_range", F.sum("count").over(before).alias("_start"))
+    within = F.col("_place").bitwiseAND(F.lit((1 << 33) - 1))
+    numbered = stored.join(F.broadcast(starts), "_range")
+    return numbered.select(*df.columns, (F.coalesce("_start", F.lit(0)) + within).alias(name))
+
+
 def wide_to_long(
     wide: DataFrame,
     *,

@@ -14,6 +14,7 @@ from scorewell.operators.validation import (
 )
 from scorewell.sources.catalog import TableStore
 from scorewell.sources.files import csv_scan
+from scorewell.storage import fresh_folder
 
 FILE_ATTRIBUTES = ["file_id", "file_name", "school_code", "uploaded_at"]
 
@@ -126,16 +127,19 @@ def duplicate_uploads(uploads: DataFrame) -> DataFrame:
     XOR-folds of hashes of ``(line_no, line)``. XOR is order-free and line numbers are unique within
     an upload, so the fold is computed with partial aggregation however large an upload is. Uploads
     with equal fingerprints are candidates; each candidate is then compared line by line with its
-    original (a join on ``(original_file_id, line_no)``), so the result is exact, not probabilistic.
+    original (a join on ``(original_file_id, line_no)``), so no upload is listed by its hashes alone. A copy
+    could be missed only if an earlier, different upload had the same 128 bits of hashes.
     """
     lines = uploads.select("file_id", "line_no", "line", "uploaded_at")
-    # One row per upload, read by two consumers: cached so the scan and its shuffle run once.
-    per_file = lines.groupBy("file_id").agg(
+    # One row per upload, used twice: stored so that the text is read and hashed once.
+    path = fresh_folder(uploads.sparkSession, "upload_hashes")
+    lines.groupBy("file_id").agg(
         F.max("uploaded_at").alias("uploaded_at"),
         F.count("*").alias("n_lines"),
         F.bit_xor(F.xxhash64("line_no", "line")).alias("h1"),
         F.bit_xor(F.xxhash64(F.lit("content"), "line", "line_no")).alias("h2"),
-    ).cache()
+    ).write.parquet(path)
+    per_file = uploads.sparkSession.read.parquet(path)
     content = ["n_lines", "h1", "h2"]
     earliest = per_file.groupBy(*content).agg(
         F.min(F.struct("uploaded_at", "file_id")).getField("file_id").alias("original_file_id")

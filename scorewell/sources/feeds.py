@@ -13,7 +13,7 @@ Two kinds of provider are supported:
 from __future__ import annotations
 
 import datetime as _dt
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -41,6 +41,9 @@ BAR_SCHEMA = T.StructType(
 
 Fetcher = Callable[[str, _dt.date, _dt.date], pd.DataFrame]
 
+#: Fetched rows that a task gathers before it hands them to Spark. One symbol's answer may hold more.
+BATCH_ROWS = 10_000
+
 
 def normalise_symbol(ticker):
     """Provider form of a user-typed symbol: outer spaces removed, upper case."""
@@ -93,31 +96,48 @@ def fetch_bars(
     Column labels are cleaned like table columns (tuple labels joined with ``_``, spaces replaced
     by ``_``, outer whitespace stripped), so a provider's ``Adj Close`` fills ``Adj_Close``.
     """
-    names = schema.fieldNames()
+    frames = answer_frames(fetcher, schema.fieldNames())
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        yield from frames((r.Ticker, r.start, r.end) for batch in batches for r in batch.itertuples(index=False))
+
+    return requests.repartition(max_parallel_requests).mapInPandas(run, schema)
+
+
+def answer_frames(
+    fetcher: Fetcher, names: list[str], batch_rows: int = BATCH_ROWS
+) -> Callable[[Iterable[tuple[str, _dt.date, _dt.date]]], Iterator[pd.DataFrame]]:
+    """A function that turns requests (symbol, start, end) into frames with the columns ``names``.
+
+    Small answers are put together until they have ``batch_rows`` rows, so a task holds no more than that
+    and one symbol's answer, however many symbols it asks for.
+    """
 
-    # Everything the task needs is defined here, so it is shipped with the task and executors do
+    # Everything a task needs is defined here, so it is shipped with the task and executors do
     # not need this package installed.
     def clean_label(label) -> str:
         text = "_".join(map(str, label)) if isinstance(label, tuple) else str(label)
         return text.replace(" ", "_").strip()
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            frames = []
-            for req in batch.itertuples(index=False):
-                answer = fetcher(req.Ticker, req.start, req.end)
-                if answer is None or len(answer) == 0:
-                    continue
-                frame = answer.reset_index() if "Date" not in answer.columns else answer.copy()
-                frame.columns = [clean_label(c) for c in frame.columns]
-                frame["Ticker"] = req.Ticker
-                frame["Date"] = pd.to_datetime(frame["Date"]).dt.date
-                for col in names:
-                    if col not in frame.columns:
-                        frame[col] = None
-                frames.append(frame[names])
-            if frames:
-                # One Arrow batch per input batch of requests rather than one per symbol.
-                yield pd.concat(frames, ignore_index=True)
-
-    return requests.repartition(max_parallel_requests).mapInPandas(run, schema)
+    def frames(requests: Iterable[tuple[str, _dt.date, _dt.date]]) -> Iterator[pd.DataFrame]:
+        waiting, rows = [], 0
+        for symbol, start, end in requests:
+            answer = fetcher(symbol, start, end)
+            if answer is None or len(answer) == 0:
+                continue
+            frame = answer.reset_index() if "Date" not in answer.columns else answer.copy()
+            frame.columns = [clean_label(c) for c in frame.columns]
+            frame["Ticker"] = symbol
+            frame["Date"] = pd.to_datetime(frame["Date"]).dt.date
+            for col in names:
+                if col not in frame.columns:
+                    frame[col] = None
+            waiting.append(frame[names])
+            rows += len(frame)
+            if rows >= batch_rows:
+                yield pd.concat(waiting, ignore_index=True)
+                waiting, rows = [], 0
+        if waiting:
+            yield pd.concat(waiting, ignore_index=True)
+
+    return frames
