@@ -28,7 +28,7 @@ PERIOD = 1000
 #: Rows of a source that are put in order together.
 GROUP_ROWS = 500
 #: Characters of an output partition that holds a stretch of the mix.
-PART_CHARS = 64_000_000
+PART_CHARS = 16_000_000
 
 
 def schedule(shares: Mapping[str, int]) -> list[tuple[str, int]]:

@@ -179,11 +179,13 @@ def keep_first_of_groups(
     is_first = F.col(id_col).eqNullSafe(F.col("component_id"))
     found = grouped.where(is_first).groupBy("root", id_col, "text_key").count()
     chosen = found.groupBy("root").agg(F.min("text_key").alias("chosen"))
-    gone = (
+    # Stored, its size is known: Spark broadcasts it if it is small, and the texts need not move.
+    gone = written(
         grouped.join(chosen, "root")
         .where(~is_first | (F.col("text_key") != F.col("chosen")))
         .select(F.col(id_col).alias("gone_id"), F.col("text_key").alias("gone_key"))
-        .distinct()
+        .distinct(),
+        "gone",
     )
 
     def same(keys: DataFrame) -> Column:

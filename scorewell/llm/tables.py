@@ -2,9 +2,7 @@
 
 from __future__ import annotations
 
-from itertools import accumulate
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from scorewell.storage import fresh_folder
@@ -30,14 +28,12 @@ def with_places(stored: DataFrame, name: str = "place") -> DataFrame:
     """Number the rows of a table read from Parquet files from 0, in the order in which they were written.
 
     Spark reads files in any order, but their names and the rows in them keep the order of the table
-    that was written. The collected table has a row per file.
+    that was written. A table with a row per file tells where each starts.
     """
     located = stored.select("*", F.col("_metadata.file_name").alias("_file"), F.col("_metadata.row_index").alias("_row"))
     part = F.regexp_extract("_file", r"part-(\d+)", 1).try_cast("long")
-    files = located.groupBy("_file").count().orderBy(part, "_file").collect()
-    starts = accumulate((rows for _, rows in files), initial=0)
-    before = stored.sparkSession.createDataFrame(
-        [(file, start) for (file, _), start in zip(files, starts)], "_file string, _start long"
-    )
-    placed = located.join(F.broadcast(before), "_file").withColumn(name, F.col("_start") + F.col("_row"))
+    before = Window.orderBy(part, "_file").rowsBetween(Window.unboundedPreceding, -1)
+    start = F.coalesce(F.sum("count").over(before), F.lit(0)).alias("_start")
+    starts = written(located.groupBy("_file").count().select("_file", start), "starts")
+    placed = located.join(starts, "_file").withColumn(name, F.col("_start") + F.col("_row"))
     return placed.drop("_file", "_row", "_start")
