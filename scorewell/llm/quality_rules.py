@@ -109,23 +109,14 @@ def _with_trust(texts: DataFrame, trusted: DataFrame) -> DataFrame:
     wrong for few: the ids are compared, and the texts of those without trust come once more, to be taken
     off the trusted ones again.
     """
-    bit = F.pmod(F.xxhash64("_id"), F.lit(MARK_BITS))
-    buckets = (
-        trusted.groupBy(F.bitmap_bucket_number(bit + 1).alias("bucket"))
-        .agg(F.bitmap_construct_agg(F.bitmap_bit_position(bit + 1)).alias("bits"))
-        .collect()
-    )
-    table = np.zeros(MARK_BITS // 8, np.uint8)
-    for bucket, bits in buckets:
-        table[(bucket - 1) * len(bits) : bucket * len(bits)] = np.frombuffer(bits, np.uint8)
-    shared = texts.sparkSession.sparkContext.broadcast(table)
-
-    @pandas_udf("boolean")
-    def may_be_trusted(bits: pd.Series) -> pd.Series:
-        numbers = bits.to_numpy()
-        return pd.Series((shared.value[numbers >> 3] >> (numbers & 7).astype(np.uint8) & 1).astype(bool))
-
-    marked = texts.withColumn("_maybe", F.col("_id").isNotNull() & may_be_trusted(bit))
+    bit = F.pmod(F.xxhash64("_id"), F.lit(MARK_BITS)) + 1
+    bucket, at = F.bitmap_bucket_number(bit).alias("_bucket"), F.bitmap_bit_position(bit)
+    marks = written(trusted.groupBy(bucket).agg(F.bitmap_construct_agg(at).alias("_bits")), "marks")
+    byte = F.conv(F.hex(F.substring("_bits", F.floor(at / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    is_set = F.coalesce(F.getbit(byte, (at % 8).cast("int")) == 1, F.lit(False))
+    # All marks together take MARK_BITS / 8 bytes at most, however many texts are trusted.
+    marked = texts.select("*", bucket).join(F.broadcast(marks), "_bucket", "left")
+    marked = marked.select("_id", "text", (F.col("_id").isNotNull() & is_set).alias("_maybe"))
     counted = marked.select("text", F.lit(1).alias("in_corpus"), F.col("_maybe").cast("int").alias("in_trusted"))
     mistaken = marked.where("_maybe").select("_id").distinct().join(trusted, "_id", "left_anti")
     taken_off = marked.where("_maybe").join(written(mistaken, "mistaken"), "_id", "left_semi")
