@@ -21,6 +21,8 @@ from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 
+from scorewell.llm.tables import from_driver
+
 #: Size of a block in characters.
 BLOCK_CHARS = 100_000
 #: Slots of a period when the shares come from the sizes of the sources.
@@ -105,10 +107,8 @@ def _with_starts(keyed: DataFrame, totals: list[Row], id_col: str) -> DataFrame:
 
 def _with_slots(started: DataFrame, shares: Mapping[str, int], block_chars: int) -> DataFrame:
     """Add mix_block and mix_slot, which follow from a row's source and mix_start."""
-    table = started.sparkSession.createDataFrame(
-        [(source, block, slot) for slot, (source, block) in enumerate(schedule(shares))],
-        "_source string, _turn long, _slot long",
-    )
+    slots = pd.DataFrame(schedule(shares), columns=["_source", "_turn"]).rename_axis("_slot").reset_index()
+    table = from_driver(started.sparkSession, slots)
     share = F.create_map(*(F.lit(x) for pair in shares.items() for x in pair))
     return (
         started.withColumn("mix_block", F.floor(F.col("mix_start") / block_chars))
@@ -190,9 +190,7 @@ def in_mixed_order(
             found[rows] = part[np.searchsorted(first, keys.to_numpy()[rows], side="right") - 1]
         return pd.Series(found)
 
-    before = docs.sparkSession.createDataFrame(
-        ranges[["_source", "_part", "_before"]], "_source string, _part int, _before long"
-    )
+    before = from_driver(docs.sparkSession, ranges[["_source", "_part", "_before"]])
     started = (
         keyed.withColumn("_part", part_of("_source", "_key"))
         .repartitionByRange(parts, "_part")

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -12,6 +14,11 @@ def read_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir}/documents.parquet")
 
 
+def from_driver(spark: SparkSession, rows: pd.DataFrame) -> DataFrame:
+    """A small table that the driver holds. It goes out as Arrow data, so executors start no Python for it."""
+    return spark.createDataFrame(pa.Table.from_pandas(rows, preserve_index=False))
+
+
 def written(df: DataFrame, purpose: str) -> DataFrame:
     """Write ``df`` once below the shared checkpoint folder and read it back.
 
